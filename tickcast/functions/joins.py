@@ -1,0 +1,29 @@
+"""Joins against fitted tables (scalers, fences, registry rows).
+
+Fitted tables have one row per ticker, so they grow with the number of series,
+not with the rows.  Nothing is broadcast blindly: ``join_fitted`` counts a side
+read from storage (a metadata-cheap count) and broadcasts it only below
+``BROADCAST_MAX_ROWS``; a side computed inside the same plan is joined plainly
+and adaptive execution turns the join into a broadcast at run time when the
+measured size of that side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_fitted(big: DataFrame, small: DataFrame, on, how: str = "inner", counted: bool = False,
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a table of fitted constants.
+
+    With ``counted=True`` the small side is counted first and broadcast only when
+    it holds at most ``max_rows`` rows; otherwise (and by default) the plain join
+    is left to adaptive execution, which broadcasts on measured size only.
+    """
+    if counted and small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
