@@ -32,6 +32,11 @@ SCORE_ROWS_PER_TASK = 20_000
 TRAIN_ROWS_PER_SHARD = 4_096
 
 
+def _fresh(df: DataFrame) -> DataFrame:
+    """Re-alias every column so the two sides of a co-group never share column ids."""
+    return df.select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
+
+
 def _stack(xs) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in xs]) if len(xs) else np.zeros((0, 0))
 
@@ -71,6 +76,7 @@ def apply_models(windows: DataFrame, tensors: DataFrame, id_cols: list[str],
         out["z"] = z.astype(np.float64)
         return out
 
+    wb, tb = _fresh(wb), _fresh(tb)
     return wb.groupBy("model_id", "bucket").cogroup(tb.groupBy("model_id", "bucket")).applyInPandas(score, out_schema)
 
 
@@ -129,6 +135,7 @@ def train_models(windows: DataFrame, configs: DataFrame, init_tensors: DataFrame
                          np.asarray(values, dtype=np.float32).ravel()))
         return pd.DataFrame(rows, columns=cols)
 
+    wb, cfg = _fresh(wb), _fresh(cfg)
     parts = wb.groupBy("model_key", "shard").cogroup(cfg.groupBy("model_key", "shard")) \
         .applyInPandas(fit_shard, part_schema)
     return average_shards(parts)
