@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import BAR_VALUE_COLUMNS, CSV_BAR_HEADER, nan_to_null
+from tickcast.session import run_dir
 
 MERGED_COLUMNS = ["ticker", "bar_date", *BAR_VALUE_COLUMNS, "run_id"]
 
@@ -96,7 +97,7 @@ def upsert_merged_bars(spark: SparkSession, new_bars: DataFrame, new_runs: DataF
     winner = F.max_by(F.struct(*[F.col(c) for c in fresh.columns]),
                       F.struct(F.col("requested_at"), F.col("run_id")))
     resolved = both.groupBy("ticker", "bar_date").agg(winner.alias("w")).select("w.*")
-    tmp = table_path.rstrip("/") + "_staged"
+    tmp = run_dir(spark, "merged-bars-staged")
     resolved.write.mode("overwrite").partitionBy("ticker").parquet(tmp)
     staged = spark.read.parquet(tmp)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
