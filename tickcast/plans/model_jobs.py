@@ -293,9 +293,36 @@ def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: in
         F.struct("data_min", "data_max").alias("scaler"), F.lit(LOOKBACK).alias("lookback"))
     reg_rows.write.mode("append").parquet(f"{out}/model_registry")
     test.select("ticker", "bar_date", "actual", "predicted").write.mode("overwrite").parquet(f"{out}/actual_vs_predicted")
+    _log_training(td, res, cfg, f"{out}/tracking_log")
     return res
 
 
+def _log_training(td, res: DataFrame, cfg: DataFrame, path: str) -> None:
+    """Tracking rows of a training run: chosen params, test metrics and split fingerprints per ticker."""
+    from tickcast.operators.profile import dataset_fingerprint
+    now = F.current_timestamp().cast("timestamp_ntz")
+
+    def rows(df, kind, pairs):
+        return df.select("ticker", F.explode(F.array(*[
+            F.struct(F.lit(n).alias("name"), v.cast("string").alias("value")) for n, v in pairs])).alias("p")) \
+            .select(F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("trial_id"),
+                    F.lit(None).cast("int").alias("step"), F.lit(kind).alias("kind"), F.col("p.name").alias("name"),
+                    F.col("p.value").alias("value"), now.alias("logged_at"), "ticker")
+
+    params = rows(cfg, "param", [(c, F.col(c)) for c in ("units", "num_layers", "dropout_rate", "learning_rate",
+                                                          "batch_size")])
+    metrics = rows(res, "metric", [("new_mse", F.col("new_mse")), ("production_mse", F.col("production_mse")),
+                                   ("n_test", F.col("n_test"))])
+    fp = dataset_fingerprint(td.split_bars.select("ticker", "split", "bar_date", F.col("open").alias("value")),
+                             ["bar_date", "value"], ["ticker", "split"])
+    inputs = fp.select("ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("trial_id"),
+                       F.lit(None).cast("int").alias("step"), F.lit("input").alias("kind"),
+                       F.col("split").alias("name"),
+                       F.to_json(F.struct(F.col("digest"), F.format_string("(%d, 1)", F.col("n_rows")).alias("shape")))
+                       .alias("value"), now.alias("logged_at"))
+    params.unionByName(metrics).unionByName(inputs).write.mode("append").partitionBy("ticker").parquet(path)
+
+
 def retrain_windows_of(landed: DataFrame, production: DataFrame) -> DataFrame:
     """Landed bars of tickers with a production model: latest delivery per day wins, open forward
     filled, IQR-filtered on open, scaled with the production scaler, 50-step windows with no splits."""
