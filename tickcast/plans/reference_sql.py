@@ -374,6 +374,151 @@ SELECT w.run_id, w.trial_id, w.val_loss, tw.units, tw.num_layers, tw.dropout_rat
 FROM win w LEFT JOIN tw ON w.run_id = tw.run_id AND w.trial_id = tw.trial_id"""
 
 
+TRAINING_WINDOWS_SQL = f"""WITH {FILLED_TRAIN_CTE},
+framed AS (
+  SELECT ticker, split, pos, bar_date, scaled AS y,
+         list(scaled) OVER (PARTITION BY ticker, split ORDER BY pos
+                            ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS x
+  FROM scaled
+)
+SELECT ticker, split, pos, bar_date, x, y FROM framed WHERE pos >= 50"""
+
+FLATTENED_UPLOAD_VALUES_SQL = f"""WITH {_UPLOADS_CTE},
+data AS (
+  SELECT l.request_id, l.line_no - 2 AS row_idx, len(string_split(h.header, ',')) AS k,
+         string_split(l.line, ',') AS fields
+  FROM lines l JOIN hdr h ON l.request_id = h.request_id WHERE l.line_no > 1
+),
+cells AS (SELECT request_id, row_idx, k, fields, unnest(range(k)) AS i FROM data)
+SELECT request_id, (row_idx * k + i)::BIGINT AS pos,
+  CASE WHEN regexp_matches(trim(fields[i + 1]), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN TRY_CAST(trim(fields[i + 1]) AS DOUBLE) END AS value
+FROM cells"""
+
+EARLY_STOPPING_POINTS_SQL = f"""WITH c AS ({TRIAL_LOSS_CURVES_SQL}),
+v AS (
+  SELECT run_id, trial_id, step, val_loss,
+         CASE WHEN isnan(val_loss) THEN NULL ELSE val_loss END AS valid,
+         row_number() OVER (PARTITION BY run_id, trial_id ORDER BY step) - 1 AS idx
+  FROM c
+),
+b AS (
+  SELECT *, min(valid) OVER (PARTITION BY run_id, trial_id ORDER BY step
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+  FROM v
+),
+i AS (SELECT *, coalesce(valid < coalesce(best_before, 'inf'::DOUBLE), false) AS improves FROM b),
+l AS (
+  SELECT *, max(CASE WHEN improves THEN idx END) OVER (PARTITION BY run_id, trial_id ORDER BY step
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_imp
+  FROM i
+),
+w AS (SELECT *, CASE WHEN last_imp IS NULL THEN idx + 1 ELSE idx - last_imp END AS wait FROM l),
+s AS (
+  SELECT run_id, trial_id, count(*) AS n_steps, min(step) FILTER (WHERE wait >= 3) AS stop_step
+  FROM w GROUP BY run_id, trial_id
+),
+best AS (
+  SELECT w.run_id, w.trial_id, arg_max(w.step, w.idx) AS best_step, arg_max(w.val_loss, w.idx) AS best_val_loss
+  FROM w JOIN s ON w.run_id = s.run_id AND w.trial_id = s.trial_id
+  WHERE w.improves AND (s.stop_step IS NULL OR w.step <= s.stop_step)
+  GROUP BY w.run_id, w.trial_id
+)
+SELECT s.run_id, s.trial_id, s.n_steps, s.stop_step::INTEGER AS stop_step, best.best_step::INTEGER AS best_step,
+       best.best_val_loss
+FROM s LEFT JOIN best ON s.run_id = best.run_id AND s.trial_id = best.trial_id"""
+
+MODEL_ROOTS_SQL = """WITH RECURSIVE links AS (SELECT DISTINCT ON (model_id) model_id, parent_id FROM model_registry),
+walk(model_id, cur, depth, seen, stopped) AS (
+  SELECT model_id, model_id, 0, [model_id], false FROM links
+  UNION ALL
+  SELECT w.model_id,
+         CASE WHEN l.parent_id IS NULL OR p.model_id IS NULL THEN w.cur ELSE l.parent_id END,
+         CASE WHEN l.parent_id IS NULL OR p.model_id IS NULL THEN w.depth ELSE w.depth + 1 END,
+         CASE WHEN l.parent_id IS NULL OR p.model_id IS NULL THEN w.seen ELSE list_append(w.seen, l.parent_id) END,
+         l.parent_id IS NULL OR p.model_id IS NULL OR list_contains(w.seen, l.parent_id)
+  FROM walk w JOIN links l ON l.model_id = w.cur
+  LEFT JOIN links p ON p.model_id = l.parent_id
+  WHERE NOT w.stopped
+)
+SELECT model_id, cur AS root_id, depth::INTEGER AS depth FROM walk WHERE stopped"""
+
+EVAL_ANOMALIES_SQL = f"""WITH {_DRIFT_CTE},
+ev AS ({_unpivot("split_bars WHERE split = 'eval'", 'ticker, bar_date')}),
+f AS (SELECT ticker, "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM ev WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT ticker, "column", 'missing_values' AS kind, count(*)::DOUBLE AS observed, NULL::DOUBLE AS expected,
+       NULL::VARCHAR AS detail
+FROM ev WHERE value IS NULL GROUP BY ticker, "column"
+UNION ALL
+SELECT e.ticker, e."column", 'outliers', e.value, NULL, strftime(e.bar_date, '%Y-%m-%d')
+FROM ev e JOIN f ON e.ticker = f.ticker AND e."column" = f."column"
+WHERE e.value < f.q1 - 1.5 * (f.q3 - f.q1) OR e.value > f.q3 + 1.5 * (f.q3 - f.q1)
+UNION ALL
+SELECT ticker, "column", 'mean_drift', eval_mean, train_mean, NULL FROM d
+WHERE abs(eval_mean - train_mean) > 3.0 * train_std
+UNION ALL
+SELECT ticker, "column", 'std_drift', eval_std, train_std, NULL FROM d
+WHERE abs(eval_std - train_std) > 3.0 * train_std"""
+
+_LANDING_LINES_CTE = r"""landing AS (SELECT DISTINCT ON (file_path, arrived_at, line_no) * FROM retrain_landing),
+cleaned AS (
+  SELECT file_path, arrived_at, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r+$', '') AS text
+  FROM landing
+),
+headers AS (
+  SELECT file_path, arrived_at, text AS header_line,
+         list_transform(string_split(text, ','), lambda s: trim(s)) AS names
+  FROM cleaned WHERE line_no = 1
+)"""
+
+FILE_SCHEMAS_SQL = f"""WITH {_LANDING_LINES_CTE},
+data AS (
+  SELECT c.file_path, c.arrived_at, string_split(c.text, ',') AS fields
+  FROM cleaned c JOIN headers h ON c.file_path = h.file_path AND c.arrived_at = h.arrived_at
+  WHERE c.line_no > 1 AND trim(c.text) <> '' AND len(string_split(c.text, ',')) = len(h.names)
+),
+cells AS (
+  SELECT file_path, arrived_at, i - 1 AS ordinal, trim(fields[i]) AS field
+  FROM (SELECT *, unnest(range(1, len(fields) + 1)) AS i FROM data)
+),
+stats AS (
+  SELECT file_path, arrived_at, ordinal,
+    count(*) FILTER (WHERE field IN ('', 'null', 'NaN', 'nan')) AS n_out,
+    count(*) FILTER (WHERE field NOT IN ('', 'null', 'NaN', 'nan')) AS n_in,
+    count(*) FILTER (WHERE field NOT IN ('', 'null', 'NaN', 'nan') AND NOT regexp_matches(field, '^[+-]?[0-9]+$'))
+      AS n_not_int,
+    count(*) FILTER (WHERE field NOT IN ('', 'null', 'NaN', 'nan')
+                     AND NOT regexp_matches(field, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'))
+      AS n_not_num
+  FROM cells GROUP BY 1, 2, 3
+),
+cols AS (
+  SELECT file_path, arrived_at, i - 1 AS ordinal, names[i] AS "column"
+  FROM (SELECT *, unnest(range(1, len(names) + 1)) AS i FROM headers)
+)
+SELECT c.file_path, c.arrived_at, c.ordinal::INTEGER AS ordinal, c."column",
+  CASE WHEN coalesce(s.n_in, 0) = 0 THEN 'double'
+       WHEN s.n_not_int = 0 AND s.n_out = 0 THEN 'bigint'
+       WHEN s.n_not_num = 0 THEN 'double' ELSE 'string' END AS type
+FROM cols c LEFT JOIN stats s ON c.file_path = s.file_path AND c.arrived_at = s.arrived_at AND c.ordinal = s.ordinal"""
+
+FILE_SCHEMA_MISMATCHES_SQL = f"""WITH st AS ({FILE_SCHEMAS_SQL}),
+files AS (SELECT DISTINCT file_path, arrived_at FROM st),
+expected AS (
+  SELECT * FROM (VALUES ('Date', 'string'), ('Open', 'double'), ('High', 'double'), ('Low', 'double'),
+                        ('Close', 'double'), ('Adj Close', 'double'), ('Volume', 'bigint')) AS t("column", expected_type)
+),
+want AS (SELECT f.file_path, f.arrived_at, e."column", e.expected_type FROM files f, expected e),
+j AS (
+  SELECT w.*, st.type AS observed_type FROM want w
+  LEFT JOIN st ON w.file_path = st.file_path AND w.arrived_at = st.arrived_at AND w."column" = st."column"
+)
+SELECT file_path, arrived_at, "column",
+       CASE WHEN observed_type IS NULL THEN 'missing' ELSE 'type' END AS kind, expected_type, observed_type
+FROM j WHERE observed_type IS NULL OR observed_type <> expected_type"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -407,4 +552,13 @@ def reference_queries() -> dict[str, str]:
         "trial_loss_curves": TRIAL_LOSS_CURVES_SQL,
         "run_log": TRACKED_RUN_SUMMARY_SQL,
         "best_trial": BEST_TRIALS_SQL,
+        "supervised_windows": TRAINING_WINDOWS_SQL,
+        "prepare_training_windows": TRAINING_WINDOWS_SQL,
+        "flatten_values": FLATTENED_UPLOAD_VALUES_SQL,
+        "early_stopping": EARLY_STOPPING_POINTS_SQL,
+        "model_lineage": MODEL_ROOTS_SQL,
+        "anomaly_report": EVAL_ANOMALIES_SQL,
+        "profile_and_validate": EVAL_ANOMALIES_SQL,
+        "schema_table": FILE_SCHEMAS_SQL,
+        "schema_mismatches": FILE_SCHEMA_MISMATCHES_SQL,
     }
