@@ -519,6 +519,81 @@ SELECT file_path, arrived_at, "column",
 FROM j WHERE observed_type IS NULL OR observed_type <> expected_type"""
 
 
+_NUMBER_RX = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+_GOOD_LANDING_CTE = _LANDING_LINES_CTE + f""",
+data AS (
+  SELECT c.file_path, c.arrived_at, c.line_no, h.names, string_split(c.text, ',') AS fields
+  FROM cleaned c JOIN headers h ON c.file_path = h.file_path AND c.arrived_at = h.arrived_at
+  WHERE c.line_no > 1 AND trim(c.text) <> '' AND c.text <> h.header_line
+),
+cells AS (
+  SELECT file_path, arrived_at, line_no, names, fields,
+    trim(fields[list_position(names, 'Date')]) AS f_date, trim(fields[list_position(names, 'Open')]) AS f_open,
+    trim(fields[list_position(names, 'High')]) AS f_high, trim(fields[list_position(names, 'Low')]) AS f_low,
+    trim(fields[list_position(names, 'Close')]) AS f_close,
+    trim(fields[list_position(names, 'Adj Close')]) AS f_adj_close,
+    trim(fields[list_position(names, 'Volume')]) AS f_volume,
+    CASE WHEN coalesce(list_position(names, 'Dividends'), 0) > 0
+         THEN trim(fields[list_position(names, 'Dividends')]) END AS f_dividends
+  FROM data
+  WHERE list_has_all(names, ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume'])
+    AND len(fields) = len(names)
+),
+good AS (
+  SELECT file_path, arrived_at, line_no::INTEGER AS line_no,
+         regexp_extract(file_path, '([^/]+)/[^/]+$', 1) AS ticker,
+         TRY_STRPTIME(f_date, '%Y-%m-%d')::DATE AS bar_date,
+         CASE WHEN lower(f_open) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_open AS DOUBLE) END AS open,
+         CASE WHEN lower(f_high) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_high AS DOUBLE) END AS high,
+         CASE WHEN lower(f_low) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_low AS DOUBLE) END AS low,
+         CASE WHEN lower(f_close) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_close AS DOUBLE) END AS close,
+         CASE WHEN lower(f_adj_close) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_adj_close AS DOUBLE) END
+           AS adj_close,
+         CASE WHEN lower(f_volume) IN ('', 'null', 'nan') THEN NULL ELSE TRY_CAST(f_volume AS BIGINT) END AS volume,
+         CASE WHEN regexp_matches(f_dividends, {_NUMBER_RX}) THEN TRY_CAST(f_dividends AS DOUBLE) END AS dividends
+  FROM cells
+  WHERE regexp_matches(f_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_STRPTIME(f_date, '%Y-%m-%d') IS NOT NULL
+    AND (lower(f_open) IN ('', 'null', 'nan') OR regexp_matches(f_open, {_NUMBER_RX}))
+    AND (lower(f_high) IN ('', 'null', 'nan') OR regexp_matches(f_high, {_NUMBER_RX}))
+    AND (lower(f_low) IN ('', 'null', 'nan') OR regexp_matches(f_low, {_NUMBER_RX}))
+    AND (lower(f_close) IN ('', 'null', 'nan') OR regexp_matches(f_close, {_NUMBER_RX}))
+    AND (lower(f_adj_close) IN ('', 'null', 'nan') OR regexp_matches(f_adj_close, {_NUMBER_RX}))
+    AND (lower(f_volume) IN ('', 'null', 'nan') OR regexp_matches(f_volume, '^[+-]?[0-9]+$'))
+)"""
+
+ALL_DELIVERY_BARS_SQL = f"""WITH {_GOOD_LANDING_CTE}
+SELECT file_path, arrived_at, line_no, bar_date, open, high, low, close, adj_close, volume, dividends FROM good"""
+
+GLOB_MATCHED_BARS_SQL = f"""WITH {_GOOD_LANDING_CTE},
+newest AS (SELECT file_path, max(arrived_at) AS arrived_at FROM landing GROUP BY file_path)
+SELECT g.file_path, g.line_no, g.ticker, g.bar_date, g.open, g.high, g.low, g.close, g.adj_close, g.volume
+FROM good g JOIN newest n ON g.file_path = n.file_path AND g.arrived_at = n.arrived_at
+WHERE regexp_matches(g.file_path, '^landing/retrain/ZENT/[^/]*\\.csv$')"""
+
+SCORING_WINDOW_INPUTS_SQL = f"""WITH checks AS ({UPLOAD_CHECKS_SQL}),
+vals AS ({SCORING_INPUT_VALUES_SQL}),
+{_PRODUCTION_CTE},
+up AS (SELECT request_id, any_value(ticker) FILTER (WHERE ticker IS NOT NULL) AS ticker
+       FROM score_uploads GROUP BY request_id),
+sc AS (
+  SELECT p.ticker, r.scaler.data_min AS lo, r.scaler.data_max AS hi
+  FROM prod p JOIN model_registry r ON p.model_id = r.model_id
+),
+scaled AS (
+  SELECT v.request_id, v.pos,
+         (v.value - sc.lo) / CASE WHEN sc.hi = sc.lo THEN 1.0 ELSE sc.hi - sc.lo END AS scaled
+  FROM vals v JOIN checks c ON v.request_id = c.request_id AND c.accepted
+  JOIN up ON v.request_id = up.request_id JOIN sc ON up.ticker = sc.ticker
+),
+framed AS (
+  SELECT request_id, pos, list(scaled) OVER (PARTITION BY request_id ORDER BY pos
+                                             ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS x
+  FROM scaled
+)
+SELECT request_id, pos, x FROM framed WHERE pos >= 50"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -561,4 +636,7 @@ def reference_queries() -> dict[str, str]:
         "profile_and_validate": EVAL_ANOMALIES_SQL,
         "schema_table": FILE_SCHEMAS_SQL,
         "schema_mismatches": FILE_SCHEMA_MISMATCHES_SQL,
+        "union_batches": ALL_DELIVERY_BARS_SQL,
+        "scan_csv_glob": GLOB_MATCHED_BARS_SQL,
+        "scoring_windows": SCORING_WINDOW_INPUTS_SQL,
     }
