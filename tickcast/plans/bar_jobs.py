@@ -42,6 +42,20 @@ def merge_bar_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*bar_source.MERGED_COLUMNS)
 
 
+def merge_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered bar rows left out of the merge, per reason: failed_run, other_ticker, out_of_range, weekend."""
+    return bar_source.merge_drop_counts(read_table(spark, data_dir, "bar_downloads"),
+                                        read_table(spark, data_dir, "download_runs"))
+
+
+def null_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and split, prepared windows holding a NULL in x or y, beside all windows."""
+    w = training_data(merged_bars(spark, data_dir)).windows
+    return w.groupBy("ticker", "split").agg(
+        F.count_if(windows.has_null(F.col("x")) | F.col("y").isNull()).alias("n_null_windows"),
+        F.count(F.lit(1)).alias("n_windows"))
+
+
 def scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_source.scan_prices(merged_bars(spark, data_dir), SCAN_TICKERS, SCAN_START, SCAN_END)
 
@@ -123,7 +137,7 @@ def prepare_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     td.scaler.write.mode("overwrite").partitionBy("ticker").parquet(f"{out}/scaler")
     null_windows = written.groupBy("ticker", "split").agg(
         F.count_if(windows.has_null(F.col("x")) | F.col("y").isNull()).alias("n_null_windows"),
-        F.count(F.lit(1)).alias("n_windows"))
+        F.count(F.lit(1)).alias("n_windows"))  # the same counts null_window_counts returns
     null_windows.write.mode("overwrite").parquet(f"{out}/null_windows")
     return written.select("ticker", "split", "pos", "bar_date", "x", "y")
 

@@ -34,6 +34,12 @@ def landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*landing.GOOD_COLUMNS)
 
 
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad lines of the first delivery of every landed file, with the reason each was set aside."""
+    q = landing.quarantine(landing.ingest_landing(read_table(spark, data_dir, "retrain_landing")))
+    return q.select("file_path", "line_no", "line", "reason")
+
+
 def scan_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.scan_scoring_input(read_table(spark, data_dir, "score_uploads"))
 

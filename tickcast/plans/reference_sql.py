@@ -594,6 +594,62 @@ framed AS (
 SELECT request_id, pos, x FROM framed WHERE pos >= 50"""
 
 
+MERGE_DROPS_SQL = """WITH j AS (
+  SELECT b.ticker, b.bar_date, r.status, r.ticker AS run_ticker, r.start_date, r.end_date
+  FROM bar_downloads b LEFT JOIN download_runs r ON b.run_id = r.run_id
+),
+reasons AS (
+  SELECT CASE WHEN status IS NULL OR status <> 'success' THEN 'failed_run'
+              WHEN ticker <> run_ticker THEN 'other_ticker'
+              WHEN bar_date < start_date OR bar_date >= end_date THEN 'out_of_range'
+              WHEN isodow(bar_date) > 5 THEN 'weekend' END AS reason
+  FROM j
+)
+SELECT reason, count(*) AS count FROM reasons WHERE reason IS NOT NULL GROUP BY reason"""
+
+NULL_WINDOW_COUNTS_SQL = f"""WITH w AS ({TRAINING_WINDOWS_SQL})
+SELECT ticker, split, count(*) FILTER (WHERE list_contains(list_transform(x, lambda e: e IS NULL), true)
+                                        OR y IS NULL) AS n_null_windows,
+       count(*) AS n_windows
+FROM w GROUP BY ticker, split"""
+
+QUARANTINED_LINES_SQL = "WITH " + _LANDING_LINES_CTE + f""",
+firsts AS (SELECT file_path, min(arrived_at) AS arrived_at FROM landing GROUP BY file_path),
+data AS (
+  SELECT c.file_path, c.arrived_at, c.line_no, l.line, c.text, h.names, string_split(c.text, ',') AS fields
+  FROM cleaned c JOIN firsts f ON c.file_path = f.file_path AND c.arrived_at = f.arrived_at
+  JOIN landing l ON l.file_path = c.file_path AND l.arrived_at = c.arrived_at AND l.line_no = c.line_no
+  JOIN headers h ON c.file_path = h.file_path AND c.arrived_at = h.arrived_at
+  WHERE c.line_no > 1 AND trim(c.text) <> '' AND c.text <> h.header_line
+),
+cells AS (
+  SELECT *, trim(fields[list_position(names, 'Date')]) AS f_date,
+    [trim(fields[list_position(names, 'Open')]), trim(fields[list_position(names, 'High')]),
+     trim(fields[list_position(names, 'Low')]), trim(fields[list_position(names, 'Close')]),
+     trim(fields[list_position(names, 'Adj Close')])] AS f_prices,
+    trim(fields[list_position(names, 'Volume')]) AS f_volume
+  FROM data
+),
+classified AS (
+  SELECT file_path, line_no, line,
+    CASE WHEN NOT list_has_all(names, ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume']) THEN 'bad_header'
+         WHEN len(fields) <> len(names) THEN 'field_count'
+         WHEN NOT regexp_matches(f_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+              OR TRY_STRPTIME(f_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         WHEN NOT list_bool_and(list_transform(f_prices, lambda p:
+                  lower(p) IN ('', 'null', 'nan') OR regexp_matches(p, {_NUMBER_RX})))
+              OR NOT (lower(f_volume) IN ('', 'null', 'nan') OR regexp_matches(f_volume, '^[+-]?[0-9]+$'))
+           THEN 'bad_number' END AS reason
+  FROM cells
+)
+SELECT file_path, line_no, line, reason FROM classified WHERE reason IS NOT NULL"""
+
+SKIPPED_SCORING_WINDOWS_SQL = f"""WITH w AS ({SCORING_WINDOW_INPUTS_SQL})
+SELECT request_id, count(*) FILTER (WHERE list_contains(list_transform(x, lambda e: e IS NULL), true)) AS n_skipped,
+       count(*) AS n_windows
+FROM w GROUP BY request_id"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -639,4 +695,8 @@ def reference_queries() -> dict[str, str]:
         "union_batches": ALL_DELIVERY_BARS_SQL,
         "scan_csv_glob": GLOB_MATCHED_BARS_SQL,
         "scoring_windows": SCORING_WINDOW_INPUTS_SQL,
+        "merge_drop_counts": MERGE_DROPS_SQL,
+        "null_window_counts": NULL_WINDOW_COUNTS_SQL,
+        "landing_quarantine": QUARANTINED_LINES_SQL,
+        "skipped_scoring_windows": SKIPPED_SCORING_WINDOWS_SQL,
     }

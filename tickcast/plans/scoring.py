@@ -70,6 +70,14 @@ def scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_windows(lines, prod).select("request_id", "pos", "x")
 
 
+def skipped_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted upload, windows left unscored because they hold a NULL value, beside all windows."""
+    lines, prod, _ = _inputs(spark, data_dir)
+    w = accepted_windows(lines, prod)
+    return w.groupBy("request_id").agg(F.count_if(has_null(F.col("x"))).alias("n_skipped"),
+                                       F.count(F.lit(1)).alias("n_windows"))
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted upload scored with its ticker's production model; JSON lists written per request."""
     lines, prod, tensors = _inputs(spark, data_dir)
