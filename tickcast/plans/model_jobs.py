@@ -278,7 +278,10 @@ def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: in
     pw = model_windows(series.chronological_split(series.to_series(merged)), prod, ("test",))
     pp = predict_windows(pw, read_table(spark, data_dir, "model_tensors"))
     prod_mse = pp.groupBy("ticker").agg(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("production_mse"))
-    res = new.join(prod_mse, "ticker", "left").withColumn("staged", gate(F.col("production_mse"), F.col("new_mse")))
+    res = cfg.select("ticker", "model_id").join(new.drop("model_id"), "ticker", "left") \
+        .withColumn("n_test", F.coalesce(F.col("n_test"), F.lit(0))) \
+        .join(prod_mse, "ticker", "left") \
+        .withColumn("staged", F.coalesce(gate(F.col("production_mse"), F.col("new_mse")), F.lit(False)))
     res = res.select("ticker", "model_id", F.col("n_test").cast("bigint"), "new_mse", "production_mse", "staged") \
         .checkpoint()
     reg_rows = res.join(cfg.drop("model_id"), "ticker").join(td.scaler, "ticker").select(
@@ -347,8 +350,10 @@ def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFram
     """Continue each ticker's production model on its windows for one epoch and register the child.
 
     Training uses the first 80% of the windows in order; both MSEs (scaled) are
-    taken on the held-out last 20%.  The child keeps the parent's scaler, gets
-    parent_id and version + 1, and its tensors are stored.
+    taken on the held-out last 20%.  Only the parent's weights and batch size
+    carry over: the optimiser is a fresh Adam at its default rate and no
+    dropout is applied.  The child keeps the parent's scaler, gets parent_id
+    and version + 1, and its tensors are stored.
     """
     from pyspark.sql import Window
     w = _clean_windows(windows)
@@ -362,7 +367,7 @@ def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFram
         "ticker", F.col("ticker").alias("model_key"),
         F.md5(F.concat_ws("#", F.lit(out), "ticker", "parent_id")).alias("model_id"),
         F.col("params.units").alias("units"), F.col("params.num_layers").alias("num_layers"),
-        F.col("params.dropout_rate").alias("dropout_rate"), F.lit(RETRAIN_LEARNING_RATE).alias("learning_rate"),
+        F.lit(0.0).alias("dropout_rate"), F.lit(RETRAIN_LEARNING_RATE).alias("learning_rate"),
         F.col("params.batch_size").alias("batch_size"), F.lit(1).alias("epochs"), F.lit(seed).alias("seed"),
         F.col("parent_id").alias("init_id"))
     tw = w.where(~F.col("held")).select(F.col("ticker").alias("model_key"), "pos", "x", "y")
