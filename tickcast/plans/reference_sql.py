@@ -650,6 +650,47 @@ SELECT request_id, count(*) FILTER (WHERE list_contains(list_transform(x, lambda
 FROM w GROUP BY request_id"""
 
 
+RETRAIN_WINDOWS_SQL = f"""WITH {_GOOD_LANDING_CTE},
+firsts AS (SELECT file_path, min(arrived_at) AS arrived_at FROM landing GROUP BY file_path),
+first_good AS (SELECT g.* FROM good g JOIN firsts f ON g.file_path = f.file_path AND g.arrived_at = f.arrived_at),
+ranked AS (
+  SELECT ticker, bar_date, open,
+         row_number() OVER (PARTITION BY ticker, bar_date ORDER BY arrived_at DESC, line_no DESC) AS rk
+  FROM first_good
+),
+per_day AS (SELECT ticker, bar_date, open FROM ranked WHERE rk = 1),
+filled AS (
+  SELECT ticker, bar_date, last_value(open IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY bar_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open
+  FROM per_day
+),
+fences AS (
+  SELECT ticker, quantile_cont(open, 0.25) AS q1, quantile_cont(open, 0.75) AS q3
+  FROM filled WHERE open IS NOT NULL GROUP BY ticker
+),
+kept AS (
+  SELECT f.ticker, f.bar_date, f.open,
+         row_number() OVER (PARTITION BY f.ticker ORDER BY f.bar_date) - 1 AS pos
+  FROM filled f LEFT JOIN fences q ON f.ticker = q.ticker
+  WHERE f.open IS NULL OR NOT (f.open < q.q1 - 1.5 * (q.q3 - q.q1) OR f.open > q.q3 + 1.5 * (q.q3 - q.q1))
+),
+{_PRODUCTION_CTE},
+sc AS (
+  SELECT p.ticker, r.scaler.data_min AS lo, r.scaler.data_max AS hi
+  FROM prod p JOIN model_registry r ON p.model_id = r.model_id
+),
+scaled AS (
+  SELECT k.ticker, k.pos, k.bar_date, (k.open - sc.lo) / CASE WHEN sc.hi = sc.lo THEN 1.0 ELSE sc.hi - sc.lo END AS v
+  FROM kept k JOIN sc ON k.ticker = sc.ticker
+),
+framed AS (
+  SELECT ticker, pos, bar_date, v AS y,
+         list(v) OVER (PARTITION BY ticker ORDER BY pos ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS x
+  FROM scaled
+)
+SELECT ticker, pos, bar_date, x, y FROM framed WHERE pos >= 50"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -699,4 +740,5 @@ def reference_queries() -> dict[str, str]:
         "null_window_counts": NULL_WINDOW_COUNTS_SQL,
         "landing_quarantine": QUARANTINED_LINES_SQL,
         "skipped_scoring_windows": SKIPPED_SCORING_WINDOWS_SQL,
+        "retrain_windows": RETRAIN_WINDOWS_SQL,
     }
