@@ -44,6 +44,11 @@ class Network:
         return Network([(k.copy(), u.copy(), b.copy()) for k, u, b in self.layers], self.dense_kernel.copy(),
                        self.dense_bias.copy())
 
+    def astype(self, dtype) -> "Network":
+        """The same weights in another float type."""
+        return Network([(k.astype(dtype), u.astype(dtype), b.astype(dtype)) for k, u, b in self.layers],
+                       self.dense_kernel.astype(dtype), self.dense_bias.astype(dtype))
+
     def tensor_rows(self) -> list[tuple[int, str, list[int], np.ndarray]]:
         """(layer, tensor, shape, row-major values) for storage."""
         rows = []
@@ -94,32 +99,32 @@ def init_network(units: int, num_layers: int, seed: int, input_dim: int = 1) ->
 
 def forward(net: Network, x: np.ndarray, dropout: float = 0.0, rng=None, keep_cache: bool = False):
     """x [B, T] or [B, T, 1] -> predictions [B]; with a cache for ``backward`` when asked."""
-    h_in = x.reshape(x.shape[0], x.shape[1], -1).astype(np.float64)
+    dtype = net.dense_kernel.dtype
+    h_in = x.reshape(x.shape[0], x.shape[1], -1).astype(dtype)
     bsz, steps = h_in.shape[0], h_in.shape[1]
     caches = []
     for k, u, b in net.layers:
         n = u.shape[0]
         xk = h_in @ k + b
-        hs = np.zeros((bsz, steps, n))
-        cs = np.zeros((bsz, steps, n))
-        gates = np.zeros((bsz, steps, 4 * n)) if keep_cache else None
-        h = np.zeros((bsz, n))
-        c = np.zeros((bsz, n))
+        hs = np.zeros((bsz, steps, n), dtype)
+        cs = np.zeros((bsz, steps, n), dtype)
+        gates = np.zeros((bsz, steps, 4 * n), dtype) if keep_cache else None
+        h = np.zeros((bsz, n), dtype)
+        c = np.zeros((bsz, n), dtype)
         for t in range(steps):
             z = xk[:, t] + h @ u
-            i = _sigmoid(z[:, :n])
-            f = _sigmoid(z[:, n:2 * n])
-            g = np.tanh(z[:, 2 * n:3 * n])
-            o = _sigmoid(z[:, 3 * n:])
-            c = f * c + i * g
-            h = o * np.tanh(c)
+            # gates i, f, o through the logistic function, g through tanh, in place
+            act = _sigmoid(z)
+            act[:, 2 * n:3 * n] = np.tanh(z[:, 2 * n:3 * n])
+            c = act[:, n:2 * n] * c + act[:, :n] * act[:, 2 * n:3 * n]
+            h = act[:, 3 * n:] * np.tanh(c)
             hs[:, t] = h
             cs[:, t] = c
             if keep_cache:
-                gates[:, t] = np.concatenate([i, f, g, o], axis=1)
+                gates[:, t] = act
         mask = None
         if dropout > 0.0 and rng is not None:
-            mask = (rng.random(hs.shape) >= dropout) / (1.0 - dropout)
+            mask = ((rng.random(hs.shape) >= dropout) / (1.0 - dropout)).astype(dtype)
             out = hs * mask
         else:
             out = hs
@@ -135,7 +140,7 @@ def backward(net: Network, cache, dy: np.ndarray) -> list[np.ndarray]:
     """Gradients of the loss w.r.t. every array of ``net.arrays()``, given dL/dy [B]."""
     caches, top = cache
     d_dense_k = (top * dy[:, None]).sum(axis=0)[:, None]
-    d_dense_b = np.array([dy.sum()])
+    d_dense_b = np.array([dy.sum()], top.dtype)
     grads = []
     d_out = np.zeros_like(caches[-1][1])
     d_out[:, -1] = dy[:, None] * net.dense_kernel[:, 0][None, :]
@@ -145,23 +150,23 @@ def backward(net: Network, cache, dy: np.ndarray) -> list[np.ndarray]:
         n = u.shape[0]
         dh_seq = d_out * mask if mask is not None else d_out
         steps = hs.shape[1]
-        dz_all = np.zeros((hs.shape[0], steps, 4 * n))
-        dh_next = np.zeros((hs.shape[0], n))
-        dc_next = np.zeros((hs.shape[0], n))
+        dz_all = np.zeros((hs.shape[0], steps, 4 * n), hs.dtype)
+        dh_next = np.zeros((hs.shape[0], n), hs.dtype)
+        dc_next = np.zeros((hs.shape[0], n), hs.dtype)
         for t in range(steps - 1, -1, -1):
-            i, f, g, o = (gates[:, t, :n], gates[:, t, n:2 * n], gates[:, t, 2 * n:3 * n], gates[:, t, 3 * n:])
+            g_t = gates[:, t]
+            i, f, g, o = g_t[:, :n], g_t[:, n:2 * n], g_t[:, 2 * n:3 * n], g_t[:, 3 * n:]
             c = cs[:, t]
-            c_prev = cs[:, t - 1] if t > 0 else np.zeros_like(c)
             tc = np.tanh(c)
             dh = dh_seq[:, t] + dh_next
-            do = dh * tc
             dc = dh * o * (1.0 - tc * tc) + dc_next
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
+            dz = dz_all[:, t]
+            dz[:, :n] = dc * g * i * (1 - i)
+            if t > 0:
+                dz[:, n:2 * n] = dc * cs[:, t - 1] * f * (1 - f)
+            dz[:, 2 * n:3 * n] = dc * i * (1 - g * g)
+            dz[:, 3 * n:] = dh * tc * o * (1 - o)
             dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-            dz_all[:, t] = dz
             dh_next = dz @ u.T
         h_prev = np.concatenate([np.zeros_like(hs[:, :1]), hs[:, :-1]], axis=1)
         dk = np.tensordot(h_in, dz_all, axes=([0, 1], [0, 1]))
@@ -199,8 +204,14 @@ def mse_loss(net: Network, x: np.ndarray, y: np.ndarray) -> float:
 
 def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, learning_rate: float,
                dropout: float, seed: int, optimizer: Adam | None = None) -> tuple[Network, list[float]]:
-    """Mini-batch Adam on MSE; rows are shuffled with ``seed`` each epoch.  Returns losses per epoch."""
-    net = net.copy()
+    """Mini-batch Adam on MSE; rows are shuffled with ``seed`` each epoch.  Returns losses per epoch.
+
+    Training runs in float32 (the precision weights are stored in); the
+    returned network is float64 again.
+    """
+    net = net.astype(np.float32)
+    x = np.asarray(x, dtype=np.float32)
+    y = np.asarray(y, dtype=np.float32)
     opt = optimizer or Adam(learning_rate)
     rng = np.random.default_rng(seed)
     losses = []
@@ -217,4 +228,4 @@ def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_si
             params = net.arrays()
             opt.step(params, grads)
         losses.append(total / max(n, 1))
-    return net, losses
+    return net.astype(np.float64), losses
