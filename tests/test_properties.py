@@ -80,3 +80,18 @@ def test_windows_ignore_input_order_and_partitions(spark, vs, parts):
     shuffled = df.repartition(parts).orderBy(F.rand(parts))
     b = sorted((r["split"], r["pos"], tuple(r["x"]), r["y"]) for r in training_data(shuffled).windows.collect())
     assert a == b
+
+
+@SETTINGS
+@given(tickers=st.dictionaries(st.sampled_from(["A", "B", "C"]), series_lists, min_size=1, max_size=3),
+       lookback=st.integers(1, 6), extra=st.integers(0, 9))
+def test_windows_in_runs_equal_windows_over_whole_series(spark, tickers, lookback, extra):
+    from tickcast.operators.windows import sliding_windows
+
+    rows = [(t, i, v) for t, vs in tickers.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "ticker string, pos long, value double")
+    got = sorted((r["ticker"], r["pos"], tuple(r["x"]), r["y"]) for r in
+                 sliding_windows(df, "value", ["ticker"], "pos", lookback, chunk_rows=lookback + extra).collect())
+    want = sorted((t, i, tuple(vs[i - lookback:i]), vs[i]) for t, vs in tickers.items()
+                  for i in range(lookback, len(vs)))
+    assert got == want

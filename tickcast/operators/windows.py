@@ -4,6 +4,12 @@ A window is a row frame of the 50 preceding rows within its partition
 (ticker and split, or ticker, or upload), collected as structs so NULL values
 stay as NULL elements.  Windows multiply the data fifty-fold, so they are built
 last and written once.
+
+Positions are cut into runs of ``CHUNK_ROWS``; the last ``lookback`` rows of a
+run are also copied into the next one, so every frame lies inside one run.
+Window groups are then (key, run) with at most CHUNK_ROWS + lookback rows, and
+a single long series (one large upload, say) spreads over many tasks instead
+of landing in one.
 """
 
 from __future__ import annotations
@@ -12,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOOKBACK = 50
+# Rows per run of positions that share one window group.
+CHUNK_ROWS = 8192
 
 
 def past_values(value: str, keys, order: str, lookback: int = LOOKBACK):
@@ -21,13 +29,20 @@ def past_values(value: str, keys, order: str, lookback: int = LOOKBACK):
 
 
 def sliding_windows(df: DataFrame, value: str, keys, order: str = "pos", lookback: int = LOOKBACK,
-                    with_label: bool = True) -> DataFrame:
+                    with_label: bool = True, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``x`` (and ``y``) for every row with a full window of ``lookback`` rows before it.
 
     ``order`` must be a 0-based contiguous position within the partition, so that
     ``order >= lookback`` marks the rows with a full window.
     """
-    out = df.withColumn("x", past_values(value, keys, order, lookback)).where(F.col(order) >= lookback)
+    if chunk_rows < lookback:
+        raise ValueError("chunk_rows must be at least lookback")
+    own = F.floor(F.col(order) / F.lit(chunk_rows))
+    carried = F.pmod(F.col(order), F.lit(chunk_rows)) >= chunk_rows - lookback
+    runs = df.withColumn("_run", F.explode(F.when(carried, F.array(own, own + 1)).otherwise(F.array(own))))
+    out = (runs.withColumn("x", past_values(value, [*keys, "_run"], order, lookback))
+           .where((F.col("_run") == own) & (F.col(order) >= lookback))
+           .drop("_run"))
     if with_label:
         out = out.withColumn("y", F.col(value))
     return out

@@ -114,11 +114,11 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     s = series.row_position(series.to_series(merged_bars(spark, data_dir)))
     j = s.join(prod, "ticker").withColumn("scaled", scale_expr(F.col("value"), F.col("data_min"),
                                                                  F.col("data_max")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("ticker").orderBy("pos").rowsBetween(-(LOOKBACK - 1), 0)
-    last = j.withColumn("x", F.transform(F.collect_list(F.struct(F.col("scaled").alias("v"))).over(w),
-                                         lambda r: r["v"])) \
-        .where((F.col("pos") == F.col("n") - 1) & (F.col("n") >= LOOKBACK))
+    # only the last LOOKBACK rows of each series are kept before the group, which combines them map-side
+    tail = j.where((F.col("n") >= LOOKBACK) & (F.col("pos") >= F.col("n") - LOOKBACK))
+    last = tail.groupBy("ticker", "model_id", "data_min", "data_max").agg(
+        F.max_by("bar_date", "pos").alias("bar_date"),
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "scaled"))), lambda r: r["scaled"]).alias("x"))
     last = last.where(~has_null(F.col("x")))
     scored = apply_models(last.select("ticker", "model_id", "bar_date", "data_min", "data_max", "x"),
                           read_table(spark, data_dir, "model_tensors"), ["ticker", "bar_date", "data_min",

@@ -1,12 +1,13 @@
 """Files sent to the scoring service, stored as lines: checks, value extraction, flattening.
 
-Every line carries its upload's header through a window over the upload, so
-parsing is a single pass with one shuffle by request.
+Every line carries its upload's header through a join with the
+one-row-per-upload header table, which adaptive execution broadcasts when it
+is measured small; a very large upload is then parsed by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import parse_double
@@ -20,11 +21,11 @@ def distinct_upload_lines(uploads: DataFrame) -> DataFrame:
 
 
 def with_upload_header(lines: DataFrame) -> DataFrame:
-    w = Window.partitionBy("request_id")
-    header = F.max(F.when(F.col("line_no") == 1, F.col("line"))).over(w)
-    names = F.split(header, ",", -1)
+    headers = lines.where(F.col("line_no") == 1).groupBy("request_id").agg(F.max("line").alias("header"))
+    names = F.split(F.col("header"), ",", -1)
     value_idx = F.array_position(F.transform(names, lambda s: F.lower(F.trim(s))), "open")
-    return lines.withColumn("header", header).withColumn("names", names).withColumn("value_idx", value_idx)
+    return (lines.join(headers, "request_id", "left").select(*lines.columns, "header")
+            .withColumn("names", names).withColumn("value_idx", value_idx))
 
 
 def upload_summary(lines: DataFrame) -> DataFrame:
