@@ -7,7 +7,7 @@ computed over a long (key, column, value) form, one group per key and column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -70,9 +70,11 @@ def select_numeric(df: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, value: str = "value", keys=("ticker",), bins: int = 30) -> DataFrame:
     """Equal-width bins between each key's min and max; every key with a value gets all bins."""
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-    wk = Window.partitionBy(*keys)
-    lo0, hi0 = F.min("v").over(wk), F.max("v").over(wk)
-    vals = vals.withColumn("lo0", lo0).withColumn("hi0", hi0)
+    # per-key range combined map-side, then joined back (small, so broadcast at run time)
+    ranges = vals.groupBy(*keys).agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")) \
+        .select(*[F.col(k).alias(f"_r_{k}") for k in keys], "lo0", "hi0")
+    on = [vals[k].eqNullSafe(ranges[f"_r_{k}"]) for k in keys]
+    vals = vals.join(ranges, on).drop(*[f"_r_{k}" for k in keys])
     same = F.col("lo0") == F.col("hi0")
     vals = (vals.withColumn("lo", F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")))
                 .withColumn("hi", F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")))
