@@ -16,6 +16,8 @@ import numpy as np
 
 ADAM_BETA1, ADAM_BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 DEFAULT_LEARNING_RATE = 1e-3
+# Windows per forward pass when scoring; bounds task memory whatever the bucket size.
+PREDICT_BATCH = 1024
 
 
 def _sigmoid(z):
@@ -107,7 +109,7 @@ def forward(net: Network, x: np.ndarray, dropout: float = 0.0, rng=None, keep_ca
         n = u.shape[0]
         xk = h_in @ k + b
         hs = np.zeros((bsz, steps, n), dtype)
-        cs = np.zeros((bsz, steps, n), dtype)
+        cs = np.zeros((bsz, steps, n), dtype) if keep_cache else None
         gates = np.zeros((bsz, steps, 4 * n), dtype) if keep_cache else None
         h = np.zeros((bsz, n), dtype)
         c = np.zeros((bsz, n), dtype)
@@ -119,8 +121,8 @@ def forward(net: Network, x: np.ndarray, dropout: float = 0.0, rng=None, keep_ca
             c = act[:, n:2 * n] * c + act[:, :n] * act[:, 2 * n:3 * n]
             h = act[:, 3 * n:] * np.tanh(c)
             hs[:, t] = h
-            cs[:, t] = c
             if keep_cache:
+                cs[:, t] = c
                 gates[:, t] = act
         mask = None
         if dropout > 0.0 and rng is not None:
@@ -198,8 +200,15 @@ class Adam:
             p -= lr_t * m / (np.sqrt(v) + ADAM_EPS)
 
 
+def predict_batches(net: Network, x: np.ndarray, batch_size: int = PREDICT_BATCH) -> np.ndarray:
+    """``forward`` over ``batch_size`` windows at a time, so memory stays bounded for any row count."""
+    if len(x) <= batch_size:
+        return forward(net, x)
+    return np.concatenate([forward(net, x[s:s + batch_size]) for s in range(0, len(x), batch_size)])
+
+
 def mse_loss(net: Network, x: np.ndarray, y: np.ndarray) -> float:
-    return float(np.mean((forward(net, x) - y) ** 2)) if len(y) else float("nan")
+    return float(np.mean((predict_batches(net, x) - y) ** 2)) if len(y) else float("nan")
 
 
 def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, learning_rate: float,

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickcast.models.lstm import Adam, Network, fit_epochs, forward, init_network
+from tickcast.models.lstm import Adam, Network, fit_epochs, init_network, predict_batches
 from tickcast.session import ship_library
 from tickcast.sources.registry import distinct_tensors
 
@@ -71,7 +71,7 @@ def apply_models(windows: DataFrame, tensors: DataFrame, id_cols: list[str],
             return pd.DataFrame(columns=out_schema.fieldNames())
         net = _network_from_pdf(tpdf)
         x = _stack(list(wpdf["x"]))
-        z = forward(net, x)
+        z = predict_batches(net, x)
         out = wpdf[id_cols + ["model_id"]].copy()
         out["z"] = z.astype(np.float64)
         return out
