@@ -91,11 +91,18 @@ def box_stats(df: DataFrame, value: str = "value", keys=("ticker",), factor: flo
 
 def list_outliers(df: DataFrame, columns, keys=("ticker",), order: str = "bar_date",
                   factor: float = IQR_FACTOR) -> DataFrame:
-    """Every value outside its own column's fences, each column on its own: (keys, column, order, value)."""
+    """Every value outside its own column's fences, each column on its own: (keys, column, order, value).
+
+    The quartiles are a grouped aggregate combined map-side and joined back
+    (null-safe on the keys), so one large group, such as a very large file, is
+    neither shuffled whole into one task nor buffered there.
+    """
     long = unpivot_values(df, [*keys, order], list(columns)).where(F.col("value").isNotNull())
-    wk = Window.partitionBy(*keys, "column")
-    q = F.percentile(F.col("value"), [0.25, 0.75]).over(wk)
-    long = long.withColumn("_q", q)
+    group = [*keys, "column"]
+    fences = long.groupBy(*group).agg(F.percentile(F.col("value"), [0.25, 0.75]).alias("_q")) \
+        .select(*[F.col(k).alias(f"_f_{k}") for k in group], "_q")
+    on = [long[k].eqNullSafe(fences[f"_f_{k}"]) for k in group]
+    long = long.join(fences, on).drop(*[f"_f_{k}" for k in group])
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     iqr = q3 - q1
     out = long.where((F.col("value") < q1 - F.lit(factor) * iqr) | (F.col("value") > q3 + F.lit(factor) * iqr))
