@@ -201,14 +201,14 @@ def tune(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: int = SEED
     return res.drop("model_id")
 
 
-def _train_and_score(spark, windows: DataFrame, cfg: DataFrame, out: str):
-    """Train per ticker with the configs, store tensors, return stored tensors and train/eval MSE."""
+def _train_and_score(spark, windows: DataFrame, cfg: DataFrame, out: str, score_splits=("train", "eval", "test")):
+    """Train per ticker with the configs, store tensors, return stored tensors and scores of ``score_splits``."""
     tw = windows.where(F.col("split") == "train").join(cfg.select("ticker", "model_key"), "ticker") \
         .select("model_key", "pos", "x", "y")
     tensors = train_models(tw, cfg.drop("ticker"))
     _store_model(tensors, out)
     stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
-    ev = windows.join(cfg.select("ticker", "model_id"), "ticker")
+    ev = windows.where(F.col("split").isin(*score_splits)).join(cfg.select("ticker", "model_id"), "ticker")
     z = apply_models(ev.select("ticker", "split", "pos", "bar_date", "y", "model_id", "x"), stored,
                      ["ticker", "split", "pos", "bar_date", "y"])
     return stored, z
@@ -227,7 +227,7 @@ def train(spark: SparkSession, data_dir: str, params: dict | None = None, seed:
                          F.md5(F.concat_ws("#", F.lit(out), "ticker")).alias("model_id"),
                          *[F.lit(v).alias(k) for k, v in p.items()], F.lit(epochs).alias("epochs"),
                          F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
-    stored, z = _train_and_score(spark, windows, cfg, out)
+    stored, z = _train_and_score(spark, windows, cfg, out, score_splits=("train", "eval"))
     td.scaler.join(cfg.select("ticker", "model_id"), "ticker").write.mode("overwrite").parquet(f"{out}/scaler")
     reg = cfg.join(td.scaler, "ticker").select(
         "model_id", "ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("parent_id"),
@@ -267,10 +267,11 @@ def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: in
                       F.col("b.dropout_rate").alias("dropout_rate"), F.col("b.learning_rate").alias("learning_rate"),
                       F.col("b.batch_size").alias("batch_size"), F.lit(epochs).alias("epochs"),
                       F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
-    stored, z = _train_and_score(spark, windows.where(F.col("split").isin("train", "test")), cfg, out)
-    test = z.where(F.col("split") == "test").join(td.scaler, "ticker")
+    stored, z = _train_and_score(spark, windows, cfg, out, score_splits=("test",))
+    # scored once: the gate and the written predictions both read these rows
+    test = z.join(td.scaler, "ticker")
     test = test.withColumn("predicted", inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max"))) \
-        .withColumn("actual", inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max")))
+        .withColumn("actual", inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))).checkpoint()
     new = test.groupBy("ticker", "model_id").agg(F.count(F.lit(1)).alias("n_test"),
                                                   F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("new_mse"))
     reg = read_table(spark, data_dir, "model_registry")
