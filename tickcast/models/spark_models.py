@@ -37,6 +37,18 @@ def _fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
+def _spread(left: DataFrame, right: DataFrame, keys: list[str], groups: DataFrame, count_col: str):
+    """Both co-group sides hash-partitioned on ``keys`` into one partition per group (at least one per core).
+
+    Model work is CPU-bound on little input, so adaptive execution would
+    otherwise coalesce the small shuffle into a few tasks and run the groups
+    one after another; an explicit partition count is kept as it is.
+    """
+    n_groups = groups.agg(F.sum(count_col)).first()[0] or 1
+    n = max(int(n_groups), left.sparkSession.sparkContext.defaultParallelism)
+    return left.repartition(n, *keys), right.repartition(n, *keys)
+
+
 def _stack(xs) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in xs]) if len(xs) else np.zeros((0, 0))
 
@@ -76,7 +88,7 @@ def apply_models(windows: DataFrame, tensors: DataFrame, id_cols: list[str],
         out["z"] = z.astype(np.float64)
         return out
 
-    wb, tb = _fresh(wb), _fresh(tb)
+    wb, tb = _spread(_fresh(wb), _fresh(tb), ["model_id", "bucket"], counts, "n_buckets")
     return wb.groupBy("model_id", "bucket").cogroup(tb.groupBy("model_id", "bucket")).applyInPandas(score, out_schema)
 
 
@@ -135,7 +147,7 @@ def train_models(windows: DataFrame, configs: DataFrame, init_tensors: DataFrame
                          np.asarray(values, dtype=np.float32).ravel()))
         return pd.DataFrame(rows, columns=cols)
 
-    wb, cfg = _fresh(wb), _fresh(cfg)
+    wb, cfg = _spread(_fresh(wb), _fresh(cfg), ["model_key", "shard"], counts, "n_shards")
     parts = wb.groupBy("model_key", "shard").cogroup(cfg.groupBy("model_key", "shard")) \
         .applyInPandas(fit_shard, part_schema)
     return average_shards(parts)
