@@ -8,6 +8,7 @@ fresh folder is taken, so tests and laptops need no configuration.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -74,24 +75,15 @@ _SHIPPED: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
-    Functions run by ``applyInPandas`` are pickled by reference to this
-    package, so workers need it on their path: it is zipped into the shared
-    folder and added with ``addPyFile``.
+    Functions run by ``applyInPandas`` and ``mapInArrow`` are pickled by
+    reference to this package, so workers need it on their path.  The package
+    is zipped into a temporary folder of the driver, and ``addPyFile`` sends it
+    to every executor, whatever store the shared folder lies in.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = tempfile.mkdtemp(prefix="tickcast-lib-") if sc.master.startswith("local") else run_dir(spark, "lib")
-    zpath = os.path.join(target.replace("file:", ""), "tickcast.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("tickcast", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(zpath)
-    _SHIPPED.add(app)
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="tickcast-lib-"), "tickcast")
+    sc.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(package), "tickcast"))
+    _SHIPPED.add(sc.applicationId)
