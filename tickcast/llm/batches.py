@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from tickcast.llm import words as W
 from tickcast.session import ensure_checkpoint_dir, ship_library
 
 #: Takes a string column, gives one entry of each field for each row.
@@ -47,3 +50,29 @@ def stored(table: DataFrame) -> DataFrame:
     """``table`` written to the shared checkpoint folder and read from there."""
     ensure_checkpoint_dir(table.sparkSession)
     return table.checkpoint()
+
+
+def counted(documents: DataFrame, text: str, hashes_of: Callable[[W.Texts], np.ndarray], share: float = 0.0) -> DataFrame:
+    """``hash`` and ``n``: how often each number that ``hashes_of`` gives occurs in all texts.
+
+    Each batch is counted before anything is shuffled.  With ``share``, a batch
+    leaves out what occurs less often than that share of its rows, so a count is
+    too low by less than that share of all rows.
+    """
+    field = StructType([StructField("hash", ArrayType(LongType())), StructField("n", ArrayType(LongType()))])
+
+    def count(batch: pa.RecordBatch) -> dict[str, object]:
+        found = np.concatenate([np.zeros(0, np.uint64), *(hashes_of(t) for t in W.slices(batch.column(text)))])
+        hashes, counts = np.unique(found, return_counts=True)
+        if share:
+            many = counts >= max(2, share * batch.num_rows)
+            hashes, counts = hashes[many], counts[many]
+        # The batch's counts go with its first row.
+        ends = np.full(batch.num_rows + 1, len(hashes), np.int32)
+        ends[0] = 0
+        as_lists = lambda x: pa.ListArray.from_arrays(pa.array(ends), pa.array(x.view(np.int64)))
+        return {"hash": as_lists(hashes), "n": as_lists(counts.astype(np.int64))}
+
+    found = with_text_results(documents.select(text), "found", field, lambda: count, drop=(text,))
+    pairs = found.select(F.explode(F.arrays_zip("found.hash", "found.n")).alias("x")).select("x.hash", "x.n")
+    return pairs.groupBy("hash").agg(F.sum("n").alias("n"))

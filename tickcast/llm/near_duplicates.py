@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import stored, with_text_results
+from tickcast.llm.batches import counted, stored, with_text_results
 from tickcast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -83,21 +83,10 @@ def shingle_rarity(documents: DataFrame, text: str = "text") -> Rarity:
     shingles as 200 documents hold is the most that can pass it, so the table
     that all tasks get has a fixed bound.
     """
-    field = StructType([StructField("hashes", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))])
-
-    def count(batch: pa.RecordBatch) -> dict[str, object]:
-        found = np.concatenate([np.zeros(0, np.uint64), *(Shingles.of(t).hashes for t in W.slices(batch.column(text)))])
-        hashes, counts = np.unique(found, return_counts=True)
-        many = counts >= max(2, FREQUENT * batch.num_rows)
-        # The batch's report goes with its first row.
-        empty = [[]] * (batch.num_rows - 1)
-        return {"hashes": [hashes[many].view(np.int64), *empty], "counts": [counts[many], *empty]}
-
     total = documents.count()
-    reports = with_text_results(documents.select(text), "found", field, lambda: count, drop=(text,))
-    pairs = reports.select(F.explode(F.arrays_zip("found.hashes", "found.counts")).alias("x")).select("x.*")
-    table = pairs.groupBy("hashes").agg(F.sum("counts").alias("n")).where(F.col("n") >= FREQUENT * total).toPandas()
-    hashes = table["hashes"].to_numpy(np.int64).view(np.uint64)
+    counts = counted(documents, text, lambda texts: Shingles.of(texts).hashes, FREQUENT)
+    table = counts.where(F.col("n") >= FREQUENT * total).toPandas()
+    hashes = table["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     share = np.log(np.maximum(total / table["n"].to_numpy(float)[order], 1)) / np.log(1 / FREQUENT)
     return Rarity(hashes[order], 1 + (RARE_WEIGHT - 1) * np.minimum(share, 1))
