@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tickcast.llm import words as W
 from tickcast.llm.batches import counted, stored, with_text_results
@@ -25,7 +25,7 @@ WINDOW_WORDS = 20
 PHRASE_WORDS = 6
 #: Recurring phrases are marked in a table of this fixed size (2 MB).  Two phrases may share a mark;
 #: that only sends more windows to the join.
-MARKS = 1 << 24
+MARKS, BLOCK_BITS = 1 << 24, 1 << 15
 
 
 def _phrases(found: W.Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,12 +35,13 @@ def _phrases(found: W.Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """
     hashes = W.grams(found.hashes, PHRASE_WORDS)
     starts = W.gram_starts(found.offsets, window)
-    least, at = hashes[starts], starts.copy()
+    n = max(len(hashes) - (window - PHRASE_WORDS), 0)
+    least, at = hashes[:n].copy(), np.zeros(n, np.int64)
     for step in range(1, window - PHRASE_WORDS + 1):
-        other = hashes[starts + step]
-        less = other < least
-        least = np.where(less, other, least)
-        at = np.where(less, starts + step, at)
+        other = hashes[step : step + n]
+        at[other < least] = step
+        np.minimum(least, other, out=least)
+    at = at[starts] + starts
     return starts, at, hashes
 
 
@@ -62,11 +63,11 @@ def _occurrences(found: W.Words, recurring: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc`` and ``starts``: where (in words) windows start whose words also start earlier.
+    """``doc`` and ``starts``: where (in words) windows start whose words also start earlier, as runs of ``n`` starts.
 
     Earlier means in a document with a smaller key, or further up in the same
     one.  Keys must be unique; rows without one are left out.  Windows are told
-    apart by 64-bit hashes.
+    apart by 64-bit hashes of their words and of the phrase in them.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
 
@@ -74,37 +75,63 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
         _, at, hashes = _phrases(W.split(texts, W.NOT_SPACE), window)
         return hashes[np.unique(at)]
 
-    place = F.shiftrightunsigned("hash", 40).cast("int")
-    recurring = counted(rows, "text", phrases_of).where("n > 1").select(place.alias("place")).distinct().toPandas()["place"]
-    table = np.zeros(MARKS, bool)
-    table[recurring.to_numpy(np.int64)] = True
-    marks = documents.sparkSession.sparkContext.broadcast(np.packbits(table))
+    # Bitmaps number their bits from 1, and each row has those of one block.
+    place = F.shiftrightunsigned("hash", 40) + 1
+    recurring = counted(rows, "text", phrases_of).where("n > 1").select(place.alias("place"))
+    blocks = recurring.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    table = np.zeros((MARKS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for row in blocks.collect():
+        table[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    marks = documents.sparkSession.sparkContext.broadcast(table.ravel())
 
     def start():
-        recurs = np.unpackbits(marks.value).astype(bool)
+        recurs = np.unpackbits(marks.value, bitorder="little").astype(bool)
 
-        def windows(batch: pa.RecordBatch) -> dict[str, object]:
-            hashes, starts = [], []
+        def runs(batch: pa.RecordBatch) -> dict[str, object]:
+            phrases, keys, starts, sizes, hashes, counts = ([] for _ in range(6))
             for texts in W.slices(batch.column("text")):
                 found = W.split(texts, W.NOT_SPACE)
-                first, at, phrases = _phrases(found, window)
+                first, at, phrase = _phrases(found, window)
                 anchors = np.unique(at)
-                located = _occurrences(found, anchors[recurs[phrases[anchors] >> np.uint64(40)]])
-                first = first[located[at]]
-                row = found.rows[first]
-                cut = np.searchsorted(row, np.arange(1, texts.rows))
-                hashes += np.split(W.grams(found.hashes, window)[first].view(np.int64), cut)
-                starts += np.split((first - found.offsets[row]).astype(np.int32), cut)
-            return {"hash": hashes, "start": starts}
-
-        return windows
-
-    fields = StructType([StructField("hash", ArrayType(LongType())), StructField("start", ArrayType(IntegerType()))])
+                located = _occurrences(found, anchors[recurs[phrase[anchors] >> np.uint64(40)]])
+                first, at = first[located[at]], at[located[at]]
+                own = W.grams(found.hashes, window)[first]
+                begin = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+                size = np.diff(np.append(begin, len(at)))
+                # The first and the last window hold all words of a run.
+                keys.append(W.mix(own[begin] + W.GRAM_BASE * (own[begin + size - 1] + size.astype(np.uint64))))
+                phrases.append(phrase[at[begin]])
+                row = found.rows[first[begin]]
+                starts.append(first[begin] - found.offsets[row])
+                sizes.append(size)
+                hashes.append(own)
+                counts.append(np.bincount(row, minlength=texts.rows))
+            ends = lambda parts: pa.array(np.concatenate([[0], np.cumsum(np.concatenate(parts))]), pa.int32())
+            flat = lambda parts, kind: pa.array(np.concatenate(parts).view(np.int64), kind)
+            by_row = ends(counts)
+            columns = {"phrase": flat(phrases, pa.int64()), "key": flat(keys, pa.int64()), "start": flat(starts, pa.int64()), "n": flat(sizes, pa.int64())}
+            columns["hashes"] = pa.ListArray.from_arrays(ends(sizes), flat(hashes, pa.int64()))
+            return {name: pa.ListArray.from_arrays(by_row, x) for name, x in columns.items()}
+
+        return runs
+
+    # A run is all windows in a row with one and the same phrase.
+    number = ArrayType(LongType())
+    fields = StructType([StructField(n, number) for n in ("phrase", "key", "start", "n")] + [StructField("hashes", ArrayType(number))])
     found = with_text_results(rows, "found", fields, start, drop=("text",))
-    windows = stored(found.select("doc", F.explode(F.arrays_zip("found.hash", "found.start")).alias("x")).select("doc", "x.hash", "x.start"))
+    lists = F.arrays_zip(*(f"found.{f.name}" for f in fields))
+    runs = stored(found.select("doc", F.explode(lists).alias("x")).select("doc", "x.*"))
     order = F.struct("doc", "start")
-    first = windows.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    return windows.join(first, "hash").where(order > F.col("first")).groupBy("doc").agg(F.collect_list("start").alias("starts"))
+    first = stored(runs.groupBy("phrase", "key").agg(F.min(order).alias("first")))
+    later = runs.drop("hashes").join(first, ["phrase", "key"]).where(order > F.col("first")).select("doc", "start", "n")
+    # The first run of its kind may still share windows with other runs around the same phrase.
+    several = first.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    mixed = first.join(several, "phrase").select("first.*")
+    windows = runs.join(mixed, ["doc", "start"]).select("doc", "start", "phrase", F.posexplode("hashes").alias("at", "hash"))
+    windows = windows.select("doc", (F.col("start") + F.col("at")).alias("start"), "phrase", "hash")
+    earliest = windows.groupBy("phrase", "hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = windows.join(earliest, ["phrase", "hash"]).where(order > F.col("first")).select("doc", "start", F.lit(1).cast("long").alias("n"))
+    return later.union(shared).groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("starts"))
 
 
 def without_repeats(
@@ -128,9 +155,9 @@ def without_repeats(
                 n_words.append(len(words))
                 if own.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    at = own.values.to_numpy()
+                    at, n = (own.values.field(name).to_numpy() for name in ("start", "n"))
                     np.add.at(change, at, 1)
-                    np.add.at(change, at + window, -1)
+                    np.add.at(change, at + n - 1 + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())
