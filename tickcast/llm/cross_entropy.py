@@ -51,10 +51,10 @@ def _pairs(found: W.Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.toPandas()
-    hashes = rows["hash"].to_numpy(np.int64).view(np.uint64)
+    rows = counts.toArrow()
+    hashes = rows["hash"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy(np.int64)[order]
+    return hashes[order], rows["n"].to_numpy().astype(np.int64)[order]
 
 
 @dataclass

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
@@ -22,6 +22,8 @@ from tickcast.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4
+#: How many neighbours in a bucket a text is compared with, and how large the parts are in which they are sought.
+NEIGHBOURS, BUCKET_PART = 3, 4096
 #: Document frequencies are known to within this part of all documents; rarer shingles weigh alike.
 FREQUENT = 1 / 200
 #: The rarest shingles weigh at most this much more than one in every document.
@@ -29,7 +31,17 @@ RARE_WEIGHT = 1.5
 
 _random = np.random.default_rng(20)
 #: Draws that hashes choose from: step widths and the logarithms of levels, both Gamma(2, 1), and offsets.
-_WIDTHS, _LEVELS, _OFFSETS = _random.gamma(2, size=1 << 16), np.log(_random.gamma(2, size=1 << 16)), _random.random(1 << 16)
+DRAWS = 1 << 14
+_SALTS = _random.integers(0, 1 << 63, BANDS * BAND_SAMPLES, np.uint64)
+_WIDTHS, _LEVELS, _OFFSETS = _random.gamma(2, size=DRAWS), np.log(_random.gamma(2, size=DRAWS)), _random.random(DRAWS)
+
+
+def _ranked(logs: np.ndarray | float, draws: np.ndarray) -> np.ndarray:
+    """The level of a shingle for its weight's logarithm, as the upper half of a whole number that keeps the order."""
+    width = _WIDTHS[draws]
+    steps = np.floor(logs / width + _OFFSETS[draws])
+    level = _LEVELS[draws] - width * (steps - _OFFSETS[draws] + 1)
+    return (np.maximum(level + 100, 0) * (1 << 24)).astype(np.uint64) << np.uint64(32)
 
 
 @dataclass
@@ -99,14 +111,17 @@ def band_hashes(found: Shingles, weights: np.ndarray, n_rows: int) -> np.ndarray
         return bands
     first = np.flatnonzero(np.append(True, np.diff(found.rows) > 0))
     logs = np.log(weights)
+    # Most shingles are rare and occur once: their levels are worked out once for all draws.
+    usual = _ranked(np.log(RARE_WEIGHT), np.arange(DRAWS))
+    other = np.flatnonzero(weights != RARE_WEIGHT)
     for i in range(BANDS * BAND_SAMPLES):
-        drawn = W.mix(found.hashes + W.GRAM_BASE * np.uint64(i + 1))
-        at = (drawn >> np.uint64(48)).astype(np.intp)
-        width, offset = _WIDTHS[at], _OFFSETS[at]
-        steps = np.floor(logs / width + offset)
-        # The last digits part shingles that chose the same draws, and mark the sample.
-        level = _LEVELS[at] - width * (steps - offset + 1) + (drawn & np.uint64(0xFFFFFFFF)).astype(float) * 1e-16 * 2**8
-        sample = np.minimum.reduceat(level, first).view(np.uint64)
+        drawn = (found.hashes ^ _SALTS[i]) * W.GRAM_BASE
+        draws = (drawn >> np.uint64(50)).astype(np.intp)
+        level = usual[draws]
+        level[other] = _ranked(logs[other], draws[other])
+        # The lower half parts shingles with the same draws, and marks the sample.
+        level |= (drawn >> np.uint64(18)) & np.uint64(0xFFFFFFFF)
+        sample = np.minimum.reduceat(level, first)
         own = found.rows[first]
         bands[own, i // BAND_SAMPLES] = W.mix(bands[own, i // BAND_SAMPLES] * W.GRAM_BASE + sample)
     return bands
@@ -150,9 +165,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of steps.  A NULL text and a text without words are alone.  Rows without a
     key are left out, and rows with equal keys should have equal texts.
 
-    Within a bucket of texts that agree in a band, all are compared with the
-    first one; those that differ from it are then compared with the first of
-    themselves, and so on, so no bucket makes all pairs, and none is cut short.
+    Within a bucket of texts that agree in a band, each is compared with the first
+    one and with a few neighbours, in another order for each band.  So buckets of
+    any size are used whole, and none makes all pairs.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rarity = documents.sparkSession.sparkContext.broadcast(shingle_rarity(rows))
@@ -170,20 +185,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sampled = stored(sampled.select("doc", F.when(wordy, F.col("md5")).alias("md5"), F.when(wordy, F.col("found.bands")).alias("bands")))
     first = stored(sampled.where("md5 is not null").groupBy("md5").agg(F.min("doc").alias("same_text"), F.min("bands").alias("bands")))
     buckets = first.select(F.col("same_text").alias("doc"), F.posexplode("bands").alias("band", "hash"))
-    links = None
-    while True:
-        leaders = buckets.groupBy("band", "hash").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = stored(buckets.join(leaders, ["band", "hash"]).where("doc != leader"))
-        pairs = members.select("leader", "doc").distinct()
-        if members.isEmpty():
-            break
-        compared = stored(_compare(pairs, rows, rarity, threshold))
-        near = compared.where("near").select(F.col("leader").alias("a"), F.col("doc").alias("b"))
-        links = near if links is None else links.union(near)
-        buckets = members.join(compared.where("not near"), ["leader", "doc"]).select("doc", "band", "hash")
+    sizes = buckets.groupBy("band", "hash").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    # Neighbours are sought in parts of a bucket, which keeps sorted groups small; its leader ties the parts together.
+    part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BUCKET_PART))
+    members = buckets.join(sizes, ["band", "hash"]).withColumn("part", part)
+    ordered = Window.partitionBy("band", "hash", "part").orderBy(F.xxhash64("doc", "band"))
+    others = F.array("leader", *(F.lag("doc", i).over(ordered) for i in range(1, NEIGHBOURS + 1)))
+    pairs = members.select("doc", others.alias("others")).select("doc", F.explode(F.array_compact("others")).alias("leader"))
+    pairs = stored(pairs.where("doc != leader").select(F.least("doc", "leader").alias("leader"), F.greatest("doc", "leader").alias("doc")).distinct())
+    wanted = pairs.select("doc").union(pairs.select("leader")).distinct()
+    compared = _compare(pairs, stored(rows.join(wanted, "doc")), rarity, threshold)
+    links = stored(compared.where("near").select(F.col("leader").alias("a"), F.col("doc").alias("b")))
     classes = sampled.join(first.select("md5", "same_text"), "md5", "left").select("doc", F.coalesce("same_text", "doc").alias("same_text"))
-    if links is None:
-        return classes.select(F.col("doc").alias(key), "same_text", F.col("same_text").alias("group_id"))
     groups = smallest_connected(links).withColumnRenamed("node", "same_text")
     return classes.join(groups, "same_text", "left").select(F.col("doc").alias(key), "same_text", F.coalesce("smallest", "same_text").alias("group_id"))
 
