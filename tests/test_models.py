@@ -1,10 +1,15 @@
 """The forecaster kernel and its Spark training and scoring."""
 
+import glob
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tickcast.models.lstm import Network, fit_epochs, forward, backward, init_network
-from tickcast.models.spark_models import apply_models, train_models
+from tickcast.models.spark_models import _seed_of, apply_models, train_models
+from tickcast.plans import model_jobs
+from tickcast.session import shared_dir
 
 
 def test_gradient_matches_finite_differences():
@@ -78,7 +83,41 @@ def test_spark_training_is_partition_independent(spark):
     cfg = spark.createDataFrame([("k", "m", 4, 1, 0.0, 0.01, 32, 1, 3, None)],
                                 "model_key string, model_id string, units int, num_layers int, dropout_rate double, "
                                 "learning_rate double, batch_size int, epochs int, seed int, init_id string")
-    a = {(r["layer"], r["tensor"]): r["weights"] for r in train_models(w, cfg, rows_per_shard=100).collect()}
+    a = {(r["layer"], r["tensor"]): r["weights"] for r in train_models(w, cfg).collect()}
     b = {(r["layer"], r["tensor"]): r["weights"]
-         for r in train_models(w.repartition(5).orderBy(F.rand(3)), cfg, rows_per_shard=100).collect()}
+         for r in train_models(w.repartition(5).orderBy(F.rand(3)), cfg).collect()}
     assert a.keys() == b.keys() and all(np.allclose(a[k], b[k]) for k in a)
+
+
+def test_long_series_train_like_short_ones(spark):
+    """Every length is fitted in one piece, with the weights of a local fit."""
+    series = {"short": _sine_windows(4096 + 50), "long": _sine_windows(4097 + 50)}
+    rows = [(k, i, [float(v) for v in row], float(t)) for k, (x, y) in series.items() for i, (row, t) in enumerate(zip(x, y))]
+    w = spark.createDataFrame(rows, "model_key string, pos long, x array<double>, y double")
+    start = init_network(2, 1, 4)
+    cfg = spark.createDataFrame([(k, k, 2, 1, 0.0, 0.01, 256, 1, 3, "start") for k in series],
+                                "model_key string, model_id string, units int, num_layers int, dropout_rate double, "
+                                "learning_rate double, batch_size int, epochs int, seed int, init_id string")
+    got = {(r["model_id"], r["layer"], r["tensor"]): r["weights"]
+           for r in train_models(w, cfg, _tensor_frame(spark, "start", start)).collect()}
+    for key, (x, y) in series.items():
+        fitted, _ = fit_epochs(start, x, y, 1, 256, 0.01, 0.0, _seed_of(key, 3))
+        for layer, tensor, _, values in fitted.tensor_rows():
+            assert np.allclose(got[key, layer, tensor], np.ravel(values), atol=1e-5)
+
+
+def test_training_job_trains_the_best_trials_network(spark):
+    """The stored model has the depth of the trial it was chosen for, and its registry row says so."""
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = set(glob.glob(f"{shared_dir(spark)}/training_job-*"))
+    result = {r["ticker"]: r for r in model_jobs.training_job(spark, data).collect()}
+    out, = set(glob.glob(f"{shared_dir(spark)}/training_job-*")) - before
+    depth = lambda path: {r["model_id"]: r["n"] for r in spark.read.parquet(path).where("tensor = 'kernel'")
+                          .groupBy("model_id").agg(F.count("*").alias("n")).collect()}
+    trained, tried = depth(f"{out}/model_tensors"), depth(f"{out}/tuning/model_tensors")
+    registered = {r["ticker"]: r for r in spark.read.parquet(f"{out}/model_registry").collect()}
+    assert result and result.keys() == registered.keys()
+    assert len(set(tried.values())) == 1 and set(trained.values()) == set(tried.values())
+    for ticker, row in registered.items():
+        assert row["params"]["num_layers"] == trained[result[ticker]["model_id"]]
+        assert row["version"] >= 1

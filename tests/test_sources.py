@@ -29,7 +29,7 @@ def test_landing_parse_reasons(spark):
 
 def test_landing_bad_header_and_redelivery(spark):
     bad = landing_rows(spark, "landing/retrain/X/1.csv", ["Date,Open,Close", "2024-01-02,1,2"])
-    assert [r["reason"] for r in landing.parse_landing(bad).collect()] == ["bad_header"]
+    assert [r["reason"] for r in landing.parse_landing(bad).collect()] == ["bad_header", "bad_header"]
     first = landing_rows(spark, "landing/retrain/X/2.csv", [HEADER, "2024-01-02,1,2,0.5,1.5,1.4,100"])
     again = landing_rows(spark, "landing/retrain/X/2.csv", [HEADER, "2024-01-02,1,2,0.5,1.5,1.4,100"],
                          T0 + dt.timedelta(days=3))
@@ -83,7 +83,30 @@ def test_lineage_chain_missing_parent_and_cycle(spark):
     got = {r["model_id"]: (r["root_id"], r["depth"]) for r in registry.model_lineage(spark, reg).collect()}
     assert got["a"] == ("a", 0) and got["b"] == ("a", 1) and got["c"] == ("a", 2)
     assert got["d"] == ("d", 0)
-    assert got["x"][0] == "x" and got["y"][0] == "y"
+    assert got["x"] == ("x", 2) and got["y"] == ("y", 2)
+
+
+def test_lineage_of_long_chains_and_chains_into_cycles(spark):
+    chain = [(f"m{i:05d}", f"m{i - 1:05d}" if i else None) for i in range(3000)]
+    loop = [("a", "b"), ("b", "a"), ("c", "a"), ("d", "c"), ("s", "s"), ("t", "s")]
+    reg = spark.createDataFrame(chain + loop, "model_id string, parent_id string")
+    got = {r["model_id"]: (r["root_id"], r["depth"]) for r in registry.model_lineage(spark, reg).collect()}
+    assert all(got[f"m{i:05d}"] == ("m00000", i) for i in range(3000))
+    assert {m: got[m] for m, _ in loop} == {"a": ("a", 2), "b": ("b", 2), "c": ("a", 3), "d": ("a", 4), "s": ("s", 1),
+                                            "t": ("s", 2)}
+
+
+def test_volume_beyond_64_bits_is_a_bad_number(spark):
+    lines = landing_rows(spark, "landing/retrain/X/4.csv", [HEADER, "2024-01-02,1,2,0.5,1.5,1.4," + "9" * 20])
+    assert [r["reason"] for r in landing.parse_landing(lines).collect()] == ["bad_number"]
+
+
+def test_run_log_counts_epochs_without_a_step(spark):
+    rows = [(1, 0, 0, "metric", "loss", "1", T0), (1, 0, None, "metric", "loss", "1", T0),
+            (1, None, None, "metric", "loss", "1", T0), (1, 3, 1, "param", "units", "1", T0)]
+    log = spark.createDataFrame(rows, "run_id bigint, trial_id int, step int, kind string, name string, "
+                                      "value string, logged_at timestamp_ntz")
+    assert tracking.run_log(log).first()["n_epochs"] == 3
 
 
 def test_loss_curves_dedupe_and_parsing(spark):

@@ -207,10 +207,6 @@ def predict_batches(net: Network, x: np.ndarray, batch_size: int = PREDICT_BATCH
     return np.concatenate([forward(net, x[s:s + batch_size]) for s in range(0, len(x), batch_size)])
 
 
-def mse_loss(net: Network, x: np.ndarray, y: np.ndarray) -> float:
-    return float(np.mean((predict_batches(net, x) - y) ** 2)) if len(y) else float("nan")
-
-
 def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, learning_rate: float,
                dropout: float, seed: int, optimizer: Adam | None = None) -> tuple[Network, list[float]]:
     """Mini-batch Adam on MSE; rows are shuffled with ``seed`` each epoch.  Returns losses per epoch.

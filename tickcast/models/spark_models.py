@@ -5,12 +5,10 @@ bucket count of a model grows with its number of windows, so a model that
 serves a hot ticker is split over many tasks instead of one; each bucket gets
 its own copy of the model's tensor rows.
 
-Training is data-parallel parameter averaging: each model's windows are
-split into shards by a hash of the window key (the shard count depends only on
-the number of windows), every shard trains from the same starting weights
-inside one task, and the shard results are averaged, weighted by rows,
-JVM-side.  Results therefore do not depend on how the input is partitioned,
-and the same seed gives the same weights.
+Training: all windows of a model form one group, which the trading calendar
+bounds, and models train in parallel.  Every model is trained by the same method
+whatever its length, and the result does not depend on how the input is
+partitioned.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from tickcast.sources.registry import distinct_tensors
 
 TENSOR_SCHEMA = "model_id string, layer int, tensor string, shape array<int>, weights array<float>"
 SCORE_ROWS_PER_TASK = 20_000
-TRAIN_ROWS_PER_SHARD = 4_096
+GROUPS_PER_CORE = 64
 
 
 def _fresh(df: DataFrame) -> DataFrame:
@@ -37,15 +35,18 @@ def _fresh(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
-def _spread(left: DataFrame, right: DataFrame, keys: list[str], groups: DataFrame, count_col: str):
-    """Both co-group sides hash-partitioned on ``keys`` into one partition per group (at least one per core).
+def _spread(left: DataFrame, right: DataFrame, keys: list[str], n_groups: int):
+    """Both co-group sides hash-partitioned on ``keys`` into about one partition per group.
+
+    There is at least one partition per core and at most ``GROUPS_PER_CORE``; beyond
+    that a partition holds several groups, which are worked through one by one.
 
     Model work is CPU-bound on little input, so adaptive execution would
     otherwise coalesce the small shuffle into a few tasks and run the groups
     one after another; an explicit partition count is kept as it is.
     """
-    n_groups = groups.agg(F.sum(count_col)).first()[0] or 1
-    n = max(int(n_groups), left.sparkSession.sparkContext.defaultParallelism)
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    n = min(max(n_groups, cores), GROUPS_PER_CORE * cores)
     return left.repartition(n, *keys), right.repartition(n, *keys)
 
 
@@ -71,7 +72,8 @@ def apply_models(windows: DataFrame, tensors: DataFrame, id_cols: list[str],
     key_hash = F.xxhash64(*[F.col(c) for c in id_cols])
     wb = w.join(counts, "model_id").withColumn("bucket", F.pmod(key_hash, F.col("n_buckets")).cast("int")) \
         .drop("n_buckets")
-    tb = distinct_tensors(tensors).join(counts, "model_id") \
+    needed = tensors.join(counts.select("model_id"), "model_id", "left_semi")
+    tb = distinct_tensors(needed).join(counts, "model_id") \
         .select("model_id", "layer", "tensor", "shape", "weights",
                 F.explode(F.sequence(F.lit(0), F.col("n_buckets") - 1)).alias("bucket"))
     id_fields = [f for f in windows.schema.fields if f.name in id_cols]
@@ -88,7 +90,8 @@ def apply_models(windows: DataFrame, tensors: DataFrame, id_cols: list[str],
         out["z"] = z.astype(np.float64)
         return out
 
-    wb, tb = _spread(_fresh(wb), _fresh(tb), ["model_id", "bucket"], counts, "n_buckets")
+    n_groups = counts.agg(F.sum("n_buckets")).first()[0] or 1
+    wb, tb = _spread(_fresh(wb), _fresh(tb), ["model_id", "bucket"], n_groups)
     return wb.groupBy("model_id", "bucket").cogroup(tb.groupBy("model_id", "bucket")).applyInPandas(score, out_schema)
 
 
@@ -96,9 +99,8 @@ def _seed_of(model_key: str, seed: int) -> int:
     return (zlib.crc32(model_key.encode()) ^ (seed * 2654435761)) & 0x7FFFFFFF
 
 
-def train_models(windows: DataFrame, configs: DataFrame, init_tensors: DataFrame | None = None,
-                 rows_per_shard: int = TRAIN_ROWS_PER_SHARD) -> DataFrame:
-    """Train one network per ``model_key`` for one pass over its windows; returns tensor rows.
+def train_models(windows: DataFrame, configs: DataFrame, init_tensors: DataFrame | None = None) -> DataFrame:
+    """Train one network per ``model_key`` on all its windows; returns tensor rows.
 
     ``windows``: model_key, pos, x, y (NULL-free).  ``configs``: one row per
     model_key with model_id, units, num_layers, dropout_rate, learning_rate,
@@ -107,67 +109,35 @@ def train_models(windows: DataFrame, configs: DataFrame, init_tensors: DataFrame
     """
     ship_library(windows.sparkSession)
     w = windows.select("model_key", "pos", "x", "y")
-    counts = w.groupBy("model_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = counts.withColumn("n_shards", F.greatest(F.lit(1), F.ceil(F.col("n_rows") / rows_per_shard)).cast("int"))
-    wb = w.join(counts.select("model_key", "n_shards"), "model_key") \
-        .withColumn("shard", F.pmod(F.xxhash64("model_key", "pos"), F.col("n_shards")).cast("int")).drop("n_shards")
-    cfg = configs.join(counts, "model_key")
     if init_tensors is not None:
-        packed = distinct_tensors(init_tensors).groupBy("model_id").agg(
+        parents = configs.select(F.col("init_id").alias("model_id"))
+        packed = distinct_tensors(init_tensors.join(parents, "model_id", "left_semi")).groupBy("model_id").agg(
             F.collect_list(F.struct("layer", "tensor", "shape", "weights")).alias("init"))
-        cfg = cfg.join(packed.withColumnRenamed("model_id", "init_id"), "init_id", "left")
+        cfg = configs.join(packed.withColumnRenamed("model_id", "init_id"), "init_id", "left")
     else:
-        cfg = cfg.withColumn("init", F.lit(None).cast(
+        cfg = configs.withColumn("init", F.lit(None).cast(
             "array<struct<layer:int,tensor:string,shape:array<int>,weights:array<float>>>"))
-    cfg = cfg.select("*", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"))
-    part_schema = ("model_key string, shard int, n long, model_id string, layer int, tensor string, "
-                   "shape array<int>, weights array<float>")
 
-    def fit_shard(wpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["model_key", "shard", "n", "model_id", "layer", "tensor", "shape", "weights"]
+    def fit(wpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        cols = ["model_id", "layer", "tensor", "shape", "weights"]
         if wpdf.empty or cpdf.empty:
             return pd.DataFrame(columns=cols)
         c = cpdf.iloc[0]
-        key = str(c["model_key"])
-        seed = _seed_of(key, int(c["seed"]))
+        seed = _seed_of(str(c["model_key"]), int(c["seed"]))
         init = c["init"]
         if init is not None and len(init):
             net = Network.from_tensor_rows((r["layer"], r["tensor"], r["shape"], r["weights"]) for r in init)
         else:
             net = init_network(int(c["units"]), int(c["num_layers"]), seed)
         wpdf = wpdf.sort_values("pos")
-        x = _stack(list(wpdf["x"]))
-        y = wpdf["y"].to_numpy(dtype=np.float64)
-        opt = Adam(float(c["learning_rate"]))
-        fitted, _ = fit_epochs(net, x, y, int(c["epochs"]), int(c["batch_size"]), float(c["learning_rate"]),
-                               float(c["dropout_rate"]), seed + int(c["shard"]), opt)
-        rows = []
-        for layer, tensor, shape, values in fitted.tensor_rows():
-            rows.append((key, int(c["shard"]), len(y), c["model_id"], layer, tensor, shape,
-                         np.asarray(values, dtype=np.float32).ravel()))
+        fitted, _ = fit_epochs(net, _stack(list(wpdf["x"])), wpdf["y"].to_numpy(dtype=np.float64), int(c["epochs"]),
+                               int(c["batch_size"]), float(c["learning_rate"]), float(c["dropout_rate"]), seed)
+        rows = [(c["model_id"], layer, tensor, shape, np.asarray(values, dtype=np.float32).ravel())
+                for layer, tensor, shape, values in fitted.tensor_rows()]
         return pd.DataFrame(rows, columns=cols)
 
-    wb, cfg = _spread(_fresh(wb), _fresh(cfg), ["model_key", "shard"], counts, "n_shards")
-    parts = wb.groupBy("model_key", "shard").cogroup(cfg.groupBy("model_key", "shard")) \
-        .applyInPandas(fit_shard, part_schema)
-    return average_shards(parts)
-
-
-def average_shards(parts: DataFrame) -> DataFrame:
-    """Row-weighted mean of the shard weights of each tensor, computed with array functions."""
-    g = parts.groupBy("model_id", "layer", "tensor", "shape").agg(
-        F.collect_list(F.struct("n", "weights")).alias("p"), F.sum("n").alias("total"))
-    size = F.size(F.col("p")[0]["weights"])
-    zero = F.array_repeat(F.lit(0.0), size)
-    summed = F.aggregate("p", zero, lambda acc, s: F.zip_with(acc, s["weights"], lambda a, b: a + b * s["n"]))
-    avg = F.transform(summed, lambda v: (v / F.col("total")).cast("float"))
-    return g.select("model_id", "layer", "tensor", "shape", avg.alias("weights"))
-
-
-def window_mse(scored: DataFrame, keys: list[str], z: str = "z", y: str = "y") -> DataFrame:
-    """Mean squared error of ``z`` against ``y`` per group."""
-    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_windows"),
-                                     F.avg(F.pow(F.col(z) - F.col(y), 2)).alias("mse"))
+    wb, cfg = _spread(_fresh(w), _fresh(cfg), ["model_key"], configs.count())
+    return wb.groupBy("model_key").cogroup(cfg.groupBy("model_key")).applyInPandas(fit, TENSOR_SCHEMA)
 
 
 def sample_trials(n_trials: int, seed: int, spark) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import scale_range
-from tickcast.functions.joins import join_fitted
 
 
 def minmax_fit(df: DataFrame, value: str = "value", keys=("ticker",)) -> DataFrame:
@@ -27,7 +26,7 @@ def minmax_transform(df: DataFrame, scaler: DataFrame, value: str = "value", out
                      keys=("ticker",)) -> DataFrame:
     """(v - data_min) / range with the key's scaler; rows of keys without a scaler are dropped."""
     s = scaler.select(*keys, "data_min", "data_max")
-    j = join_fitted(df, s, list(keys))
+    j = df.join(s, list(keys))
     scaled = (F.col(value) - F.col("data_min")) / scale_range(F.col("data_min"), F.col("data_max"))
     return j.withColumn(out, scaled).drop("data_min", "data_max")
 
@@ -36,7 +35,7 @@ def minmax_inverse(df: DataFrame, scaler: DataFrame, value: str = "scaled", out:
                    keys=("ticker",)) -> DataFrame:
     """z * range + data_min with the key's scaler."""
     s = scaler.select(*keys, "data_min", "data_max")
-    j = join_fitted(df, s, list(keys))
+    j = df.join(s, list(keys))
     restored = F.col(value) * scale_range(F.col("data_min"), F.col("data_max")) + F.col("data_min")
     return j.withColumn(out, restored).drop("data_min", "data_max")
 

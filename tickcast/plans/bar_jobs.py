@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import BAR_VALUE_COLUMNS
-from tickcast.functions.joins import join_fitted
 from tickcast.operators import outliers, profile, scaling, series, validate, windows
 from tickcast.operators.series import EVAL
 from tickcast.plans.preparation import clean_train, raw_split, split_bars, training_data
@@ -144,7 +143,7 @@ def prepare_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _baseline(windows_df: DataFrame, scaler: DataFrame, forecast) -> DataFrame:
     w = windows_df.where(~windows.has_null(F.col("x")) & F.col("y").isNotNull())
-    j = join_fitted(w.select("ticker", "split", "x", "y"), scaler, "ticker")
+    j = w.select("ticker", "split", "x", "y").join(scaler, "ticker")
     f = scaling.inverse_expr(forecast, F.col("data_min"), F.col("data_max"))
     y = scaling.inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))
     return j.groupBy("ticker", "split").agg(
@@ -155,7 +154,7 @@ def last_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE in prices of forecasting the next open as the window's last value."""
     td = training_data(merged_bars(spark, data_dir))
     w = td.windows.where(F.element_at("x", -1).isNotNull() & F.col("y").isNotNull())
-    j = join_fitted(w.select("ticker", "split", "x", "y"), td.scaler, "ticker")
+    j = w.select("ticker", "split", "x", "y").join(td.scaler, "ticker")
     f = scaling.inverse_expr(F.element_at("x", -1), F.col("data_min"), F.col("data_max"))
     y = scaling.inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))
     return j.groupBy("ticker", "split").agg(

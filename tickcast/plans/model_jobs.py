@@ -148,9 +148,8 @@ def _clean_windows(windows: DataFrame) -> DataFrame:
     return windows.where(~has_null(F.col("x")) & F.col("y").isNotNull())
 
 
-def _store_model(tensors: DataFrame, out: str) -> DataFrame:
-    tensors.write.mode("append").parquet(f"{out}/model_tensors")
-    return tensors
+def _store_model(tensors: DataFrame, out: str, mode: str = "append") -> None:
+    tensors.write.mode(mode).parquet(f"{out}/model_tensors")
 
 
 def _tune(spark, windows: DataFrame, n_trials: int, seed: int, epochs: int, out: str, tickers=None):
@@ -162,7 +161,7 @@ def _tune(spark, windows: DataFrame, n_trials: int, seed: int, epochs: int, out:
     if tickers is not None:
         ok = ok.join(tickers, "ticker")
     cfg = ok.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))).alias("trial_id")) \
-        .join(F.broadcast(trials), "trial_id")
+        .join(trials, "trial_id")
     cfg = cfg.select(
         F.concat_ws("#", "ticker", F.col("trial_id").cast("string")).alias("model_key"), "ticker", "trial_id",
         F.md5(F.concat_ws("#", F.lit(out), "ticker", F.col("trial_id").cast("string"))).alias("model_id"),
@@ -171,7 +170,7 @@ def _tune(spark, windows: DataFrame, n_trials: int, seed: int, epochs: int, out:
         F.lit(epochs).alias("epochs"), F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
     tw = train_w.join(cfg.select("ticker", "model_key"), "ticker").select("model_key", "pos", "x", "y")
     tensors = train_models(tw, cfg.drop("ticker", "trial_id", "tuned_layers"))
-    stored = _store_model(tensors, out)
+    _store_model(tensors, out)
     stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
     ev = eval_w.join(cfg.select("ticker", "model_id", "trial_id"), "ticker")
     z = apply_models(ev.select("ticker", "trial_id", "pos", "y", "model_id", "x"), stored,
@@ -229,9 +228,10 @@ def train(spark: SparkSession, data_dir: str, params: dict | None = None, seed:
                          F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
     stored, z = _train_and_score(spark, windows, cfg, out, score_splits=("train", "eval"))
     td.scaler.join(cfg.select("ticker", "model_id"), "ticker").write.mode("overwrite").parquet(f"{out}/scaler")
-    reg = cfg.join(td.scaler, "ticker").select(
+    registered = read_table(spark, data_dir, "model_registry")
+    reg = cfg.join(td.scaler, "ticker").join(registry.next_versions(cfg, registered), "ticker").select(
         "model_id", "ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("parent_id"),
-        F.lit(None).cast("bigint").alias("version"), F.lit(registry.NO_STAGE).alias("stage"),
+        "version", F.lit(registry.NO_STAGE).alias("stage"),
         F.current_timestamp().cast("timestamp_ntz").alias("registered_at"),
         F.struct(F.col("units").cast("int").alias("units"), F.col("num_layers").cast("int").alias("num_layers"),
                  F.col("dropout_rate").cast("double").alias("dropout_rate"),
@@ -258,12 +258,13 @@ def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: in
     windows = _clean_windows(td.windows).checkpoint()
     profile_and_validate(spark, data_dir, run_id=out.rsplit("/", 1)[-1], out=f"{out}/reports")
     trials = _tune(spark, windows, n_trials, seed, epochs, f"{out}/tuning").checkpoint()
-    finite = trials.where(F.col("val_loss").isNotNull() & ~F.isnan("val_loss"))
-    best = finite.groupBy("ticker").agg(F.min(F.struct("val_loss", "trial_id", "units", "num_layers",
+    # NaN is the greatest double, so a diverged trial is taken only where all trials diverged.
+    loss = F.coalesce("val_loss", F.lit(float("nan"))).alias("val_loss")
+    best = trials.groupBy("ticker").agg(F.min(F.struct(loss, "trial_id", "units", "num_layers",
                                                         "dropout_rate", "learning_rate", "batch_size")).alias("b"))
     cfg = best.select("ticker", F.col("ticker").alias("model_key"),
                       F.md5(F.concat_ws("#", F.lit(out), "ticker")).alias("model_id"),
-                      F.col("b.units").alias("units"), F.col("b.num_layers").alias("num_layers"),
+                      F.col("b.units").alias("units"), (F.col("b.num_layers") + 1).alias("num_layers"),
                       F.col("b.dropout_rate").alias("dropout_rate"), F.col("b.learning_rate").alias("learning_rate"),
                       F.col("b.batch_size").alias("batch_size"), F.lit(epochs).alias("epochs"),
                       F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
@@ -285,9 +286,10 @@ def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: in
         .withColumn("staged", F.coalesce(gate(F.col("production_mse"), F.col("new_mse")), F.lit(False)))
     res = res.select("ticker", "model_id", F.col("n_test").cast("bigint"), "new_mse", "production_mse", "staged") \
         .checkpoint()
-    reg_rows = res.join(cfg.drop("model_id"), "ticker").join(td.scaler, "ticker").select(
+    versions = registry.next_versions(cfg, reg)
+    reg_rows = res.join(cfg.drop("model_id"), "ticker").join(td.scaler, "ticker").join(versions, "ticker").select(
         "model_id", "ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("parent_id"),
-        F.lit(None).cast("bigint").alias("version"),
+        "version",
         F.when(F.col("staged"), F.lit(registry.STAGING)).otherwise(F.lit(registry.NO_STAGE)).alias("stage"),
         F.current_timestamp().cast("timestamp_ntz").alias("registered_at"),
         F.struct(F.col("units").cast("int").alias("units"), F.col("num_layers").cast("int").alias("num_layers"),
@@ -347,21 +349,22 @@ def retrain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFrame, tensors: DataFrame, out: str,
-                   seed: int = SEED, holdout: float = HOLDOUT_FRACTION) -> DataFrame:
+                   seed: int = SEED, holdout: float = HOLDOUT_FRACTION, mode: str = "append") -> DataFrame:
     """Continue each ticker's production model on its windows for one epoch and register the child.
 
-    Training uses the first 80% of the windows in order; both MSEs (scaled) are
-    taken on the held-out last 20%.  Only the parent's weights and batch size
+    Training uses the first 80% of the windows in order, and at least one; both MSEs
+    (scaled) are taken on the held-out rest and are NULL if nothing is left.  Only the parent's weights and batch size
     carry over: the optimiser is a fresh Adam at its default rate and no
     dropout is applied.  The child keeps the parent's scaler, gets parent_id
-    and version + 1, and its tensors are stored.
+    and version + 1, and its tensors are stored.  With ``mode`` "overwrite" a repeated
+    run under the same ``out`` replaces what the first one wrote.
     """
     from pyspark.sql import Window
     w = _clean_windows(windows)
     n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy("pos")) - 1
     w = w.withColumn("n_windows", n).withColumn("r", rank) \
-        .withColumn("held", F.col("r") >= F.floor(F.col("n_windows") * F.lit(1.0 - holdout))).checkpoint()
+        .withColumn("held", F.col("r") >= F.greatest(F.lit(1), F.floor(F.col("n_windows") * F.lit(1.0 - holdout)))).checkpoint()
     parents = production.select("ticker", F.col("model_id").alias("parent_id"), "version", "params", "scaler",
                                 "lookback", "run_id")
     cfg = w.select("ticker").distinct().join(parents, "ticker").select(
@@ -373,7 +376,7 @@ def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFram
         F.col("parent_id").alias("init_id"))
     tw = w.where(~F.col("held")).select(F.col("ticker").alias("model_key"), "pos", "x", "y")
     tensors_new = train_models(tw, cfg.drop("ticker"), init_tensors=tensors)
-    _store_model(tensors_new, out)
+    _store_model(tensors_new, out, mode)
     stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
     held = w.where("held")
     both = held.join(cfg.select("ticker", F.col("model_id").alias("child_id"), F.col("init_id").alias("parent_id")),
@@ -397,7 +400,7 @@ def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFram
                  F.lit(None).cast("double").alias("learning_rate"),
                  F.col("params.batch_size").alias("batch_size")).alias("params"),
         "scaler", "lookback")
-    child.write.mode("append").parquet(f"{out}/model_registry")
+    child.write.mode(mode).parquet(f"{out}/model_registry")
     return res
 
 

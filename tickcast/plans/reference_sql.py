@@ -340,8 +340,8 @@ pw AS (
 ),
 s AS (
   SELECT run_id, count(DISTINCT trial_id) AS n_trials,
-         count(DISTINCT (trial_id, step)) FILTER (WHERE kind = 'metric' AND trial_id IS NOT NULL AND step IS NOT NULL)
-           AS n_epochs,
+         count(DISTINCT concat_ws('/', coalesce(trial_id::VARCHAR, 'none'), coalesce(step::VARCHAR, 'none')))
+           FILTER (WHERE kind = 'metric') AS n_epochs,
          bool_or(kind = 'param' AND name = 'error') AS has_error,
          min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
   FROM d GROUP BY run_id
@@ -620,7 +620,8 @@ data AS (
   FROM cleaned c JOIN firsts f ON c.file_path = f.file_path AND c.arrived_at = f.arrived_at
   JOIN landing l ON l.file_path = c.file_path AND l.arrived_at = c.arrived_at AND l.line_no = c.line_no
   JOIN headers h ON c.file_path = h.file_path AND c.arrived_at = h.arrived_at
-  WHERE c.line_no > 1 AND trim(c.text) <> '' AND c.text <> h.header_line
+  WHERE (c.line_no > 1 AND trim(c.text) <> '' AND c.text <> h.header_line)
+     OR NOT list_has_all(h.names, ['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume'])
 ),
 cells AS (
   SELECT *, trim(fields[list_position(names, 'Date')]) AS f_date,
@@ -638,7 +639,8 @@ classified AS (
               OR TRY_STRPTIME(f_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
          WHEN NOT list_bool_and(list_transform(f_prices, lambda p:
                   lower(p) IN ('', 'null', 'nan') OR regexp_matches(p, {_NUMBER_RX})))
-              OR NOT (lower(f_volume) IN ('', 'null', 'nan') OR regexp_matches(f_volume, '^[+-]?[0-9]+$'))
+              OR NOT (lower(f_volume) IN ('', 'null', 'nan') OR TRY_CAST(f_volume AS BIGINT) IS NOT NULL
+                      AND regexp_matches(f_volume, '^[+-]?[0-9]+$'))
            THEN 'bad_number' END AS reason
   FROM cells
 )

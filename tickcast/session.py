@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickcast") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE on, UI off."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "tickcast") -> SparkSession:
+    """A session with the settings the library assumes: UTC, AQE on, UI off.
+
+    Without ``shuffle_partitions`` Spark's own setting holds.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -28,8 +30,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:

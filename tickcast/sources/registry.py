@@ -6,8 +6,6 @@ holds one row per registered version with its params and scaler.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,48 +66,58 @@ def write_scalers(scalers: DataFrame, path: str) -> None:
     scalers.repartitionByRange("model_id").sortWithinPartitions("model_id").write.mode("overwrite").parquet(path)
 
 
-def model_lineage(spark: SparkSession, registry: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def next_versions(tickers: DataFrame, registry: DataFrame) -> DataFrame:
+    """``ticker`` and the ``version`` its next registered model gets: one above the newest, 1 for the first."""
+    newest = registry.groupBy("ticker").agg(F.max("version").alias("newest"))
+    return tickers.select("ticker").join(newest, "ticker", "left").select(
+        "ticker", (F.coalesce("newest", F.lit(0)) + 1).cast("bigint").alias("version"))
+
+
+def _follow(links: DataFrame) -> DataFrame:
+    """Where the chain of every ``node`` of ``links`` (node, next) leads: ``at`` after ``steps`` steps.
+
+    Each round doubles the steps taken, so their number grows with the logarithm of
+    the longest chain.  ``open`` chains have taken more steps than there are nodes:
+    they run in a cycle, ``at`` lies on it, and ``least`` is the least node passed.
+    """
+    state = links.select("node", F.coalesce("next", "node").alias("at"),
+                         F.col("next").isNotNull().cast("bigint").alias("steps"),
+                         F.col("next").isNotNull().alias("open"), F.col("node").alias("least")).checkpoint()
+    n_nodes, taken = state.count(), 1
+    while taken <= n_nodes and not state.where("open").isEmpty():
+        ahead = state.select(F.col("node").alias("at"), F.col("at").alias("then"), F.col("steps").alias("more"),
+                             F.col("open").alias("still"), F.col("least").alias("other"))
+        state = state.join(ahead, "at").select(
+            "node", F.col("then").alias("at"), (F.col("steps") + F.col("more")).alias("steps"),
+            F.col("still").alias("open"), F.least("least", "other").alias("least")).checkpoint()
+        taken *= 2
+    return state
+
+
+def model_lineage(spark: SparkSession, registry: DataFrame) -> DataFrame:
     """For every model, the root of its retraining chain and the number of parent steps to it.
 
-    Parent pointers are followed one step per round as a join, for all models
-    at once; each round is checkpointed so the plan stays small.  A chain ends
-    at a model with no parent, a parent missing from the registry, or the
-    first model seen twice (a cycle), which is then the root.
+    A chain ends at a model with no parent, at one whose parent is missing from the
+    registry, or at the first model seen twice (a cycle), which is then the root;
+    the step that reaches it again counts.
     """
     ensure_checkpoint_dir(spark)
-    links = registry.select("model_id", "parent_id").dropDuplicates(["model_id"])
-    parents = links.select(F.col("model_id").alias("cur"), F.col("parent_id").alias("next"))
-    state = links.select("model_id", F.col("model_id").alias("cur"), F.lit(0).alias("depth"),
-                         F.array("model_id").alias("seen"), F.lit(False).alias("done"))
-    finished = None
-    for _ in range(max_steps):
-        step = state.join(parents, "cur", "left")
-        nxt = F.col("next")
-        ends_here = nxt.isNull()
-        loops = F.array_contains("seen", nxt)
-        moved = step.select(
-            "model_id",
-            F.when(ends_here, F.col("cur")).otherwise(nxt).alias("cur"),
-            F.when(ends_here, F.col("depth")).otherwise(F.col("depth") + 1).alias("depth"),
-            F.when(ends_here, F.col("seen")).otherwise(F.concat("seen", F.array(nxt))).alias("seen"),
-            (ends_here | loops).alias("done"),
-        ).checkpoint()
-        # a parent id that is not itself a model: the chain stops at the current model
-        moved_known = moved.join(parents.select("cur").withColumn("known", F.lit(True)), "cur", "left")
-        moved = moved_known.select(
-            "model_id",
-            F.when(F.col("known").isNull() & ~F.col("done"), F.element_at("seen", -2)).otherwise(F.col("cur")).alias("cur"),
-            F.when(F.col("known").isNull() & ~F.col("done"), F.col("depth") - 1).otherwise(F.col("depth")).alias("depth"),
-            "seen",
-            (F.col("done") | F.col("known").isNull()).alias("done"),
-        ).checkpoint()
-        done = moved.where("done").select("model_id", F.col("cur").alias("root_id"), F.col("depth").cast("int"))
-        finished = done if finished is None else finished.unionByName(done)
-        state = moved.where(~F.col("done"))
-        if state.isEmpty():
-            break
-    return finished
-
-
-def new_model_id() -> str:
-    return uuid.uuid4().hex
+    models = registry.select(F.col("model_id").alias("node"), "parent_id").dropDuplicates(["node"])
+    links = models.join(models.select(F.col("node").alias("next")), F.col("parent_id") == F.col("next"), "left") \
+        .select("node", "next").checkpoint()
+    followed = _follow(links)
+    ended = followed.where("not open").select("node", "at", "steps")
+    looping = followed.where("open")
+    if not looping.isEmpty():
+        # After so many steps, the nodes reached are just those on cycles.
+        on_cycle = looping.select(F.col("at").alias("node")).distinct()
+        on_cycle = looping.join(on_cycle, "node", "left_semi").select("node", "least")
+        lengths = on_cycle.groupBy("least").agg(F.count(F.lit(1)).alias("length"))
+        entries = on_cycle.join(lengths, "least").select(F.col("node").alias("at"), "length").checkpoint()
+        leading = links.join(looping.select("node"), "node", "left_semi").join(
+            entries.select(F.col("at").alias("node"), "length"), "node", "left")
+        leading = _follow(leading.select("node", F.when(F.col("length").isNull(), F.col("next")).alias("next")))
+        ended = ended.unionByName(leading.join(entries, "at").select(
+            "node", "at", (F.col("steps") + F.col("length")).alias("steps")))
+    return ended.select(F.col("node").alias("model_id"), F.col("at").alias("root_id"),
+                        F.col("steps").cast("int").alias("depth"))

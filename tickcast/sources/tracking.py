@@ -98,7 +98,7 @@ def run_log(log: DataFrame) -> DataFrame:
     is_metric = F.col("kind") == "metric"
     summary = d.groupBy("run_id").agg(
         F.count_distinct("trial_id").alias("n_trials"),
-        F.count_distinct(F.when(is_metric, F.col("trial_id")), F.when(is_metric, F.col("step"))).alias("n_epochs"),
+        F.count_distinct(F.when(is_metric, F.struct("trial_id", "step"))).alias("n_epochs"),
         F.max((F.col("kind") == "param") & (F.col("name") == "error")).alias("has_error"),
         F.min("logged_at").alias("first_logged_at"),
         F.max("logged_at").alias("last_logged_at"),
@@ -108,18 +108,6 @@ def run_log(log: DataFrame) -> DataFrame:
                     F.col("n_epochs").cast("bigint"), "has_error", "first_logged_at", "last_logged_at")
 
 
-def log_rows(run_id, kind: str, name: str, value, trial_id=None, step=None) -> F.Column:
-    """A tracking-log row as a struct, for appending job params and metrics."""
-    return F.struct(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        (trial_id if isinstance(trial_id, F.Column) else F.lit(trial_id)).cast("int").alias("trial_id"),
-        (step if isinstance(step, F.Column) else F.lit(step)).cast("int").alias("step"),
-        F.lit(kind).alias("kind"), F.lit(name).alias("name"),
-        (value if isinstance(value, F.Column) else F.lit(value)).cast("string").alias("value"),
-        F.current_timestamp().cast("timestamp_ntz").alias("logged_at"),
-    )
-
-
 def append_log(rows: DataFrame, path: str) -> None:
     """Append tracking rows (run_id, trial_id, step, kind, name, value, logged_at) to the log table."""
     rows.select("run_id", "trial_id", "step", "kind", "name", "value", "logged_at") \

@@ -34,11 +34,9 @@ class ScoringStreamJob:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         lines = uploads.distinct_upload_lines(batch)
-        try:
+        if batch_id > 0:
             done = spark.read.parquet(f"{self.out}/checks").where(F.col("batch_id") < batch_id)
             lines = lines.join(done.select("request_id"), "request_id", "left_anti")
-        except Exception:
-            pass
         lines = lines.checkpoint()
         checks = uploads.validate_uploads(lines, self.production)
         preds, skipped = score_uploads(lines, self.production, self.tensors)
