@@ -10,9 +10,12 @@ then joined across the corpus, and all but the earliest go.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -62,6 +65,37 @@ def _occurrences(found: W.Words, recurring: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _marked(phrases: DataFrame) -> Broadcast:
+    """The table of marks, with those of the column ``hash`` set."""
+    # Bitmaps number their bits from 1, and each row has those of one block.
+    place = F.shiftrightunsigned("hash", 40) + 1
+    blocks = phrases.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("block"))
+    table = np.zeros((MARKS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+        table[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(table.ravel())
+
+
+def _bits(marks: Broadcast) -> np.ndarray:
+    return np.unpackbits(marks.value, bitorder="little").astype(bool)
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(40)
+
+
+def _with_marks(runs: DataFrame, marks: Broadcast) -> DataFrame:
+    """The rows of ``runs`` whose ``phrase`` may be marked, without a shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = _bits(marks)
+        for batch in batches:
+            phrases = batch.column("phrase").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(marked[_places(phrases)]))
+
+    return runs.mapInArrow(keep, runs.schema)
+
+
 def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``doc`` and ``starts``: where (in words) windows start whose words also start earlier, as runs of ``n`` starts.
 
@@ -75,17 +109,10 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
         _, at, hashes = _phrases(W.split(texts, W.NOT_SPACE), window)
         return hashes[np.unique(at)]
 
-    # Bitmaps number their bits from 1, and each row has those of one block.
-    place = F.shiftrightunsigned("hash", 40) + 1
-    recurring = counted(rows, "text", phrases_of).where("n > 1").select(place.alias("place"))
-    blocks = recurring.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    table = np.zeros((MARKS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for row in blocks.collect():
-        table[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    marks = documents.sparkSession.sparkContext.broadcast(table.ravel())
+    marks = _marked(counted(rows, "text", phrases_of).where("n > 1"))
 
     def start():
-        recurs = np.unpackbits(marks.value, bitorder="little").astype(bool)
+        recurs = _bits(marks)
 
         def runs(batch: pa.RecordBatch) -> dict[str, object]:
             phrases, keys, starts, sizes, hashes, counts = ([] for _ in range(6))
@@ -93,7 +120,7 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
                 found = W.split(texts, W.NOT_SPACE)
                 first, at, phrase = _phrases(found, window)
                 anchors = np.unique(at)
-                located = _occurrences(found, anchors[recurs[phrase[anchors] >> np.uint64(40)]])
+                located = _occurrences(found, anchors[recurs[_places(phrase[anchors])]])
                 first, at = first[located[at]], at[located[at]]
                 own = W.grams(found.hashes, window)[first]
                 begin = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
@@ -125,9 +152,11 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
     first = stored(runs.groupBy("phrase", "key").agg(F.min(order).alias("first")))
     later = runs.drop("hashes").join(first, ["phrase", "key"]).where(order > F.col("first")).select("doc", "start", "n")
     # The first run of its kind may still share windows with other runs around the same phrase.
-    several = first.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    several = stored(first.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase"))
     mixed = first.join(several, "phrase").select("first.*")
-    windows = runs.join(mixed, ["doc", "start"]).select("doc", "start", "phrase", F.posexplode("hashes").alias("at", "hash"))
+    # Hashes of windows are many, so only runs around such phrases are sent.
+    candidates = _with_marks(runs.select("doc", "start", "phrase", "hashes"), _marked(several.select(F.col("phrase").alias("hash"))))
+    windows = candidates.join(mixed, ["doc", "start"]).select("doc", "start", "phrase", F.posexplode("hashes").alias("at", "hash"))
     windows = windows.select("doc", (F.col("start") + F.col("at")).alias("start"), "phrase", "hash")
     earliest = windows.groupBy("phrase", "hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = windows.join(earliest, ["phrase", "hash"]).where(order > F.col("first")).select("doc", "start", F.lit(1).cast("long").alias("n"))
