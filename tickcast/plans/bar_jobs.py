@@ -4,13 +4,13 @@ profiles, validation and the forecasting baselines.  Each is (spark, data_dir) -
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import BAR_VALUE_COLUMNS
 from tickcast.operators import outliers, profile, scaling, series, validate, windows
 from tickcast.operators.series import EVAL
-from tickcast.plans.preparation import clean_train, raw_split, split_bars, training_data
+from tickcast.plans.preparation import TrainingData, clean_train, raw_split, split_bars, training_data
 from tickcast.plans.reports import anomalies_json, profile_json, write_reports
 from tickcast.session import run_dir
 from tickcast.sources import bars as bar_source
@@ -141,31 +141,26 @@ def prepare_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("ticker", "split", "pos", "bar_date", "x", "y")
 
 
-def _baseline(windows_df: DataFrame, scaler: DataFrame, forecast) -> DataFrame:
-    w = windows_df.where(~windows.has_null(F.col("x")) & F.col("y").isNotNull())
-    j = w.select("ticker", "split", "x", "y").join(scaler, "ticker")
-    f = scaling.inverse_expr(forecast, F.col("data_min"), F.col("data_max"))
-    y = scaling.inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))
+def _baseline(td: TrainingData, forecast: Column, usable: Column) -> DataFrame:
+    """RMSE in prices of ``forecast``, over all rows with a full window before them that is ``usable``."""
+    rows = td.scaled.select("ticker", "split", "pos", F.col("scaled").alias("y"), forecast.alias("f"), usable.alias("usable"))
+    j = rows.where((F.col("pos") >= windows.LOOKBACK) & F.col("usable") & F.col("y").isNotNull()).join(td.scaler, "ticker")
+    f, y = (scaling.inverse_expr(F.col(c), F.col("data_min"), F.col("data_max")) for c in ("f", "y"))
     return j.groupBy("ticker", "split").agg(
         F.count(F.lit(1)).alias("n_windows"), F.sqrt(F.avg(F.pow(f - y, 2))).alias("rmse"))
 
 
 def last_value_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE in prices of forecasting the next open as the window's last value."""
-    td = training_data(merged_bars(spark, data_dir))
-    w = td.windows.where(F.element_at("x", -1).isNotNull() & F.col("y").isNotNull())
-    j = w.select("ticker", "split", "x", "y").join(td.scaler, "ticker")
-    f = scaling.inverse_expr(F.element_at("x", -1), F.col("data_min"), F.col("data_max"))
-    y = scaling.inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))
-    return j.groupBy("ticker", "split").agg(
-        F.count(F.lit(1)).alias("n_windows"), F.sqrt(F.avg(F.pow(f - y, 2))).alias("rmse"))
+    last = F.lag("scaled").over(Window.partitionBy("ticker", "split").orderBy("pos"))
+    return _baseline(training_data(merged_bars(spark, data_dir)), last, last.isNotNull())
 
 
 def window_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE in prices of forecasting the next open as the mean of the window."""
-    td = training_data(merged_bars(spark, data_dir))
-    mean_x = F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v) / F.size("x")
-    return _baseline(td.windows, td.scaler, mean_x)
+    before = Window.partitionBy("ticker", "split").orderBy("pos").rowsBetween(-windows.LOOKBACK, -1)
+    complete = F.count("scaled").over(before) == windows.LOOKBACK
+    return _baseline(training_data(merged_bars(spark, data_dir)), F.avg("scaled").over(before), complete)
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
