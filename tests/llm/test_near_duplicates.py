@@ -46,6 +46,24 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_copies_that_are_alike_only_through_their_source(spark):
+    # Made-up texts: each copy has other changes, so it is 0.85 like the source and about 0.73 like another copy.
+    rng = random.Random(5)
+    source = [f"w{i}" for i in range(500)]
+    texts = []
+    for copy in range(400):
+        words = list(source)
+        for place in rng.sample(range(0, 500, 5), 8):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    texts.insert(200, " ".join(source))
+    sets = [shingles(t) for t in texts]
+    assert all(len(sets[200] & x) / len(sets[200] | x) >= 0.8 for x in sets)
+    assert sum(len(sets[0] & x) / len(sets[0] | x) >= 0.8 for x in sets) < 20
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.group_id for r in near_duplicates(documents).collect()} == {0}
+
+
 def test_long_chains_and_empty_tables(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = smallest_connected(links.union(spark.createDataFrame([(900, 905)], "a long, b long")))

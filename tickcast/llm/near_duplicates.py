@@ -2,7 +2,9 @@
 
 Texts are sets of five-word shingles, weighted by how often they occur in the
 text and how rare they are in the corpus.  Each text gets 64 weighted samples;
-texts that agree in one of 16 bands of four are compared in full.
+texts that agree in one of 16 bands of four are compared in full.  A first pass
+joins most of them by few comparisons; what it leaves apart is then compared
+with all other texts of its buckets.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
@@ -24,6 +27,10 @@ SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4
 #: How many neighbours in a bucket a text is compared with, and how large the parts are in which they are sought.
 NEIGHBOURS, BUCKET_PART = 3, 4096
+#: Bytes of text on each side of a block in which all texts are compared.
+BLOCK_BYTES = 4 << 20
+#: Shingles that a block compares in one matrix product.
+BLOCK_COLUMNS = 2048
 #: Document frequencies are known to within this part of all documents; rarer shingles weigh alike.
 FREQUENT = 1 / 200
 #: The rarest shingles weigh at most this much more than one in every document.
@@ -165,9 +172,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of steps.  A NULL text and a text without words are alone.  Rows without a
     key are left out, and rows with equal keys should have equal texts.
 
-    Within a bucket of texts that agree in a band, each is compared with the first
-    one and with a few neighbours, in another order for each band.  So buckets of
-    any size are used whole, and none makes all pairs.
+    Within a bucket of texts that agree in a band, each is first compared with the
+    first one and with a few neighbours, in another order for each band.  Buckets
+    whose texts are then still in several groups are compared in full, but for
+    pairs within one group.  So all near-equal texts that share a bucket are joined.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rarity = documents.sparkSession.sparkContext.broadcast(shingle_rarity(rows))
@@ -180,10 +188,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         return {"bands": list(np.concatenate(bands).view(np.int64))}
 
     field = StructType([StructField("bands", ArrayType(LongType()))])
-    sampled = with_text_results(rows.withColumn("md5", F.md5("text")), "found", field, lambda: sample, drop=("text",))
+    sampled = with_text_results(rows.withColumn("md5", F.md5("text")).withColumn("bytes", F.octet_length("text").cast("long")), "found", field, lambda: sample, drop=("text",))
     wordy = F.col("found.bands")[0] != 0
-    sampled = stored(sampled.select("doc", F.when(wordy, F.col("md5")).alias("md5"), F.when(wordy, F.col("found.bands")).alias("bands")))
-    first = stored(sampled.where("md5 is not null").groupBy("md5").agg(F.min("doc").alias("same_text"), F.min("bands").alias("bands")))
+    sampled = stored(sampled.select("doc", "bytes", F.when(wordy, F.col("md5")).alias("md5"), F.when(wordy, F.col("found.bands")).alias("bands")))
+    first = stored(sampled.where("md5 is not null").groupBy("md5").agg(F.min("doc").alias("same_text"), F.min("bands").alias("bands"), F.min("bytes").alias("bytes")))
     buckets = first.select(F.col("same_text").alias("doc"), F.posexplode("bands").alias("band", "hash"))
     sizes = buckets.groupBy("band", "hash").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
     # Neighbours are sought in parts of a bucket, which keeps sorted groups small; its leader ties the parts together.
@@ -198,9 +206,83 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links = stored(compared.where("near").select(F.col("leader").alias("a"), F.col("doc").alias("b")))
     classes = sampled.join(first.select("md5", "same_text"), "md5", "left").select("doc", F.coalesce("same_text", "doc").alias("same_text"))
     groups = smallest_connected(links).withColumnRenamed("node", "same_text")
+    grouped = stored(first.join(groups, "same_text", "left").select(F.col("same_text").alias("doc"), "bytes", "bands", F.coalesce("smallest", "same_text").alias("label")))
+    joined = smallest_connected(_remaining_links(grouped, rows, rarity, threshold)).withColumnRenamed("node", "label")
+    groups = grouped.join(joined, "label", "left").select(F.col("doc").alias("same_text"), F.coalesce("smallest", "label").alias("smallest"))
     return classes.join(groups, "same_text", "left").select(F.col("doc").alias(key), "same_text", F.coalesce("smallest", "same_text").alias("group_id"))
 
 
+def _remaining_links(grouped: DataFrame, rows: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """Pairs (a, b) of labels of ``grouped`` (doc, bytes, bands, label) that near-equal texts of one bucket join.
+
+    In each bucket the texts outside its largest group are compared with all.  Both
+    sides are dealt into parts of bounded size, and each pair of parts is a block.
+    """
+    members = grouped.select("doc", "bytes", "label", F.posexplode("bands").alias("band", "hash"))
+    parts = members.groupBy("band", "hash", "label").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
+    mixed = parts.groupBy("band", "hash").agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "label")).alias("largest"), F.count("*").alias("labels"), F.sum("n").alias("n"))
+    # The first pass has compared all pairs of smaller buckets.
+    mixed = mixed.where((F.col("labels") > 1) & (F.col("n") > NEIGHBOURS + 1))
+    many = lambda size: F.ceil(size / BLOCK_BYTES)
+    mixed = mixed.select("band", "hash", F.col("largest.label").alias("largest"), many(F.col("all")).alias("lefts"), many(F.col("all") - F.col("largest.bytes")).alias("rights"))
+    members = members.join(mixed, ["band", "hash"])
+    place = lambda salt, n: F.pmod(F.xxhash64("doc", F.lit(salt)), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    lefts = members.select("doc", "label", "band", "hash", place(0, "lefts").alias("left"), each("rights").alias("right"), F.lit(False).alias("outside"))
+    rights = members.where("label != largest").select("doc", "label", "band", "hash", each("lefts").alias("left"), place(1, "rights").alias("right"), F.lit(True).alias("outside"))
+    blocks = stored(lefts.union(rights))
+    kind = grouped.schema["label"].dataType
+
+    def compare(block: pa.Table) -> pa.Table:
+        labels = block["label"].combine_chunks().dictionary_encode()
+        own, outside = labels.indices.to_numpy(), block["outside"].to_numpy()
+        one, other = _alike(_all_shingles(block["text"].combine_chunks()), outside, rarity.value, threshold)
+        pairs = np.unique(np.stack([own[one], own[other]], 1)[own[one] != own[other]], axis=0)
+        return pa.table({name: labels.dictionary.take(pa.array(pairs[:, i])) for i, name in enumerate("ab")})
+
+    texts = blocks.join(rows, "doc").select("band", "hash", "left", "right", "label", "outside", "text")
+    return stored(texts.groupBy("band", "hash", "left", "right").applyInArrow(compare, StructType([StructField("a", kind), StructField("b", kind)])))
+
+
+def _all_shingles(column: pa.Array) -> Shingles:
+    found = [(texts.first, Shingles.of(texts)) for texts in W.slices(column)]
+    return Shingles(np.concatenate([s.rows + first for first, s in found]), *(np.concatenate([getattr(s, x) for _, s in found]) for x in ("hashes", "counts")))
+
+
+def _alike(found: Shingles, outside: np.ndarray, rarity: Rarity, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows not ``outside`` and rows ``outside`` that are near-equal, by the same measure as ``similarity``."""
+    weights = rarity.of(found)
+    plain, weighted = (np.bincount(found.rows, x, len(outside)) for x in (None, weights))
+    # The second and later occurrences of a shingle count as further ones, so that the lesser count is what two texts share.
+    again = np.repeat(np.arange(len(found.rows)), found.counts)
+    nth = np.arange(len(again)) - np.repeat(np.cumsum(found.counts) - found.counts, found.counts)
+    weight = (weights / found.counts)[again]
+    column, sizes = np.unique(found.hashes[again] + nth.astype(np.uint64) * W.GRAM_BASE, return_inverse=True, return_counts=True)[1:]
+    shared = sizes > 1
+    number = np.cumsum(shared) - 1
+    kept = np.flatnonzero(shared[column])
+    kept = kept[np.argsort(column[kept], kind="stable")]
+    column, row, first, weight = number[column[kept]], found.rows[again[kept]], nth[kept] == 0, weight[kept]
+    place = np.where(outside, np.cumsum(outside), np.cumsum(~outside)) - 1
+    lefts, rights = np.flatnonzero(~outside), np.flatnonzero(outside)
+    both = np.zeros((2, len(lefts), len(rights)))
+    for start in range(0, int(shared.sum()), BLOCK_COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + BLOCK_COLUMNS]))
+        at, own, right = column[part] - start, place[row[part]], outside[row[part]]
+        width = int(at.max()) + 1
+        left = np.zeros((len(lefts), width))
+        left[own[~right], at[~right]] = 1
+        for i, value in enumerate((first[part].astype(float), weight[part])):
+            other = np.zeros((len(rights), width))
+            other[own[right], at[right]] = value[right]
+            both[i] += left @ other.T
+    near = np.zeros(both.shape[1:], bool)
+    for common, size in zip(both, (plain, weighted)):
+        near |= common >= threshold * np.maximum(size[lefts][:, None] + size[rights] - common, 1e-9)
+    one, other = np.nonzero(near)
+    return lefts[one], rights[other]
+
+
 def _compare(pairs: DataFrame, rows: DataFrame, rarity, threshold: float) -> DataFrame:
     """``pairs`` (leader, doc) with ``near``: whether their whole texts are similar enough."""
     leaders = rows.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
