@@ -41,6 +41,16 @@ def test_losses_equal_a_plain_count(spark):
     assert with_loss_difference(table(corpus), nothing).count() == len(corpus)
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    # Made-up texts: two words that occur three times each, among 600,000 others.
+    rare = ["zeta eta", "zeta eta", "zeta eta", "theta iota", "theta iota", "theta iota"]
+    corpus = spark.createDataFrame([(t,) for t in [*rare, *["a b c d e f " * 1000] * 100]], "text string")
+    target = spark.createDataFrame([(t,) for t in rare[:3]], "text string")
+    scored = with_loss_difference(corpus.limit(6), fit_pair_models(target, corpus)).collect()
+    loss = {r.text: r.loss.target_loss for r in scored}
+    assert loss["zeta eta"] < loss["theta iota"] - 1
+
+
 def test_good_documents_score_lower(spark, data_root):
     scores = document_scores(spark, f"{data_root}/sf0.01").toPandas().set_index("doc_id")["score"]
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").toPandas().set_index("doc_id")

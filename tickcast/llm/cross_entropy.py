@@ -8,23 +8,29 @@ is like the target texts.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import counted, with_text_results
+from tickcast.llm.batches import counted, stored, with_text_results
+from tickcast.llm.passages import _has_mark, _marked
 from tickcast.sources.tables import read_table
 
-#: Words and pairs are in the model if they make up at least these shares of all words of the corpus.
-#: That bounds the tables at the inverse of the shares, however large the corpus is.
-WORD_SHARE, PAIR_SHARE = 1e-5, 2e-6
+#: Words and pairs are in the model if the corpus has at least so many of them.
+LEAST_COUNT = 2
 PAIR_WEIGHT = 0.6
+#: Texts that are scored together, in bytes.
+BLOCK_BYTES = 16 << 20
 SCORE = StructType([StructField("n_words", LongType()), StructField("target_loss", DoubleType()), StructField("corpus_loss", DoubleType())])
+_ONE = np.uint64(1)
 
 
 def _look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -35,99 +41,134 @@ def _look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(table[at] == hashes, at, len(table))
 
 
-def _words(texts: W.Texts) -> W.Words:
-    return W.split(texts, W.ALPHANUMERIC, fold=True)
+def _words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, which are odd, and where each text begins."""
+    found = W.split(texts, W.ALPHANUMERIC, fold=True)
+    return found.hashes | _ONE, found.offsets
 
 
-def _pairs(found: W.Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the pairs of neighbouring known words of one text, and where they start.
+def _pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs of neighbouring words of one text, which are even, and where they start."""
+    starts = W.gram_starts(offsets, 2)
+    return W.grams(words, 2)[starts] & ~_ONE, starts
+
+
+def _words_and_pairs(texts: W.Texts) -> np.ndarray:
+    words, offsets = _words(texts)
+    return np.concatenate([words, _pairs(words, offsets)[0]])
 
-    A pair's number is that of its first word times the size of the vocabulary, plus that of its second.
-    """
-    at = _look_up(vocabulary, found.hashes)
-    starts = W.gram_starts(found.offsets, 2)
-    starts = starts[(at[starts] < len(vocabulary)) & (at[starts + 1] < len(vocabulary))]
-    return (at[starts] * len(vocabulary) + at[starts + 1]).astype(np.uint64), starts
 
+def _n_words(documents: DataFrame, text: str) -> int:
+    """The number of words of all texts."""
 
-def _table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.toArrow()
-    hashes = rows["hash"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], rows["n"].to_numpy().astype(np.int64)[order]
+    def count(batch: pa.RecordBatch) -> dict[str, object]:
+        return {"n": np.concatenate([np.zeros(0, np.int64), *(np.diff(_words(t)[1]) for t in W.slices(batch.column(text)))])}
+
+    found = with_text_results(documents.select(text), "found", StructType([StructField("n", LongType())]), lambda: count, drop=(text,))
+    return found.agg(F.coalesce(F.sum("found.n"), F.lit(0))).first()[0]
 
 
 @dataclass
 class PairModel:
-    """Losses of the known words and pairs; the last word entry is for all other words."""
+    """Counts of the known words and pairs in both tables of texts.
+
+    ``counts`` (hash, target, corpus) grows with the corpus and stays in Spark.
+    ``others`` are the counts of all other words, and ``totals`` those of all
+    words, each with one more of every known word and of the others.
+    """
+
+    counts: DataFrame
+    others: np.ndarray
+    totals: np.ndarray
+
+
+@dataclass
+class Losses:
+    """Chances of words and pairs by their counts."""
 
-    words: np.ndarray
-    pairs: np.ndarray
-    word_loss: np.ndarray
-    pair_loss: np.ndarray
+    others: np.ndarray
+    totals: np.ndarray
 
-    def score(self, column: pa.Array) -> dict[str, object]:
+    def mean(self, words: np.ndarray, offsets: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The mean losses of each text: of known pairs by the pair, of other words by the word alone."""
-        counts, losses = [np.zeros(0, np.int64)], [np.zeros((0, 2))]
-        for texts in W.slices(column):
-            found = _words(texts)
-            loss = self.word_loss[_look_up(self.words, found.hashes)]
-            numbers, starts = _pairs(found, self.words)
-            at = _look_up(self.pairs, numbers)
-            there = at < len(self.pairs)
-            loss[starts[there] + 1] = self.pair_loss[at[there]]
-            total = np.stack([np.bincount(found.rows, loss[:, i], texts.rows) for i in (0, 1)], 1)
-            counts.append(found.counts)
-            losses.append(total / np.maximum(found.counts, 1)[:, None])
-        mean = np.concatenate(losses)
-        return {"n_words": np.concatenate(counts), "target_loss": mean[:, 0], "corpus_loss": mean[:, 1]}
+        single = np.concatenate([counts, [self.others]])[_look_up(known, words)] + 1.0
+        chance = single / self.totals
+        pairs, starts = _pairs(words, offsets)
+        at = _look_up(known, pairs)
+        there = at < len(known)
+        at, starts = at[there], starts[there]
+        chance[starts + 1] = PAIR_WEIGHT * counts[at] / single[starts] + (1 - PAIR_WEIGHT) * chance[starts + 1]
+        sizes = np.diff(offsets)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        total = np.stack([np.bincount(rows, -np.log(chance[:, i]), len(sizes)) for i in (0, 1)], 1)
+        return total / np.maximum(sizes, 1)[:, None]
 
 
 def fit_pair_models(target: DataFrame, corpus: DataFrame, text: str = "text") -> PairModel:
-    """Counts words and pairs of all texts of both tables; the corpus decides which are in the model.
+    """Counts words and pairs of all texts of both tables; those that recur in the corpus are in the model.
 
     A word's chance is its share, with one more of each word.  A pair's chance
     mixes how often its first word is followed by the second with the chance of
     the second.  A word after one with which it makes no known pair has its own.
     """
-    counts = counted(corpus, text, lambda texts: _words(texts).hashes).persist()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words, in_corpus = _table(counts.where(F.col("n") >= max(WORD_SHARE * total, 2)))
-    counts.unpersist()
-    held = corpus.sparkSession.sparkContext.broadcast(words)
-    pairs = counted(corpus, text, lambda texts: _pairs(_words(texts), held.value)[0])
-    pairs, pairs_in_corpus = _table(pairs.where(F.col("n") >= max(PAIR_SHARE * total, 2)))
-    both = corpus.sparkSession.sparkContext.broadcast((words, pairs))
-
-    def in_model(texts: W.Texts) -> np.ndarray:
-        """Places of words, and after them those of pairs, in the model."""
-        found = _words(texts)
-        vocabulary, known = both.value
-        at = _look_up(known, _pairs(found, vocabulary)[0])
-        return np.concatenate([_look_up(vocabulary, found.hashes), at[at < len(known)] + len(vocabulary) + 1]).astype(np.uint64)
-
-    at, n = _table(counted(target, text, in_model))
-    in_target = np.zeros(len(words) + 1 + len(pairs), np.int64)
-    in_target[at.astype(np.intp)] = n
-    in_corpus = np.concatenate([in_corpus, [total - in_corpus.sum()], pairs_in_corpus])
-    first, second = np.divmod(pairs.astype(np.int64), max(len(words), 1))
-    word_loss, pair_loss = [], []
-    for n in (in_target, in_corpus):
-        single = n[: len(words) + 1] + 1.0
-        chance = single / single.sum()
-        after = n[len(words) + 1 :] / single[first]
-        word_loss.append(-np.log(chance))
-        pair_loss.append(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * chance[second]))
-    return PairModel(words, pairs, np.stack(word_loss, 1), np.stack(pair_loss, 1))
+    recurring = counted(corpus, text, _words_and_pairs).where(F.col("n") >= LEAST_COUNT).withColumnRenamed("n", "corpus")
+    in_target = counted(target, text, _words_and_pairs).withColumnRenamed("n", "target")
+    counts = stored(recurring.join(in_target, "hash", "left").select("hash", F.coalesce("target", F.lit(0)).alias("target"), "corpus"))
+    known = counts.where(F.col("hash").bitwiseAND(1) == 1).agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("corpus"), F.lit(0))).first()
+    totals = np.array([_n_words(target, text), _n_words(corpus, text)])
+    return PairModel(counts, totals - known[1:], totals + known[0] + 1)
 
 
 def with_loss_difference(documents: DataFrame, model: PairModel, text: str = "text", name: str = "loss", drop: tuple[str, ...] = ()) -> DataFrame:
     """``documents`` with a struct ``name``: the number of words and the mean loss of each text under both models.
 
-    NULL texts and texts without words have no words and no loss.
+    NULL texts and texts without words have no words and no loss.  Texts are
+    scored in blocks: each looks up its distinct words and pairs in the model by
+    a join, so no task holds more of the model than a block needs.
     """
-    held = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(documents, name, SCORE, lambda: lambda batch: held.value.score(batch.column(text)), drop)
+    marks = _marked(model.counts.select("hash"))
+
+    def start():
+        block = itertools.count(TaskContext.get().partitionId() << 32)
+
+        def code(batch: pa.RecordBatch) -> dict[str, object]:
+            blocks, keys, ends, codes, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for texts in W.slices(batch.column(text), BLOCK_BYTES):
+                words, offsets = _words(texts)
+                distinct, own = np.unique(words, return_inverse=True)
+                pairs = np.unique(_pairs(words, offsets)[0])
+                # The block's words, and after them its pairs that may be in the model, go with its first row.
+                keys += [distinct, pairs[_has_mark(marks.value, pairs)]]
+                ends.append(np.full(texts.rows, sum(map(len, keys))))
+                blocks.append(np.full(texts.rows, next(block)))
+                codes.append(own.astype(np.int32))
+                sizes.append(np.diff(offsets))
+            as_lists = lambda ends, parts, view: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts).view(view)))
+            return {"block": np.concatenate(blocks), "keys": as_lists(np.concatenate(ends), keys, np.int64), "words": as_lists(np.cumsum(np.concatenate(sizes)), codes, np.int32)}
+
+        return code
+
+    fields = StructType([StructField("block", LongType()), StructField("keys", ArrayType(LongType())), StructField("words", ArrayType(IntegerType()))])
+    documents = documents.drop(*(c for c in documents.columns if c.lower() == name.lower()))
+    coded = stored(with_text_results(documents, "_coded", fields, start, drop))
+    kept = [c for c in coded.columns if c != "_coded"]
+    coded = coded.select(*kept, F.col("_coded.block").alias("_block"), F.col("_coded.keys").alias("_keys"), F.col("_coded.words").alias("_words"))
+    found = coded.select(F.col("_block").alias("block"), F.explode("_keys").alias("hash")).join(model.counts, "hash")
+    losses = Losses(model.others, model.totals)
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        keys = rows["_keys"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        own = rows["_words"].combine_chunks()
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(own).to_numpy())]).astype(np.int64)
+        hashes = found["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        counts = np.stack([found["target"].to_numpy(), found["corpus"].to_numpy()], 1)[order]
+        mean = losses.mean(keys[own.flatten().to_numpy()], offsets, hashes[order], counts)
+        columns = [pa.array(np.diff(offsets)), pa.array(mean[:, 0]), pa.array(mean[:, 1])]
+        return rows.select(kept).append_column(name, pa.StructArray.from_arrays(columns, SCORE.names))
+
+    schema = StructType([*(coded.schema[c] for c in kept), StructField(name, SCORE)])
+    return coded.groupBy("_block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
