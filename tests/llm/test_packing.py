@@ -63,3 +63,12 @@ def test_packed_sequences(spark):
     assert (got["ids"].map(len) == got.length).all() and set(got.doc_id) == set(range(len(TEXTS)))
     empty = token_pieces(documents.limit(0), path("word_bpe_49k.json"), keep_ids=False)
     assert pack(empty, ["doc_id", "piece"]).count() == 0
+
+
+def test_packed_sequences_keep_null_and_repeated_ids(spark):
+    texts = [(None, "no id"), (None, "none here either"), (7, "word " * 700), (7, "word " * 700), (7, "other text"), (8, "one")]
+    pieces = token_pieces(spark.createDataFrame(texts, "doc_id long, text string"), path("word_bpe_49k.json"), capacity=512)
+    got = packed_sequences(spark.createDataFrame(texts, "doc_id long, text string"), path("word_bpe_49k.json"), capacity=512)
+    assert sorted(r.ids_crc32 for r in got.collect()) == sorted(r.ids_crc32 for r in pieces.collect())
+    for _, rows in got.toPandas().sort_values("offset").groupby("sequence_id"):
+        assert rows.offset.tolist() == [0, *rows.length.cumsum()[:-1]] and rows.length.sum() <= 512

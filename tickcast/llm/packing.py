@@ -134,8 +134,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of ``documents`` with their token ids and places: the rows a training run reads.
 
-    Only lengths are packed; the ids join their places afterwards.
+    Only lengths are packed; the ids join their places afterwards, by a number of
+    each piece, as a ``doc_id`` can be NULL or occur more than once.
     """
-    pieces = stored(token_pieces(documents.select("doc_id", "text"), tokenizer, capacity=capacity))
-    places = pack(pieces.select("doc_id", "piece", "length"), ["doc_id", "piece"], capacity=capacity)
-    return pieces.join(places.drop("length"), ["doc_id", "piece"])
+    pieces = token_pieces(documents.select("doc_id", "text"), tokenizer, capacity=capacity)
+    pieces = stored(pieces.withColumn("_number", F.monotonically_increasing_id()))
+    places = pack(pieces.select(F.xxhash64("doc_id", "piece").alias("_hash"), "_number", "length"), ["_hash", "_number"], capacity=capacity)
+    return pieces.join(places.drop("_hash", "length"), "_number").drop("_number")
