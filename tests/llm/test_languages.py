@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tickcast.llm.languages import document_languages, fit_languages, with_language
+from tickcast.llm.languages import LanguageModel, document_languages, fit_languages, with_language
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -23,3 +23,12 @@ def test_odd_texts(spark):
     assert all(0 <= g.score <= 1 for g in got) and with_language(documents.limit(0), model).count() == 0
     nothing = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert {r.language.lang for r in with_language(documents, nothing).collect()} == {"und"}
+
+
+def test_copies_do_not_shrink_the_sample(spark, monkeypatch):
+    # Made-up texts: one with 3,000 copies, and 400 others.
+    texts = ["copied text"] * 3000 + [f"text number {i}" for i in range(400)]
+    learned = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda texts, labels: learned.extend(texts))
+    fit_languages(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"), per_language=200)
+    assert 150 < len(learned) < 250

@@ -109,7 +109,8 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang", p
     Rows without a language or a text are left out.  The driver holds the sample.
     """
     rows = training.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text are drawn together and count once.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     chance: Column = F.lit(1.0)
     for name, count in counts.items():
