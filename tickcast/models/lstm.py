@@ -10,7 +10,9 @@ beta1 0.9, beta2 0.999, epsilon 1e-7.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 
@@ -207,21 +209,20 @@ def predict_batches(net: Network, x: np.ndarray, batch_size: int = PREDICT_BATCH
     return np.concatenate([forward(net, x[s:s + batch_size]) for s in range(0, len(x), batch_size)])
 
 
-def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, learning_rate: float,
-               dropout: float, seed: int, optimizer: Adam | None = None) -> tuple[Network, list[float]]:
-    """Mini-batch Adam on MSE; rows are shuffled with ``seed`` each epoch.  Returns losses per epoch.
+def training_epochs(net: Network, x: np.ndarray, y: np.ndarray, batch_size: int, learning_rate: float, dropout: float,
+                    seed: int, optimizer: Adam | None = None) -> Iterator[tuple[Network, float]]:
+    """Mini-batch Adam on MSE, without end: after each epoch, a copy of the network and the epoch's training loss.
 
-    Training runs in float32 (the precision weights are stored in); the
-    returned network is float64 again.
+    Rows are shuffled with ``seed`` each epoch.  Training runs in float32 (the
+    precision weights are stored in); the copies are float64 again.
     """
     net = net.astype(np.float32)
     x = np.asarray(x, dtype=np.float32)
     y = np.asarray(y, dtype=np.float32)
     opt = optimizer or Adam(learning_rate)
     rng = np.random.default_rng(seed)
-    losses = []
     n = len(y)
-    for _ in range(epochs):
+    while True:
         order = rng.permutation(n)
         total = 0.0
         for s in range(0, n, max(1, batch_size)):
@@ -229,8 +230,33 @@ def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, batch_si
             pred, cache = forward(net, x[idx], dropout, rng, keep_cache=True)
             err = pred - y[idx]
             total += float((err ** 2).sum())
-            grads = backward(net, cache, 2.0 * err / len(idx))
-            params = net.arrays()
-            opt.step(params, grads)
-        losses.append(total / max(n, 1))
-    return net.astype(np.float64), losses
+            opt.step(net.arrays(), backward(net, cache, 2.0 * err / len(idx)))
+        yield net.astype(np.float64), total / max(n, 1)
+
+
+def fit_epochs(net: Network, x: np.ndarray, y: np.ndarray, epochs: int, *settings, **options) -> tuple[Network, list[float]]:
+    """The network after a number of ``training_epochs``, and their losses."""
+    losses = []
+    for net, loss in islice(training_epochs(net, x, y, *settings, **options), epochs):
+        losses.append(loss)
+    return net, losses
+
+
+def fit_until_worse(net: Network, x: np.ndarray, y: np.ndarray, held_x: np.ndarray, held_y: np.ndarray, epochs: int,
+                    patience: int, *settings, **options) -> tuple[Network, int | None, list[tuple[float, float]]]:
+    """Train until the error on held-out windows hasn't improved for ``patience`` epochs, or up to ``epochs``.
+
+    Returns the network of the best epoch, that epoch's number, and the losses of every epoch on both sets of
+    windows.  If no epoch had a finite held-out error, the last network is returned, and no number.
+    """
+    least, kept, fitted, losses = np.inf, None, net, []
+    for step, (now, loss) in enumerate(islice(training_epochs(net, x, y, *settings, **options), epochs)):
+        held = float(np.mean((predict_batches(now, held_x) - held_y) ** 2))
+        losses.append((loss, held))
+        if held < least:
+            least, kept, fitted = held, step, now
+        elif kept is None:
+            fitted = now
+        if step - (-1 if kept is None else kept) >= patience:
+            break
+    return fitted, kept, losses

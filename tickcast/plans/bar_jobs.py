@@ -15,6 +15,7 @@ from tickcast.plans.reports import anomalies_json, profile_json, write_reports
 from tickcast.session import run_dir
 from tickcast.sources import bars as bar_source
 from tickcast.sources import tracking
+from tickcast.sources.store import ModelStore
 from tickcast.sources.tables import read_table
 
 SCAN_TICKERS = ["ZENT", "QLOR"]
@@ -59,22 +60,14 @@ def scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_source.scan_prices(merged_bars(spark, data_dir), SCAN_TICKERS, SCAN_START, SCAN_END)
 
 
-def download_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per successful run, its in-range bars; each snapshot is also written as a CSV folder."""
+def download_snapshot(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Per successful run, its in-range bars; each snapshot is also written as a CSV folder, and its request is logged."""
     runs = read_table(spark, data_dir, "download_runs")
     snaps = bar_source.download_snapshot(read_table(spark, data_dir, "bar_downloads"), runs)
-    out = run_dir(spark, "snapshots")
-    bar_source.write_snapshots(snaps, f"{out}/csv")
-    ok = runs.where(F.col("status") == "success")
-    params = ok.select("run_id", F.explode(F.array(
-        F.struct(F.lit("ticker_symbol").alias("name"), F.col("ticker").alias("value")),
-        F.struct(F.lit("start_date").alias("name"), F.date_format("start_date", "yyyy-MM-dd").alias("value")),
-        F.struct(F.lit("end_date").alias("name"), F.date_format("end_date", "yyyy-MM-dd").alias("value")))).alias("p"))
-    tracking.append_log(params.select("run_id", F.lit(None).cast("int").alias("trial_id"),
-                                      F.lit(None).cast("int").alias("step"), F.lit("param").alias("kind"),
-                                      F.col("p.name").alias("name"), F.col("p.value").alias("value"),
-                                      F.current_timestamp().cast("timestamp_ntz").alias("logged_at")),
-                        f"{out}/tracking_log")
+    bar_source.write_snapshots(snaps, f"{run_dir(spark, 'snapshots')}/csv")
+    asked = runs.where(F.col("status") == "success").withColumns({n: F.date_format(n, "yyyy-MM-dd") for n in ("start_date", "end_date")})
+    log = tracking.log_rows("download_snapshot", asked, "param", {"ticker_symbol": F.col("ticker"), "start_date": F.col("start_date"), "end_date": F.col("end_date")})
+    (store or ModelStore(spark, data_dir)).publish(tracking_log=log)
     return snaps
 
 

@@ -1,26 +1,30 @@
-"""Jobs that apply, compare, gate, tune, train and retrain the forecaster."""
+"""Jobs that apply, compare, gate, release and retrain forecasters.
+
+Every job takes the ``ModelStore`` whose models it works on and to which it publishes; without one, it works on the
+tables of the data folder.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickcast.models.spark_models import apply_models, sample_trials, train_models
+from tickcast.models.spark_models import apply_models, forecast_series, train_models
 from tickcast.operators import outliers, series
 from tickcast.operators.scaling import inverse_expr, scale_expr
-from tickcast.operators.windows import LOOKBACK, has_null, past_values, sliding_windows
+from tickcast.operators.windows import LOOKBACK, has_null, sliding_windows
 from tickcast.plans.bar_jobs import merged_bars
-from tickcast.plans.evaluation import gate, model_windows, predict_windows, roc_auc as auc_of, split_mse
-from tickcast.plans.preparation import training_data
-from tickcast.session import ensure_checkpoint_dir, run_dir
+from tickcast.plans.evaluation import forecasts, gate, roc_auc as auc_of, split_mse
+from tickcast.plans.training_jobs import SEED, clean_windows
+from tickcast.session import ensure_checkpoint_dir
 from tickcast.sources import landing, registry
+from tickcast.sources.store import ModelStore
 from tickcast.sources.tables import read_table
 
-# Network of the training job when no tuning result is given.
-TRAIN_PARAMS = {"units": 106, "num_layers": 4, "dropout_rate": 0.137, "learning_rate": 0.00085, "batch_size": 75}
 RETRAIN_LEARNING_RATE = 0.001
 HOLDOUT_FRACTION = 0.2
-SEED = 42
 
 
 def _split_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,42 +36,38 @@ def _models_with_scaler(models: DataFrame) -> DataFrame:
                          F.col("scaler.data_max").alias("data_max"))
 
 
-def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def _production_forecasts(spark: SparkSession, data_dir: str, store: ModelStore | None, splits=("test",)) -> DataFrame:
+    store = store or ModelStore(spark, data_dir)
+    models = _models_with_scaler(registry.production_models(store.registry()))
+    return forecasts(_split_series(spark, data_dir), models, store.tensors(), splits)
+
+
+def predict(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Production-model predictions of each test window's open, in price units."""
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = _models_with_scaler(registry.production_models(reg))
-    w = model_windows(_split_series(spark, data_dir), prod, ("test",))
-    p = predict_windows(w, read_table(spark, data_dir, "model_tensors"))
-    return p.select("ticker", "model_id", "bar_date", "actual", "predicted")
+    return _production_forecasts(spark, data_dir, store).select("ticker", "model_id", "bar_date", "actual", "predicted")
 
 
-def mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def mse(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Production-model MSE per split: scaled on train and eval, prices on test."""
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = _models_with_scaler(registry.production_models(reg))
-    w = model_windows(_split_series(spark, data_dir), prod, ("train", "eval", "test"))
-    p = predict_windows(w, read_table(spark, data_dir, "model_tensors"))
+    p = _production_forecasts(spark, data_dir, store, ("train", "eval", "test"))
     return split_mse(p).select("ticker", "split", "model_id", F.col("n_windows").cast("bigint"), "mse")
 
 
-def _both_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def _both_models(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
     """Test-window predictions of each ticker's production model and newest challenger."""
-    reg = read_table(spark, data_dir, "model_registry")
+    reg = store.registry()
     prod = registry.production_models(reg).select("ticker", F.col("model_id").alias("production_id"))
     chal = registry.challenger_models(reg).select("ticker", F.col("model_id").alias("challenger_id"))
     pairs = chal.join(prod, "ticker", "left")
     models = _models_with_scaler(reg.join(
         pairs.select("ticker", F.explode(F.array("production_id", "challenger_id")).alias("model_id")),
         ["ticker", "model_id"], "left_semi"))
-    w = model_windows(_split_series(spark, data_dir), models, ("test",))
-    p = predict_windows(w, read_table(spark, data_dir, "model_tensors"))
-    p = p.join(pairs, "ticker")
-    return p, pairs
+    return forecasts(_split_series(spark, data_dir), models, store.tensors()).join(pairs, "ticker")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Test MSE in prices of each ticker's production model and newest challenger on the same windows."""
-    p, pairs = _both_models(spark, data_dir)
+    p = _both_models(spark, data_dir, store or ModelStore(spark, data_dir))
     err = F.pow(F.col("predicted") - F.col("actual"), 2)
     agg = p.groupBy("ticker", "production_id", "challenger_id").agg(
         F.count_if(F.col("model_id") == F.col("challenger_id")).alias("n_windows"),
@@ -79,27 +79,76 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "challenger_mse")
 
 
-def promote(spark: SparkSession, data_dir: str) -> DataFrame:
+def _verdicts(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:
+    """For each challenger, whether it beats the production model; stored, so it is found once."""
+    ensure_checkpoint_dir(spark)
+    return compare_models(spark, data_dir, store).select(
+        "ticker", "challenger_id", gate(F.col("production_mse"), F.col("challenger_mse")).alias("staged")).checkpoint()
+
+
+def promote(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Stage each challenger whose production error is strictly higher (or absent).
 
-    Staged challengers are appended to a registry table as 'Staging' rows;
-    nothing is archived and nothing is moved to production here.
+    Staged challengers are published with the stage 'Staging'; nothing is archived and nothing is moved to
+    production here.
     """
-    cmp = compare_models(spark, data_dir)
-    decided = cmp.select("ticker", "challenger_id",
-                         gate(F.col("production_mse"), F.col("challenger_mse")).alias("staged"))
-    reg = read_table(spark, data_dir, "model_registry")
-    staged_rows = reg.join(decided.where("staged").select(F.col("challenger_id").alias("model_id")), "model_id") \
-        .withColumn("stage", F.lit(registry.STAGING)) \
-        .withColumn("registered_at", F.current_timestamp().cast("timestamp_ntz"))
-    staged_rows.write.mode("append").parquet(f"{run_dir(spark, 'registry')}/model_registry")
+    store = store or ModelStore(spark, data_dir)
+    decided = _verdicts(spark, data_dir, store)
+    staged = decided.where("staged").select(F.col("challenger_id").alias("model_id"))
+    store.publish(model_registry=store.registry().join(staged, "model_id", "left_semi").withColumn("stage", F.lit(registry.STAGING)))
     return decided
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_job(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Put challengers that win the comparison into production, and archive the models they replace.
+
+    All stages change in one publication.  The result has every model's stage before and after.
+    """
+    store = store or ModelStore(spark, data_dir)
+    winners = _verdicts(spark, data_dir, store).where("staged").select("ticker", "challenger_id")
+    before = store.registry()
+    stage = (F.when(F.col("model_id") == F.col("challenger_id"), registry.PRODUCTION)
+             .when(F.col("challenger_id").isNotNull() & (F.col("stage") == registry.PRODUCTION), registry.ARCHIVED)
+             .otherwise(F.col("stage")))
+    stages = before.join(winners, "ticker", "left").withColumn("new_stage", stage)
+    changed = stages.where("stage != new_stage").withColumn("stage", F.col("new_stage"))
+    store.publish(model_registry=changed.select(*before.columns))
+    return stages.select("model_id", "ticker", F.col("stage").alias("old_stage"), "new_stage")
+
+
+def backtest_job(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Each model's error on the days on which it was its ticker's newest, beside that of the last value.
+
+    Days and registrations of a ticker are put in one order of time, so every day finds the model before it without
+    a join of days with models.  A model sees the 50 days before its first one, too.
+    """
+    ensure_checkpoint_dir(spark)
+    store = store or ModelStore(spark, data_dir)
+    tensors = store.tensors()
+    models = store.registry().join(tensors.select("model_id").distinct(), "model_id", "left_semi").select(
+        "ticker", F.col("registered_at").alias("at"), F.lit(1).alias("is_model"), F.struct("model_id", "scaler.data_min", "scaler.data_max").alias("model"))
+    days = series.row_position(series.to_series(merged_bars(spark, data_dir)), length=None).withColumns(
+        {"at": F.col("bar_date").cast("timestamp_ntz"), "is_model": F.lit(0)})
+    # a model registered at midnight comes after that day
+    in_time = Window.partitionBy("ticker").orderBy("at", "is_model", "model.model_id")
+    known = days.unionByName(models, allowMissingColumns=True).withColumn("model", F.last("model", ignorenulls=True).over(in_time)).where("is_model = 0")
+    by_day = Window.partitionBy("ticker").orderBy("pos")
+    seen_by = F.array_distinct(F.collect_list("model").over(by_day.rowsBetween(0, LOOKBACK)))
+    rows = known.withColumns({"last": F.lag("value").over(by_day), "seen_by": seen_by}).select(
+        "ticker", "pos", "bar_date", "value", "last", F.col("model.model_id").alias("own"), F.explode("seen_by").alias("m"))
+    rows = rows.select("ticker", "pos", "bar_date", "value", "last", "m.*", F.coalesce(F.col("own") == F.col("m.model_id"), F.lit(False)).alias("asked"),
+                       scale_expr(F.col("value"), F.col("m.data_min"), F.col("m.data_max")).alias("scaled")).checkpoint()
+    scored = forecast_series(rows, tensors, ["ticker"]).where("value is not null")
+    predicted = inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max"))
+    rmse = lambda forecast: F.sqrt(F.avg(F.pow(forecast - F.col("value"), 2)))
+    return scored.groupBy("ticker", "model_id").agg(
+        F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date"), F.count("*").alias("n_days"),
+        rmse(predicted).alias("rmse"), rmse(F.col("last")).alias("last_value_rmse"))
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Test-window actual opens beside the production and challenger predictions."""
-    p, _ = _both_models(spark, data_dir)
-    p = p.where(F.col("production_id").isNotNull())
+    p = _both_models(spark, data_dir, store or ModelStore(spark, data_dir)).where(F.col("production_id").isNotNull())
     return p.groupBy("ticker", "bar_date").agg(
         F.first("actual").alias("actual"),
         F.max(F.when(F.col("model_id") == F.col("production_id"), F.col("predicted"))).alias("production_pred"),
@@ -107,10 +156,10 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("production_pred").isNotNull() & F.col("challenger_pred").isNotNull())
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_forecast(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """The production model's forecast of the next open after each ticker's last merged bar."""
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = _models_with_scaler(registry.production_models(reg))
+    store = store or ModelStore(spark, data_dir)
+    prod = _models_with_scaler(registry.production_models(store.registry()))
     s = series.row_position(series.to_series(merged_bars(spark, data_dir)))
     j = s.join(prod, "ticker").withColumn("scaled", scale_expr(F.col("value"), F.col("data_min"),
                                                                  F.col("data_max")))
@@ -121,214 +170,25 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "scaled"))), lambda r: r["scaled"]).alias("x"))
     last = last.where(~has_null(F.col("x")))
     scored = apply_models(last.select("ticker", "model_id", "bar_date", "data_min", "data_max", "x"),
-                          read_table(spark, data_dir, "model_tensors"), ["ticker", "bar_date", "data_min",
+                          store.tensors(), ["ticker", "bar_date", "data_min",
                                                                          "data_max"])
     return scored.select("ticker", "model_id", F.col("bar_date").alias("last_date"),
                          inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max")).alias("predicted"))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """ROC AUC of the production model as an up/down classifier on test windows.
 
     The label is whether the next open rose above the window's last value; the
     score is 0.5 plus the forecast rise in scaled units, clipped to [0, 1].
     """
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = _models_with_scaler(registry.production_models(reg))
-    w = model_windows(_split_series(spark, data_dir), prod, ("test",))
-    w = w.withColumn("last_x", F.element_at("x", -1))
-    p = predict_windows(w, read_table(spark, data_dir, "model_tensors"))
-    scored = p.select("ticker", "model_id", (F.col("y") > F.col("last_x")).alias("label"),
-                      (F.lit(0.5) + F.col("z") - F.col("last_x")).alias("score"))
+    last = scale_expr(F.col("last"), F.col("data_min"), F.col("data_max"))
+    scored = _production_forecasts(spark, data_dir, store).select(
+        "ticker", "model_id", (F.col("y") > last).alias("label"), (F.lit(0.5) + F.col("z") - last).alias("score"))
     return auc_of(scored, ["ticker", "model_id"]).select(
         "ticker", "model_id", (F.col("n_positive") + F.col("n_negative")).cast("bigint").alias("n_windows"), "auc")
 
 
-def _clean_windows(windows: DataFrame) -> DataFrame:
-    return windows.where(~has_null(F.col("x")) & F.col("y").isNotNull())
-
-
-def _store_model(tensors: DataFrame, out: str, mode: str = "append") -> None:
-    tensors.write.mode(mode).parquet(f"{out}/model_tensors")
-
-
-def _tune(spark, windows: DataFrame, n_trials: int, seed: int, epochs: int, out: str, tickers=None):
-    """Trial models per ticker: fit on train windows, val_loss = eval MSE of the stored trial model."""
-    trials = sample_trials(n_trials, seed, spark)
-    train_w = windows.where(F.col("split") == "train")
-    eval_w = windows.where(F.col("split") == "eval")
-    ok = train_w.select("ticker").distinct().join(eval_w.select("ticker").distinct(), "ticker")
-    if tickers is not None:
-        ok = ok.join(tickers, "ticker")
-    cfg = ok.select("ticker", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))).alias("trial_id")) \
-        .join(trials, "trial_id")
-    cfg = cfg.select(
-        F.concat_ws("#", "ticker", F.col("trial_id").cast("string")).alias("model_key"), "ticker", "trial_id",
-        F.md5(F.concat_ws("#", F.lit(out), "ticker", F.col("trial_id").cast("string"))).alias("model_id"),
-        "units", (F.col("num_layers") + 1).alias("num_layers"), F.col("num_layers").alias("tuned_layers"),
-        "dropout_rate", "learning_rate", "batch_size",
-        F.lit(epochs).alias("epochs"), F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
-    tw = train_w.join(cfg.select("ticker", "model_key"), "ticker").select("model_key", "pos", "x", "y")
-    tensors = train_models(tw, cfg.drop("ticker", "trial_id", "tuned_layers"))
-    _store_model(tensors, out)
-    stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
-    ev = eval_w.join(cfg.select("ticker", "model_id", "trial_id"), "ticker")
-    z = apply_models(ev.select("ticker", "trial_id", "pos", "y", "model_id", "x"), stored,
-                     ["ticker", "trial_id", "pos", "y"])
-    loss = z.groupBy("ticker", "trial_id").agg(F.avg(F.pow(F.col("z") - F.col("y"), 2)).alias("val_loss"))
-    res = cfg.join(loss, ["ticker", "trial_id"], "left").select(
-        "ticker", F.col("trial_id").cast("int"), "model_id", "units", F.col("tuned_layers").alias("num_layers"),
-        "dropout_rate", "learning_rate", "batch_size", "val_loss")
-    return res
-
-
-def tune(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: int = SEED, epochs: int = 1) -> DataFrame:
-    """One trial network per sampled trial and ticker, scored by eval MSE; trials train in parallel."""
-    ensure_checkpoint_dir(spark)
-    out = run_dir(spark, "tuning")
-    windows = _clean_windows(training_data(merged_bars(spark, data_dir)).windows).checkpoint()
-    res = _tune(spark, windows, n_trials, seed, epochs, out).checkpoint()
-    params = res.select("ticker", "trial_id", F.explode(F.array(
-        *[F.struct(F.lit(n).alias("name"), F.col(n).cast("string").alias("value"))
-          for n in ("units", "num_layers", "dropout_rate", "learning_rate", "batch_size")],
-        F.struct(F.lit("val_loss").alias("name"), F.col("val_loss").cast("string").alias("value")))).alias("p"))
-    log = params.select(F.lit(0).cast("bigint").alias("run_id"), "trial_id", F.lit(None).cast("int").alias("step"),
-                        F.when(F.col("p.name") == "val_loss", "metric").otherwise("param").alias("kind"),
-                        F.col("p.name").alias("name"), F.col("p.value").alias("value"),
-                        F.current_timestamp().cast("timestamp_ntz").alias("logged_at"), "ticker")
-    log.write.mode("append").parquet(f"{out}/tracking_log")
-    return res.drop("model_id")
-
-
-def _train_and_score(spark, windows: DataFrame, cfg: DataFrame, out: str, score_splits=("train", "eval", "test")):
-    """Train per ticker with the configs, store tensors, return stored tensors and scores of ``score_splits``."""
-    tw = windows.where(F.col("split") == "train").join(cfg.select("ticker", "model_key"), "ticker") \
-        .select("model_key", "pos", "x", "y")
-    tensors = train_models(tw, cfg.drop("ticker"))
-    _store_model(tensors, out)
-    stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
-    ev = windows.where(F.col("split").isin(*score_splits)).join(cfg.select("ticker", "model_id"), "ticker")
-    z = apply_models(ev.select("ticker", "split", "pos", "bar_date", "y", "model_id", "x"), stored,
-                     ["ticker", "split", "pos", "bar_date", "y"])
-    return stored, z
-
-
-def train(spark: SparkSession, data_dir: str, params: dict | None = None, seed: int = SEED,
-          epochs: int = 1) -> DataFrame:
-    """One network per ticker on its train windows; MSEs come from the stored model."""
-    ensure_checkpoint_dir(spark)
-    p = {**TRAIN_PARAMS, **(params or {})}
-    out = run_dir(spark, "training")
-    td = training_data(merged_bars(spark, data_dir))
-    windows = _clean_windows(td.windows).checkpoint()
-    tickers = windows.where(F.col("split") == "train").select("ticker").distinct()
-    cfg = tickers.select("ticker", F.col("ticker").alias("model_key"),
-                         F.md5(F.concat_ws("#", F.lit(out), "ticker")).alias("model_id"),
-                         *[F.lit(v).alias(k) for k, v in p.items()], F.lit(epochs).alias("epochs"),
-                         F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
-    stored, z = _train_and_score(spark, windows, cfg, out, score_splits=("train", "eval"))
-    td.scaler.join(cfg.select("ticker", "model_id"), "ticker").write.mode("overwrite").parquet(f"{out}/scaler")
-    registered = read_table(spark, data_dir, "model_registry")
-    reg = cfg.join(td.scaler, "ticker").join(registry.next_versions(cfg, registered), "ticker").select(
-        "model_id", "ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("parent_id"),
-        "version", F.lit(registry.NO_STAGE).alias("stage"),
-        F.current_timestamp().cast("timestamp_ntz").alias("registered_at"),
-        F.struct(F.col("units").cast("int").alias("units"), F.col("num_layers").cast("int").alias("num_layers"),
-                 F.col("dropout_rate").cast("double").alias("dropout_rate"),
-                 F.col("learning_rate").cast("double").alias("learning_rate"),
-                 F.col("batch_size").cast("int").alias("batch_size")).alias("params"),
-        F.struct("data_min", "data_max").alias("scaler"), F.lit(LOOKBACK).alias("lookback"))
-    reg.write.mode("append").parquet(f"{out}/model_registry")
-    err = F.pow(F.col("z") - F.col("y"), 2)
-    res = z.groupBy("ticker", "model_id").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.avg(F.when(F.col("split") == "train", err)).alias("train_mse"),
-        F.avg(F.when(F.col("split") == "eval", err)).alias("eval_mse"))
-    return res.select("ticker", "model_id", F.col("n_train").cast("bigint"), "train_mse", "eval_mse")
-
-
-def training_job(spark: SparkSession, data_dir: str, n_trials: int = 1, seed: int = SEED,
-                 epochs: int = 1) -> DataFrame:
-    """Merged bars to a tuned, trained model per ticker, gated against production on test windows."""
-    from tickcast.plans.bar_jobs import profile_and_validate
-    ensure_checkpoint_dir(spark)
-    out = run_dir(spark, "training_job")
-    merged = merged_bars(spark, data_dir)
-    td = training_data(merged)
-    windows = _clean_windows(td.windows).checkpoint()
-    profile_and_validate(spark, data_dir, run_id=out.rsplit("/", 1)[-1], out=f"{out}/reports")
-    trials = _tune(spark, windows, n_trials, seed, epochs, f"{out}/tuning").checkpoint()
-    # NaN is the greatest double, so a diverged trial is taken only where all trials diverged.
-    loss = F.coalesce("val_loss", F.lit(float("nan"))).alias("val_loss")
-    best = trials.groupBy("ticker").agg(F.min(F.struct(loss, "trial_id", "units", "num_layers",
-                                                        "dropout_rate", "learning_rate", "batch_size")).alias("b"))
-    cfg = best.select("ticker", F.col("ticker").alias("model_key"),
-                      F.md5(F.concat_ws("#", F.lit(out), "ticker")).alias("model_id"),
-                      F.col("b.units").alias("units"), (F.col("b.num_layers") + 1).alias("num_layers"),
-                      F.col("b.dropout_rate").alias("dropout_rate"), F.col("b.learning_rate").alias("learning_rate"),
-                      F.col("b.batch_size").alias("batch_size"), F.lit(epochs).alias("epochs"),
-                      F.lit(seed).alias("seed"), F.lit(None).cast("string").alias("init_id"))
-    stored, z = _train_and_score(spark, windows, cfg, out, score_splits=("test",))
-    # scored once: the gate and the written predictions both read these rows
-    test = z.join(td.scaler, "ticker")
-    test = test.withColumn("predicted", inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max"))) \
-        .withColumn("actual", inverse_expr(F.col("y"), F.col("data_min"), F.col("data_max"))).checkpoint()
-    new = test.groupBy("ticker", "model_id").agg(F.count(F.lit(1)).alias("n_test"),
-                                                  F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("new_mse"))
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = _models_with_scaler(registry.production_models(reg)).join(cfg.select("ticker"), "ticker")
-    pw = model_windows(series.chronological_split(series.to_series(merged)), prod, ("test",))
-    pp = predict_windows(pw, read_table(spark, data_dir, "model_tensors"))
-    prod_mse = pp.groupBy("ticker").agg(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2)).alias("production_mse"))
-    res = cfg.select("ticker", "model_id").join(new.drop("model_id"), "ticker", "left") \
-        .withColumn("n_test", F.coalesce(F.col("n_test"), F.lit(0))) \
-        .join(prod_mse, "ticker", "left") \
-        .withColumn("staged", F.coalesce(gate(F.col("production_mse"), F.col("new_mse")), F.lit(False)))
-    res = res.select("ticker", "model_id", F.col("n_test").cast("bigint"), "new_mse", "production_mse", "staged") \
-        .checkpoint()
-    versions = registry.next_versions(cfg, reg)
-    reg_rows = res.join(cfg.drop("model_id"), "ticker").join(td.scaler, "ticker").join(versions, "ticker").select(
-        "model_id", "ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("parent_id"),
-        "version",
-        F.when(F.col("staged"), F.lit(registry.STAGING)).otherwise(F.lit(registry.NO_STAGE)).alias("stage"),
-        F.current_timestamp().cast("timestamp_ntz").alias("registered_at"),
-        F.struct(F.col("units").cast("int").alias("units"), F.col("num_layers").cast("int").alias("num_layers"),
-                 F.col("dropout_rate").cast("double").alias("dropout_rate"),
-                 F.col("learning_rate").cast("double").alias("learning_rate"),
-                 F.col("batch_size").cast("int").alias("batch_size")).alias("params"),
-        F.struct("data_min", "data_max").alias("scaler"), F.lit(LOOKBACK).alias("lookback"))
-    reg_rows.write.mode("append").parquet(f"{out}/model_registry")
-    test.select("ticker", "bar_date", "actual", "predicted").write.mode("overwrite").parquet(f"{out}/actual_vs_predicted")
-    _log_training(td, res, cfg, f"{out}/tracking_log")
-    return res
-
-
-def _log_training(td, res: DataFrame, cfg: DataFrame, path: str) -> None:
-    """Tracking rows of a training run: chosen params, test metrics and split fingerprints per ticker."""
-    from tickcast.operators.profile import dataset_fingerprint
-    now = F.current_timestamp().cast("timestamp_ntz")
-
-    def rows(df, kind, pairs):
-        return df.select("ticker", F.explode(F.array(*[
-            F.struct(F.lit(n).alias("name"), v.cast("string").alias("value")) for n, v in pairs])).alias("p")) \
-            .select(F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("trial_id"),
-                    F.lit(None).cast("int").alias("step"), F.lit(kind).alias("kind"), F.col("p.name").alias("name"),
-                    F.col("p.value").alias("value"), now.alias("logged_at"), "ticker")
-
-    params = rows(cfg, "param", [(c, F.col(c)) for c in ("units", "num_layers", "dropout_rate", "learning_rate",
-                                                          "batch_size")])
-    metrics = rows(res, "metric", [("new_mse", F.col("new_mse")), ("production_mse", F.col("production_mse")),
-                                   ("n_test", F.col("n_test"))])
-    fp = dataset_fingerprint(td.split_bars.select("ticker", "split", "bar_date", F.col("open").alias("value")),
-                             ["bar_date", "value"], ["ticker", "split"])
-    inputs = fp.select("ticker", F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("int").alias("trial_id"),
-                       F.lit(None).cast("int").alias("step"), F.lit("input").alias("kind"),
-                       F.col("split").alias("name"),
-                       F.to_json(F.struct(F.col("digest"), F.format_string("(%d, 1)", F.col("n_rows")).alias("shape")))
-                       .alias("value"), now.alias("logged_at"))
-    params.unionByName(metrics).unionByName(inputs).write.mode("append").partitionBy("ticker").parquet(path)
-
-
 def retrain_windows_of(landed: DataFrame, production: DataFrame) -> DataFrame:
     """Landed bars of tickers with a production model: latest delivery per day wins, open forward
     filled, IQR-filtered on open, scaled with the production scaler, 50-step windows with no splits."""
@@ -348,69 +208,53 @@ def retrain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrain_windows_of(landed, prod).select("ticker", "pos", "bar_date", "x", "y")
 
 
-def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFrame, tensors: DataFrame, out: str,
-                   seed: int = SEED, holdout: float = HOLDOUT_FRACTION, mode: str = "append") -> DataFrame:
-    """Continue each ticker's production model on its windows for one epoch and register the child.
+def retrain_models(spark: SparkSession, windows: DataFrame, production: DataFrame, store: ModelStore, seed: int = SEED,
+                   holdout: float = HOLDOUT_FRACTION, version: Column | None = None, key: str | None = None) -> DataFrame:
+    """Continue each ticker's production model on its windows for one epoch and publish the child.
 
     Training uses the first 80% of the windows in order, and at least one; both MSEs
     (scaled) are taken on the held-out rest and are NULL if nothing is left.  Only the parent's weights and batch size
     carry over: the optimiser is a fresh Adam at its default rate and no
-    dropout is applied.  The child keeps the parent's scaler, gets parent_id
-    and version + 1, and its tensors are stored.  With ``mode`` "overwrite" a repeated
-    run under the same ``out`` replaces what the first one wrote.
+    dropout is applied.  The child keeps the parent's scaler and gets its parent's version + 1, or ``version``, an
+    expression over the columns of ``production``.  A repeated run with the same ``key`` replaces what the first one
+    published.
     """
-    from pyspark.sql import Window
-    w = _clean_windows(windows)
+    w = clean_windows(windows)
     n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy("pos")) - 1
     w = w.withColumn("n_windows", n).withColumn("r", rank) \
         .withColumn("held", F.col("r") >= F.greatest(F.lit(1), F.floor(F.col("n_windows") * F.lit(1.0 - holdout)))).checkpoint()
-    parents = production.select("ticker", F.col("model_id").alias("parent_id"), "version", "params", "scaler",
-                                "lookback", "run_id")
+    parents = production.withColumns({"parent_id": F.col("model_id"), "child_version": F.col("version") + 1 if version is None else version})
     cfg = w.select("ticker").distinct().join(parents, "ticker").select(
         "ticker", F.col("ticker").alias("model_key"),
-        F.md5(F.concat_ws("#", F.lit(out), "ticker", "parent_id")).alias("model_id"),
+        F.md5(F.concat_ws("#", F.lit(key or uuid.uuid4().hex), "ticker", "parent_id")).alias("model_id"),
         F.col("params.units").alias("units"), F.col("params.num_layers").alias("num_layers"),
         F.lit(0.0).alias("dropout_rate"), F.lit(RETRAIN_LEARNING_RATE).alias("learning_rate"),
         F.col("params.batch_size").alias("batch_size"), F.lit(1).alias("epochs"), F.lit(seed).alias("seed"),
-        F.col("parent_id").alias("init_id"))
-    tw = w.where(~F.col("held")).select(F.col("ticker").alias("model_key"), "pos", "x", "y")
-    tensors_new = train_models(tw, cfg.drop("ticker"), init_tensors=tensors)
-    _store_model(tensors_new, out, mode)
-    stored = spark.read.parquet(f"{out}/model_tensors").join(cfg.select("model_id"), "model_id", "left_semi")
-    held = w.where("held")
-    both = held.join(cfg.select("ticker", F.col("model_id").alias("child_id"), F.col("init_id").alias("parent_id")),
-                     "ticker")
-    before = apply_models(both.select("ticker", "pos", "y", F.col("parent_id").alias("model_id"), "x"), tensors,
-                          ["ticker", "pos", "y"]).groupBy("ticker").agg(
-        F.avg(F.pow(F.col("z") - F.col("y"), 2)).alias("mse_before"))
-    after = apply_models(both.select("ticker", "pos", "y", F.col("child_id").alias("model_id"), "x"), stored,
-                         ["ticker", "pos", "y"]).groupBy("ticker").agg(
-        F.avg(F.pow(F.col("z") - F.col("y"), 2)).alias("mse_after"))
+        F.col("parent_id").alias("init_id")).checkpoint()
+    tensors = store.tensors()
+    fitted = train_models(w.where(~F.col("held")).select(F.col("ticker").alias("model_key"), "pos", "x", "y"), cfg.drop("ticker"), tensors).checkpoint()
+    both = w.where("held").join(cfg.select("ticker", F.col("model_id").alias("child_id"), F.col("init_id").alias("parent_id")), "ticker")
+
+    def error(model: str, weights: DataFrame, name: str) -> DataFrame:
+        z = apply_models(both.select("ticker", "pos", "y", F.col(model).alias("model_id"), "x"), weights, ["ticker", "pos", "y"])
+        return z.groupBy("ticker").agg(F.avg(F.pow(F.col("z") - F.col("y"), 2)).alias(name))
+
     counts = w.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_windows"))
     res = cfg.select("ticker", "model_id", F.col("init_id").alias("parent_id")).join(counts, "ticker") \
-        .join(before, "ticker", "left").join(after, "ticker", "left")
-    res = res.select("ticker", "model_id", "parent_id", F.col("n_windows").cast("bigint"), "mse_before", "mse_after") \
-        .checkpoint()
-    child = res.join(parents, ["ticker", "parent_id"]).select(
-        "model_id", "ticker", "run_id", "parent_id", (F.col("version") + 1).alias("version"),
+        .join(error("parent_id", tensors, "mse_before"), "ticker", "left").join(error("child_id", fitted, "mse_after"), "ticker", "left").checkpoint()
+    child = res.select("model_id", "ticker", "parent_id").join(parents.drop("model_id"), ["ticker", "parent_id"]).select(
+        "model_id", "ticker", "run_id", "parent_id", F.col("child_version").cast("bigint").alias("version"),
         F.lit(registry.NO_STAGE).alias("stage"), F.current_timestamp().cast("timestamp_ntz").alias("registered_at"),
-        F.struct(F.col("params.units").alias("units"), F.col("params.num_layers").alias("num_layers"),
-                 F.col("params.dropout_rate").alias("dropout_rate"),
-                 F.lit(None).cast("double").alias("learning_rate"),
-                 F.col("params.batch_size").alias("batch_size")).alias("params"),
-        "scaler", "lookback")
-    child.write.mode(mode).parquet(f"{out}/model_registry")
+        "lookback", F.col("params").withField("learning_rate", F.lit(None).cast("double")).alias("params"), "scaler")
+    store.publish(key, model_tensors=fitted, model_registry=child)
     return res
 
 
-def retrain(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def retrain(spark: SparkSession, data_dir: str, seed: int = SEED, store: ModelStore | None = None) -> DataFrame:
     """Continue each ticker's production model on its landed retraining windows for one epoch."""
     ensure_checkpoint_dir(spark)
-    out = run_dir(spark, "retraining")
+    store = store or ModelStore(spark, data_dir)
     landed = landing.good_rows(landing.ingest_landing(read_table(spark, data_dir, "retrain_landing")))
-    reg = read_table(spark, data_dir, "model_registry")
-    prod = registry.production_models(reg)
-    windows = retrain_windows_of(landed, prod)
-    return retrain_models(spark, windows, prod, read_table(spark, data_dir, "model_tensors"), out, seed)
-
+    prod = registry.production_models(store.registry())
+    return retrain_models(spark, retrain_windows_of(landed, prod), prod, store, seed)

@@ -10,39 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.models.spark_models import apply_models
+from tickcast.models.spark_models import forecast_series
 from tickcast.operators.scaling import inverse_expr, scale_expr
 from tickcast.operators.windows import LOOKBACK, has_null, sliding_windows
-from tickcast.session import run_dir
+from tickcast.session import ensure_checkpoint_dir, run_dir
 from tickcast.sources import registry, uploads
+from tickcast.sources.store import ModelStore
 from tickcast.sources.tables import read_table
 
 
-def accepted_windows(lines: DataFrame, production: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """Unlabelled 50-value windows of accepted uploads, scaled with the production scaler.
-
-    For every pos i from 50 to n - 1 the window holds pos i-50..i-1, so no
-    window ends at the last value.  NULL elements are kept.
-    """
+def accepted_values(lines: DataFrame, production: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """The values of accepted uploads, scaled with the production scaler."""
     checks = uploads.validate_uploads(lines, production, lookback)
     ok = checks.where("accepted").select("request_id", "ticker")
     prod = production.select("ticker", "model_id", F.col("scaler.data_min").alias("data_min"),
                              F.col("scaler.data_max").alias("data_max"))
     vals = uploads.scan_scoring_input(lines).join(ok, "request_id").join(prod, "ticker")
-    vals = vals.withColumn("scaled", scale_expr(F.col("value"), F.col("data_min"), F.col("data_max")))
-    return sliding_windows(vals, "scaled", ["request_id"], "pos", lookback, with_label=False) \
+    return vals.withColumn("scaled", scale_expr(F.col("value"), F.col("data_min"), F.col("data_max")))
+
+
+def accepted_windows(lines: DataFrame, production: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """Unlabelled 50-value windows of accepted uploads.
+
+    For every pos i from 50 to n - 1 the window holds pos i-50..i-1, so no
+    window ends at the last value.  NULL elements are kept.
+    """
+    return sliding_windows(accepted_values(lines, production, lookback), "scaled", ["request_id"], "pos", lookback, with_label=False) \
         .select("request_id", "pos", "x", "ticker", "model_id", "data_min", "data_max")
 
 
 def score_uploads(lines: DataFrame, production: DataFrame, tensors: DataFrame, lookback: int = LOOKBACK):
     """(predictions, skipped): price predictions per NULL-free window, and skipped windows per request."""
-    w = accepted_windows(lines, production, lookback)
-    skipped = w.groupBy("request_id").agg(F.count_if(has_null(F.col("x"))).alias("n_skipped"),
-                                          F.count(F.lit(1)).alias("n_windows"))
-    good = w.where(~has_null(F.col("x")))
-    z = apply_models(good, tensors, ["request_id", "pos", "data_min", "data_max"])
+    ensure_checkpoint_dir(lines.sparkSession)
+    values = accepted_values(lines, production, lookback).checkpoint()
+    z = forecast_series(values, tensors, ["request_id"], lookback)
     preds = z.select("request_id", "pos", "model_id",
-                     inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max")).alias("predicted"))
+                     inverse_expr(F.col("z"), F.col("data_min"), F.col("data_max")).alias("predicted")).checkpoint()
+    windows = values.groupBy("request_id").agg(F.count_if(F.col("pos") >= lookback).alias("n_windows"))
+    scored = preds.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_scored"))
+    skipped = windows.join(scored, "request_id", "left").select(
+        "request_id", (F.col("n_windows") - F.coalesce("n_scored", F.lit(0))).alias("n_skipped"), "n_windows")
     return preds, skipped
 
 
@@ -55,14 +62,14 @@ def prediction_lists(preds: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def write_prediction_lists(lists: DataFrame, path: str) -> None:
-    """One JSON document per request under request_id=<id>/."""
-    lists.select("request_id", "predictions").write.mode("overwrite").partitionBy("request_id").text(path)
+    """JSON lines {"request_id": .., "predictions": [[..], ..]}, many requests to a file."""
+    line = F.concat(F.lit('{"request_id":'), "request_id", F.lit(',"predictions":'), "predictions", F.lit("}"))
+    lists.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    lines = read_table(spark, data_dir, "score_uploads")
-    prod = registry.production_models(read_table(spark, data_dir, "model_registry"))
-    return lines, prod, read_table(spark, data_dir, "model_tensors")
+def _inputs(spark: SparkSession, data_dir: str, store: ModelStore | None = None):
+    store = store or ModelStore(spark, data_dir)
+    return read_table(spark, data_dir, "score_uploads"), registry.production_models(store.registry()), store.tensors()
 
 
 def scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +85,22 @@ def skipped_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("n_windows"))
 
 
-def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted upload scored with its ticker's production model; JSON lists written per request."""
-    lines, prod, tensors = _inputs(spark, data_dir)
+def scoring_job(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Every accepted upload scored with its ticker's production model; JSON lists and skipped windows are written."""
+    lines, prod, tensors = _inputs(spark, data_dir, store)
     preds, skipped = score_uploads(lines, prod, tensors)
     out = run_dir(spark, "scoring")
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    written = spark.read.parquet(f"{out}/predictions")
-    skipped.write.mode("overwrite").parquet(f"{out}/skipped_windows")
+    preds.write.parquet(f"{out}/predictions")
+    skipped.write.parquet(f"{out}/skipped_windows")
     checks = uploads.validate_uploads(lines, prod)
-    checks.write.mode("overwrite").parquet(f"{out}/checks")
-    write_prediction_lists(prediction_lists(written, checks.where("accepted")), f"{out}/json")
-    return written
-
-
-def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, prod, tensors = _inputs(spark, data_dir)
-    preds, _ = score_uploads(lines, prod, tensors)
-    accepted = uploads.validate_uploads(lines, prod).where("accepted")
-    lists = prediction_lists(preds, accepted)
-    out = run_dir(spark, "prediction_lists")
-    write_prediction_lists(lists, out)
+    checks.write.parquet(f"{out}/checks")
+    write_prediction_lists(prediction_lists(preds, checks.where("accepted")), f"{out}/json")
+    return preds
+
+
+def write_predictions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """The JSON list of predictions of every accepted upload, also written as files."""
+    lines, prod, tensors = _inputs(spark, data_dir, store)
+    lists = prediction_lists(score_uploads(lines, prod, tensors)[0], uploads.validate_uploads(lines, prod).where("accepted"))
+    write_prediction_lists(lists, run_dir(spark, "prediction_lists"))
     return lists

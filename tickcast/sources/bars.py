@@ -136,19 +136,19 @@ def download_snapshot(bars: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """One CSV folder per snapshot, with the vendor's header names."""
+    """One CSV folder per run and snapshot, with the vendor's header names."""
     out = snapshots.select(
-        "snapshot",
+        "run_id", "snapshot",
         F.date_format("bar_date", "yyyy-MM-dd").alias(CSV_BAR_HEADER[0]),
         *[F.col(c).alias(h) for c, h in zip(BAR_VALUE_COLUMNS, CSV_BAR_HEADER[1:])],
     )
-    out.repartition("snapshot").write.mode("overwrite").partitionBy("snapshot").option("header", True).csv(path)
+    out.repartition("run_id").write.mode("overwrite").partitionBy("run_id", "snapshot").option("header", True).csv(path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     schema = ("Date string, Open double, High double, Low double, Close double, "
-              "`Adj Close` double, Volume bigint, snapshot string")
+              "`Adj Close` double, Volume bigint, run_id bigint, snapshot string")
     df = spark.read.schema(schema).option("header", True).csv(path)
     return df.select(
-        "snapshot", F.to_date("Date").alias("bar_date"),
+        "run_id", "snapshot", F.to_date("Date").alias("bar_date"),
         *[F.col(f"`{h}`").alias(c) for c, h in zip(BAR_VALUE_COLUMNS, CSV_BAR_HEADER[1:])])

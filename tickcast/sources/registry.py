@@ -14,6 +14,7 @@ from tickcast.session import ensure_checkpoint_dir
 
 PRODUCTION = "Production"
 STAGING = "Staging"
+ARCHIVED = "Archived"
 NO_STAGE = "None"
 
 

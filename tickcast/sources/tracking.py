@@ -108,7 +108,11 @@ def run_log(log: DataFrame) -> DataFrame:
                     F.col("n_epochs").cast("bigint"), "has_error", "first_logged_at", "last_logged_at")
 
 
-def append_log(rows: DataFrame, path: str) -> None:
-    """Append tracking rows (run_id, trial_id, step, kind, name, value, logged_at) to the log table."""
-    rows.select("run_id", "trial_id", "step", "kind", "name", "value", "logged_at") \
-        .write.mode("append").parquet(path)
+def log_rows(job: str, rows: DataFrame, kind: str, values: dict[str, F.Column], step: F.Column | None = None) -> DataFrame:
+    """One row of the tracking log for each named value that isn't NULL; ``rows`` has run_id and, for trials, trial_id."""
+    trial = F.col("trial_id") if "trial_id" in rows.columns else F.lit(None)
+    named = F.explode(F.array(*(F.struct(F.lit(n).alias("name"), v.cast("string").alias("value")) for n, v in values.items())))
+    found = rows.select("run_id", trial.cast("int").alias("trial_id"), (F.lit(None) if step is None else step).cast("int").alias("step"),
+                        F.lit(kind).alias("kind"), named.alias("v"))
+    return found.where("v.value is not null").select(
+        "run_id", "trial_id", "step", "kind", "v.name", "v.value", F.current_timestamp().cast("timestamp_ntz").alias("logged_at"), F.lit(job).alias("job"))
