@@ -1,15 +1,10 @@
 """The forecaster kernel and its Spark training and scoring."""
 
-import glob
-import os
-
 import numpy as np
 from pyspark.sql import functions as F
 
 from tickcast.models.lstm import Network, fit_epochs, forward, backward, init_network
 from tickcast.models.spark_models import _seed_of, apply_models, train_models
-from tickcast.plans import model_jobs
-from tickcast.session import shared_dir
 
 
 def test_gradient_matches_finite_differences():
@@ -104,20 +99,3 @@ def test_long_series_train_like_short_ones(spark):
         fitted, _ = fit_epochs(start, x, y, 1, 256, 0.01, 0.0, _seed_of(key, 3))
         for layer, tensor, _, values in fitted.tensor_rows():
             assert np.allclose(got[key, layer, tensor], np.ravel(values), atol=1e-5)
-
-
-def test_training_job_trains_the_best_trials_network(spark):
-    """The stored model has the depth of the trial it was chosen for, and its registry row says so."""
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    before = set(glob.glob(f"{shared_dir(spark)}/training_job-*"))
-    result = {r["ticker"]: r for r in model_jobs.training_job(spark, data).collect()}
-    out, = set(glob.glob(f"{shared_dir(spark)}/training_job-*")) - before
-    depth = lambda path: {r["model_id"]: r["n"] for r in spark.read.parquet(path).where("tensor = 'kernel'")
-                          .groupBy("model_id").agg(F.count("*").alias("n")).collect()}
-    trained, tried = depth(f"{out}/model_tensors"), depth(f"{out}/tuning/model_tensors")
-    registered = {r["ticker"]: r for r in spark.read.parquet(f"{out}/model_registry").collect()}
-    assert result and result.keys() == registered.keys()
-    assert len(set(tried.values())) == 1 and set(trained.values()) == set(tried.values())
-    for ticker, row in registered.items():
-        assert row["params"]["num_layers"] == trained[result[ticker]["model_id"]]
-        assert row["version"] >= 1

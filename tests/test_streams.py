@@ -1,33 +1,75 @@
-"""Stream state: replayed batches change nothing, and lost state is an error."""
+"""Stream state: replayed batches change nothing, split uploads are held, and lost state is an error."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from service import LANDING, NEAR, UPLOADS, model_row, upload, weekdays, write_service
 
+from tickcast.plans.scoring import scoring_job
 from tickcast.session import run_dir
+from tickcast.sources import registry
+from tickcast.sources.store import ModelStore
 from tickcast.sources.tables import read_table
 from tickcast.streaming.landing_stream import LandingStreamJob
-
-
-def _stored(spark, out):
-    tables = ("landed", "late", "files", "children", "tail", "models/batch_id=0/model_registry", "models/batch_id=0/model_tensors")
-    return {name: spark.read.parquet(f"{out}/{name}").drop("registered_at", "batch_id") for name in tables}
+from tickcast.streaming.scoring_stream import ScoringStreamJob
 
 
 def test_a_replayed_batch_leaves_equal_tables(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
-    out = run_dir(spark, "replay")
-    job = LandingStreamJob(out, models=lambda: (read_table(spark, data, "model_registry"), read_table(spark, data, "model_tensors")))
+    out, store = run_dir(spark, "replay"), ModelStore(spark, data, run_dir(spark, "models"))
+    job = LandingStreamJob(out, store=store)
     batch = read_table(spark, data, "retrain_landing")
+
+    def stored():
+        tables = {name: spark.read.parquet(f"{out}/{name}") for name in ("landed", "late", "files", "children", "tail")}
+        tables["children"] = tables["children"].withColumn("holdout_mse", F.round("holdout_mse", 9))  # sums depend on their order
+        tables |= {"registry": store.registry().drop("registered_at"), "tensors": store.tensors()}
+        return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
+
     job.process(batch, 0)
-    first = {name: sorted(map(str, df.collect())) for name, df in _stored(spark, out).items()}
+    first = stored()
     job.process(batch, 0)
-    assert {name: sorted(map(str, df.collect())) for name, df in _stored(spark, out).items()} == first
-    tables = _stored(spark, out)
-    registered = tables["models/batch_id=0/model_registry"].select("model_id")
-    assert registered.count() > 0
-    assert registered.join(tables["models/batch_id=0/model_tensors"], "model_id", "left_anti").isEmpty()
+    assert stored() == first and len(first["registry"]) > read_table(spark, data, "model_registry").count()
+    assert store.registry().join(store.tensors(), "model_id", "left_anti").isEmpty()
+
+
+def test_children_of_one_ticker_have_rising_versions(spark):
+    folder = run_dir(spark, "service")
+    lines = []
+    # Made-up files of 120 days each, one after the other.
+    days = weekdays(dt.date(2025, 1, 1), 240)
+    for i in (0, 1):
+        rows = [f"{d},{50 + k % 5}.0,1,1,1,1,7" for k, d in enumerate(days[120 * i : 120 * i + 120])]
+        path = f"landing/retrain/AAA/{days[120 * i + 119]:%Y%m%d}_1.csv"
+        lines.append([(path, dt.datetime(2025, 7 + i, 1), n, line) for n, line in enumerate(["Date,Open,High,Low,Close,Adj Close,Volume", *rows], 1)])
+    model = model_row("parent", "AAA", 1, 4, "Production", dt.datetime(2025, 1, 1), (40.0, 60.0))
+    write_service(spark, folder, models=[model], weights={"parent": NEAR}, landing=lines[0] + lines[1])
+    store = ModelStore(spark, folder)
+    job = LandingStreamJob(run_dir(spark, "children"), store=store)
+    for i, rows in enumerate(lines):
+        job.process(spark.createDataFrame(rows, LANDING), i)
+    models = sorted((r.version, r.parent_id, r.stage) for r in store.registry().collect())
+    assert models == [(4, None, "Production"), (5, "parent", "None"), (6, "parent", "None")]
+
+
+def test_uploads_are_scored_when_they_are_complete(spark):
+    folder, at = run_dir(spark, "service"), lambda d: dt.datetime(2025, 1, d)
+    values = [50 + i % 9 for i in range(75)]
+    first, split, last = upload(1, at(1), "AAA", values), upload(2, at(2), "AAA", values[::-1]), upload(3, at(3), "AAA", values)
+    model = model_row("m", "AAA", 1, 1, "Production", at(1), (40.0, 60.0))
+    write_service(spark, folder, models=[model], weights={"m": NEAR}, uploads=first + split + last)
+    store = ModelStore(spark, folder)
+    job = ScoringStreamJob(run_dir(spark, "scoring"), registry.production_models(store.registry()), store.tensors())
+    scored = lambda: {(r.request_id, r.pos): r.predicted for r in spark.read.parquet(f"{job.out}/predictions").collect()}
+    for i, lines in enumerate([first + split[:20], split[20:60], split[55:] + last]):
+        job.process(spark.createDataFrame(lines, UPLOADS), i)
+        assert {r for r, _ in scored()} == ({1} if i < 2 else {1, 2})
+    job.finish(spark)
+    want = {(r.request_id, r.pos): r.predicted for r in scoring_job(spark, folder).collect()}
+    assert scored() == pytest.approx(want) and len(want) == 75
 
 
 def test_missing_state_stops_the_stream(spark, data_root):
