@@ -2,10 +2,14 @@
 
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tickcast.llm.near_duplicates import drop_near_duplicates, near_duplicates, smallest_connected
+from tickcast.llm import near_duplicates as near
+from tickcast.llm import words as W
+from tickcast.llm.near_duplicates import FREQUENT, Shingles, drop_near_duplicates, near_duplicates, shingle_rarity, smallest_connected
 
 
 def shingles(text):
@@ -64,6 +68,16 @@ def test_copies_that_are_alike_only_through_their_source(spark):
     assert {r.group_id for r in near_duplicates(documents).collect()} == {0}
 
 
+def test_weights_do_not_depend_on_partitions(spark, data_root, monkeypatch):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    texts = [r.text for r in documents.select("text").collect()]
+    count = Counter(h for t in texts for h in Shingles.of(next(W.slices(pa.array([t], pa.string())))).hashes.tolist())
+    want = sorted(h for h, n in count.items() if n >= FREQUENT * len(texts))
+    for n, held in ((1, 1 << 21), (7, 5000), (200, 1 << 21)):
+        monkeypatch.setattr(near, "HELD_SHINGLES", held)
+        assert shingle_rarity(documents.repartition(n)).hashes.tolist() == want
+
+
 def test_long_chains_and_empty_tables(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = smallest_connected(links.union(spark.createDataFrame([(900, 905)], "a long, b long")))

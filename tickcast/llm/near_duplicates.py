@@ -9,6 +9,8 @@ with all other texts of its buckets.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 
 from tickcast.llm import words as W
 from tickcast.llm.batches import counted, stored, with_text_results
+from tickcast.session import ship_library
 from tickcast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -27,12 +30,14 @@ SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 16, 4
 #: How many neighbours in a bucket a text is compared with, and how large the parts are in which they are sought.
 NEIGHBOURS, BUCKET_PART = 3, 4096
-#: Bytes of text on each side of a block in which all texts are compared.
-BLOCK_BYTES = 4 << 20
+#: Most bytes of text, and texts, on each side of a block in which all texts are compared.
+BLOCK_BYTES, BLOCK_TEXTS = 4 << 20, 1024
 #: Shingles that a block compares in one matrix product.
 BLOCK_COLUMNS = 2048
-#: Document frequencies are known to within this part of all documents; rarer shingles weigh alike.
+#: Shingles in fewer than this part of all documents weigh alike.
 FREQUENT = 1 / 200
+#: Shingles that a task holds while it looks for frequent ones.
+HELD_SHINGLES = 1 << 21
 #: The rarest shingles weigh at most this much more than one in every document.
 RARE_WEIGHT = 1.5
 
@@ -94,16 +99,56 @@ class Rarity:
         return weights * found.counts
 
 
+def _perhaps_frequent(documents: DataFrame, text: str, total: int) -> np.ndarray:
+    """Hashes that include those of all shingles in at least the share FREQUENT of all documents.
+
+    A frequent shingle reaches the share among the documents of some task.  A task counts shingles and, when it holds
+    too many, forgets those that are still below the share.  It reports what may have reached it; what it doesn't report has at most
+    ``missed`` documents there.  So a shingle's reports, with ``missed`` of all other tasks, are at least its count.
+    """
+    below = lambda rows: max(math.ceil(FREQUENT * rows) - 1, 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts, waiting, held, dropped, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0, 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            new, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            both, where = np.unique(np.concatenate([hashes, new]), return_inverse=True)
+            return both, np.bincount(where, np.concatenate([counts, n]), len(both)).astype(np.int64)
+
+        for batch in batches:
+            for texts in W.slices(batch.column(0)):
+                waiting.append(Shingles.of(texts).hashes)
+                held, rows = held + len(waiting[-1]), rows + texts.rows
+                if held > HELD_SHINGLES:
+                    hashes, counts = merged()
+                    waiting, held = [], 0
+                    # All that is dropped of one shingle stays below its share.
+                    least = below(rows) - dropped
+                    hashes, counts, dropped = hashes[counts > least], counts[counts > least], dropped + least
+        hashes, counts = merged()
+        missed = below(rows)
+        many = counts + dropped > missed
+        # The row without a hash says what the task may have missed; reports count from there.
+        yield pa.RecordBatch.from_arrays([pa.array([None, *hashes[many].view(np.int64).tolist()], pa.int64()), pa.array([missed, *(counts[many] + dropped - missed).tolist()], pa.int64())], ["hash", "n"])
+
+    ship_library(documents.sparkSession)
+    found = stored(documents.select(text).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
+    missed = found.where("hash is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    perhaps = found.where(F.col("hash").isNotNull() & (F.col("n") + missed >= FREQUENT * total)).select("hash").toPandas()
+    return np.sort(perhaps["hash"].to_numpy(np.int64).view(np.uint64))
+
+
 def shingle_rarity(documents: DataFrame, text: str = "text") -> Rarity:
     """Weights from the document frequencies of shingles, counted over all documents.
 
-    Each batch reports the shingles in at least one of 200 of its documents.  A
-    sum of reports is too low by less than that share of the corpus, and as many
-    shingles as 200 documents hold is the most that can pass it, so the table
-    that all tasks get has a fixed bound.
+    A first pass finds the shingles that may be frequent, a second one counts them exactly, so the weights don't
+    depend on how the documents are partitioned.  As many shingles as 200 documents hold is the most that can be
+    frequent, so the table that all tasks get has a fixed bound.
     """
     total = documents.count()
-    counts = counted(documents, text, lambda texts: Shingles.of(texts).hashes, FREQUENT)
+    perhaps = documents.sparkSession.sparkContext.broadcast(_perhaps_frequent(documents, text, total))
+    counts = counted(documents, text, lambda texts: (found := Shingles.of(texts).hashes)[_is_in(perhaps.value, found)])
     table = counts.where(F.col("n") >= FREQUENT * total).toPandas()
     hashes = table["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -111,6 +156,11 @@ def shingle_rarity(documents: DataFrame, text: str = "text") -> Rarity:
     return Rarity(hashes[order], 1 + (RARE_WEIGHT - 1) * np.minimum(share, 1))
 
 
+def _is_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted table."""
+    return table[np.minimum(np.searchsorted(table, hashes), len(table) - 1)] == hashes if len(table) else np.zeros(len(hashes), bool)
+
+
 def band_hashes(found: Shingles, weights: np.ndarray, n_rows: int) -> np.ndarray:
     """A row of band hashes for each text that has words; zeros for the others."""
     bands = np.zeros((n_rows, BANDS), np.uint64)
@@ -220,11 +270,12 @@ def _remaining_links(grouped: DataFrame, rows: DataFrame, rarity: Broadcast, thr
     """
     members = grouped.select("doc", "bytes", "label", F.posexplode("bands").alias("band", "hash"))
     parts = members.groupBy("band", "hash", "label").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
-    mixed = parts.groupBy("band", "hash").agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "label")).alias("largest"), F.count("*").alias("labels"), F.sum("n").alias("n"))
+    mixed = parts.groupBy("band", "hash").agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "label", "n")).alias("largest"), F.count("*").alias("labels"), F.sum("n").alias("n"))
     # The first pass has compared all pairs of smaller buckets.
     mixed = mixed.where((F.col("labels") > 1) & (F.col("n") > NEIGHBOURS + 1))
-    many = lambda size: F.ceil(size / BLOCK_BYTES)
-    mixed = mixed.select("band", "hash", F.col("largest.label").alias("largest"), many(F.col("all")).alias("lefts"), many(F.col("all") - F.col("largest.bytes")).alias("rights"))
+    many = lambda size, n: F.greatest(F.ceil(size / BLOCK_BYTES), F.ceil(n / BLOCK_TEXTS))
+    outside = many(F.col("all") - F.col("largest.bytes"), F.col("n") - F.col("largest.n"))
+    mixed = mixed.select("band", "hash", F.col("largest.label").alias("largest"), many(F.col("all"), F.col("n")).alias("lefts"), outside.alias("rights"))
     members = members.join(mixed, ["band", "hash"])
     place = lambda salt, n: F.pmod(F.xxhash64("doc", F.lit(salt)), F.col(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
