@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tickcast.llm.packing import pack, packed_sequences, place_pieces, token_pieces
 
 TEXTS = [
-    None, "", " \n ", "Hello, world!", "it's 'tis we'll. x'll,'s ''", "ÉTÉ été Été…,", "a b c\x1cd", "<|endoftext|> end",
+    None, "", " \n ", "Hello, world!", "it's 'tis we'll. x'll,'s ''", "ÉTÉ été Été…,", "a b c\x1cd", "<|endoftext|> end", "one<|endoftext|>Two",
     "word " * 7001, "x" * 9000, "1,234.5-(6)!!??", "Hello, world!", "日本語 テキスト、です。", "A.B.C. 'a' \"b\" -- ---'",
 ]
 
@@ -24,7 +24,6 @@ def path(name):
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, file):
     tokenizer = Tokenizer.from_file(path(file))
-    tokenizer.encode_special_tokens = True
     documents = spark.createDataFrame([(i, t, 7) for i, t in enumerate(TEXTS)], "doc_id long, text string, length int")
     got = token_pieces(documents, path(file), capacity=512).toPandas().sort_values(["doc_id", "piece"])
     assert set(got.columns) == {"doc_id", "piece", "start", "length", "ids_crc32", "ids"}

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from tickcast.llm import words as W
 from tickcast.llm.batches import stored, with_text_results
-from tickcast.llm.tokens import TextTokenizer, token_arrays
+from tickcast.llm.tokens import text_tokenizer, token_arrays
 from tickcast.session import ship_library
 from tickcast.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def token_pieces(
         fields.append(StructField("ids", ArrayType(ArrayType(IntegerType()))))
 
     def start():
-        encode = TextTokenizer(tokenizer)
+        encode = text_tokenizer(tokenizer)
 
         def cut(batch: pa.RecordBatch) -> dict[str, object]:
             lengths, sums, firsts, ids = [], [], [0], []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,14 +24,14 @@ class TextTokenizer:
     Where it also parts ASCII letters from punctuation, words are cut there, and
     where it ignores case, words that differ only in it are the same.  Each of
     these is tried out first; a tokenizer without them gets whole texts.
-    Special tokens written in a text count as ordinary text.
+    Special tokens written in a text have their own ids, so texts near them are tokenized as a whole.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         one = lambda *texts: [i for t in texts for i in self._encode([t])[0]]
         self.by_word = one("ab  cd,\n\t12 ef") == one("ab", "cd,", "12", "ef")
         self.fold = one("THE Quick aBc") == one("the quick abc")
@@ -56,6 +58,10 @@ class TextTokenizer:
 
     def __call__(self, texts: W.Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end_id`` after each text, and the offsets of the texts in them."""
+        data = texts.data.tobytes()
+        if any(token in data for token in self.special):
+            found = [[*ids, end_id] for ids in self._encode([texts.text(i).decode("utf-8", "replace") for i in range(texts.rows)])]
+            return np.array([i for ids in found for i in ids], np.uint32), np.cumsum([0, *map(len, found)])
         breaks = None
         if self.cut:
             breaks = np.zeros(len(texts.data), bool)
@@ -68,7 +74,7 @@ class TextTokenizer:
             self._forget()
         new = [i for i, k in enumerate(keys) if k not in self.slots]
         if new:
-            data, at = texts.data.tobytes(), first[new]
+            at = first[new]
             spans = zip(found.starts[at].tolist(), found.ends[at].tolist())
             self._learn([keys[i] for i in new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
         slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which.ravel()]
@@ -78,5 +84,11 @@ class TextTokenizer:
         return ids, ends + np.arange(len(ends))
 
 
+@functools.cache
+def text_tokenizer(path: str) -> TextTokenizer:
+    """One tokenizer for all tasks of a worker, so that words are learned once."""
+    return TextTokenizer(path)
+
+
 def token_arrays(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
