@@ -52,21 +52,16 @@ def stored(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def counted(documents: DataFrame, text: str, hashes_of: Callable[[W.Texts], np.ndarray], share: float = 0.0) -> DataFrame:
+def counted(documents: DataFrame, text: str, hashes_of: Callable[[W.Texts], np.ndarray]) -> DataFrame:
     """``hash`` and ``n``: how often each number that ``hashes_of`` gives occurs in all texts.
 
-    Each batch is counted before anything is shuffled.  With ``share``, a batch
-    leaves out what occurs less often than that share of its rows, so a count is
-    too low by less than that share of all rows.
+    Each batch is counted before anything is shuffled.
     """
     field = StructType([StructField("hash", ArrayType(LongType())), StructField("n", ArrayType(LongType()))])
 
     def count(batch: pa.RecordBatch) -> dict[str, object]:
         found = np.concatenate([np.zeros(0, np.uint64), *(hashes_of(t) for t in W.slices(batch.column(text)))])
         hashes, counts = np.unique(found, return_counts=True)
-        if share:
-            many = counts >= max(2, share * batch.num_rows)
-            hashes, counts = hashes[many], counts[many]
         # The batch's counts go with its first row.
         ends = np.full(batch.num_rows + 1, len(hashes), np.int32)
         ends[0] = 0

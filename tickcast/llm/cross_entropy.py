@@ -47,6 +47,13 @@ def _words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes | _ONE, found.offsets
 
 
+def _block_words(column: pa.Array, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The words of many texts; splitting needs far more memory than hashes, so it takes a slice at a time."""
+    parts = [_words(part) for part in W.slices(column.slice(texts.first, texts.rows))]
+    starts = np.cumsum([0, *(len(words) for words, _ in parts)])
+    return np.concatenate([words for words, _ in parts]), np.concatenate([*(offsets[:-1] + at for at, (_, offsets) in zip(starts, parts)), starts[-1:]])
+
+
 def _pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the pairs of neighbouring words of one text, which are even, and where they start."""
     starts = W.gram_starts(offsets, 2)
@@ -134,7 +141,7 @@ def with_loss_difference(documents: DataFrame, model: PairModel, text: str = "te
         def code(batch: pa.RecordBatch) -> dict[str, object]:
             blocks, keys, ends, codes, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for texts in W.slices(batch.column(text), BLOCK_BYTES):
-                words, offsets = _words(texts)
+                words, offsets = _block_words(batch.column(text), texts)
                 distinct, own = np.unique(words, return_inverse=True)
                 pairs = np.unique(_pairs(words, offsets)[0])
                 # The block's words, and after them its pairs that may be in the model, go with its first row.
