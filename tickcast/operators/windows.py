@@ -7,9 +7,10 @@ last and written once.
 
 Positions are cut into runs of ``CHUNK_ROWS``; the last ``lookback`` rows of a
 run are also copied into the next one, so every frame lies inside one run.
-Window groups are then (key, run) with at most CHUNK_ROWS + lookback rows, and
-a single long series (one large upload, say) spreads over many tasks instead
-of landing in one.
+Window groups are then (key, run) with at most CHUNK_ROWS + lookback rows.  With
+``spread``, runs are dealt to tasks one by one, so a single long series (one large
+upload, say) is worked on by many; without it, Spark keeps a series together where
+it already lies in one partition, which is cheaper for short ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def past_values(value: str, keys, order: str, lookback: int = LOOKBACK):
 
 
 def sliding_windows(df: DataFrame, value: str, keys, order: str = "pos", lookback: int = LOOKBACK,
-                    with_label: bool = True, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                    with_label: bool = True, chunk_rows: int = CHUNK_ROWS, spread: bool = False) -> DataFrame:
     """Adds ``x`` (and ``y``) for every row with a full window of ``lookback`` rows before it.
 
     ``order`` must be a 0-based contiguous position within the partition, so that
@@ -40,6 +41,8 @@ def sliding_windows(df: DataFrame, value: str, keys, order: str = "pos", lookbac
     own = F.floor(F.col(order) / F.lit(chunk_rows))
     carried = F.pmod(F.col(order), F.lit(chunk_rows)) >= chunk_rows - lookback
     runs = df.withColumn("_run", F.explode(F.when(carried, F.array(own, own + 1)).otherwise(F.array(own))))
+    if spread:
+        runs = runs.repartition(*keys, "_run")
     out = (runs.withColumn("x", past_values(value, [*keys, "_run"], order, lookback))
            .where((F.col("_run") == own) & (F.col(order) >= lookback))
            .drop("_run"))

@@ -35,7 +35,7 @@ def accepted_windows(lines: DataFrame, production: DataFrame, lookback: int = LO
     For every pos i from 50 to n - 1 the window holds pos i-50..i-1, so no
     window ends at the last value.  NULL elements are kept.
     """
-    return sliding_windows(accepted_values(lines, production, lookback), "scaled", ["request_id"], "pos", lookback, with_label=False) \
+    return sliding_windows(accepted_values(lines, production, lookback), "scaled", ["request_id"], "pos", lookback, with_label=False, spread=True) \
         .select("request_id", "pos", "x", "ticker", "model_id", "data_min", "data_max")
 
 
