@@ -76,7 +76,7 @@ def test_passages_equal_a_plain_search(spark):
                 rest = rest[:a] + " " + rest[b:]
             assert len(words(rest)) == p.n_words - p.n_hit
     kept = drop_contaminated(documents, items)
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and {r.passages for r in kept.collect()} == {"x"}
     flagged = find_passages(documents, items).where(is_contaminated()).count()
     assert kept.count() == len(TEXTS) - flagged
 

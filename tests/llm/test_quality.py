@@ -27,3 +27,9 @@ def test_odd_texts(spark):
     assert all(1 >= a >= b >= 0 for a, b in (g.at_least for g in got)) and with_quality(documents.limit(0), model).count() == 0
     empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert keep_good(documents.selectExpr("1L as doc_id", "text"), empty).columns == ["doc_id", "text"]
+
+
+def test_kept_documents_are_unchanged(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    kept = keep_good(documents.selectExpr("*", "'mine' as quality"), labels).collect()
+    assert {r.quality for r in kept} == {"mine"}

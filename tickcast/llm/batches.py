@@ -46,6 +46,13 @@ def with_text_results(
     return table.mapInArrow(run, schema)
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``table`` has."""
+    while name.lower() in (c.lower() for c in table.columns):
+        name = f"_{name}"
+    return name
+
+
 def stored(table: DataFrame) -> DataFrame:
     """``table`` written to the shared checkpoint folder and read from there."""
     ensure_checkpoint_dir(table.sparkSession)

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import stored, with_text_results
+from tickcast.llm.batches import free_name, stored, with_text_results
 from tickcast.sources.tables import read_table
 
 PHRASE_WORDS = 13
-#: Text of test items that one search holds in memory; more items take more passes over the texts.
-PASS_BYTES = 64 << 20
+#: Text of test items that one search holds in memory, where it takes about a hundred times that room while it is
+#: built; more items take more passes over the texts.
+PASS_BYTES = 4 << 20
 SAMPLED = 8
 
 SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
@@ -269,7 +270,7 @@ def find_passages(
     for i in range(passes):
         rows = [(r["item"], r["text"]) for r in chosen.where(part == i).collect()]
         held = spark.sparkContext.broadcast(Phrases.of(rows, phrase_words))
-        earlier = f"{name}_before" if i else None
+        earlier = free_name(table, f"{name}_before") if i else None
         if earlier:
             table = stored(table).withColumnRenamed(name, earlier)
 
@@ -306,4 +307,5 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **columns: str) -> DataFrame:
     """The documents that aren't contaminated, unchanged."""
-    return find_passages(documents, items, **columns).where(~is_contaminated()).select(documents.columns)
+    name = free_name(documents, "passages")
+    return find_passages(documents, items, name=name, **columns).where(~is_contaminated(name)).select(documents.columns)

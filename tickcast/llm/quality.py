@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import with_text_results
+from tickcast.llm.batches import free_name, with_text_results
 from tickcast.sources.tables import read_table
 
 BINS = 1 << 22
@@ -166,9 +166,9 @@ def fit_document_quality(documents: DataFrame, labels: DataFrame, sample: int =
     return fit_grades(documents.select("doc_id", "text").join(chosen, "doc_id"))
 
 
-def is_good() -> Column:
+def is_good(name: str = "quality") -> Column:
     """Whether the highest grade is the likeliest side of its threshold."""
-    return F.col("quality.at_least")[GRADES - 2] >= 0.5
+    return F.col(f"{name}.at_least")[GRADES - 2] >= 0.5
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,4 +182,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are more likely good than not, unchanged."""
-    return with_quality(documents, fit_document_quality(documents, labels)).where(is_good()).select(documents.columns)
+    name = free_name(documents, "quality")
+    return with_quality(documents, fit_document_quality(documents, labels), name=name).where(is_good(name)).select(documents.columns)
