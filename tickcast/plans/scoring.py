@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.models.spark_models import forecast_series
+from tickcast.operators.alignment import best_alignments
 from tickcast.operators.scaling import inverse_expr, scale_expr
+from tickcast.operators.series import to_series
 from tickcast.operators.windows import LOOKBACK, has_null, sliding_windows
+from tickcast.plans.bar_jobs import merged_bars
 from tickcast.session import ensure_checkpoint_dir, run_dir
 from tickcast.sources import registry, uploads
 from tickcast.sources.store import ModelStore
@@ -104,3 +107,12 @@ def write_predictions(spark: SparkSession, data_dir: str, store: ModelStore | No
     lists = prediction_lists(score_uploads(lines, prod, tensors)[0], uploads.validate_uploads(lines, prod).where("accepted"))
     write_prediction_lists(lists, run_dir(spark, "prediction_lists"))
     return lists
+
+
+def identify_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker and days that each upload's prices come from, beside the ticker that the upload names."""
+    ensure_checkpoint_dir(spark)
+    lines = read_table(spark, data_dir, "score_uploads")
+    found = best_alignments(uploads.scan_scoring_input(lines).checkpoint(), to_series(merged_bars(spark, data_dir)).checkpoint())
+    named = lines.where("line_no = 1").groupBy("request_id").agg(F.max("ticker").alias("named"))
+    return found.join(named, "request_id", "left").select("request_id", "named", "ticker", "first_date", "last_date", "n_values", "n_matched")
