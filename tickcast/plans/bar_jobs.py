@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import BAR_VALUE_COLUMNS
-from tickcast.operators import outliers, profile, scaling, series, validate, windows
+from tickcast.operators import long_series, outliers, profile, scaling, series, validate, windows
 from tickcast.operators.series import EVAL
 from tickcast.plans.preparation import TrainingData, clean_train, raw_split, split_bars, training_data
 from tickcast.plans.reports import anomalies_json, profile_json, write_reports
@@ -89,10 +89,21 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.forward_fill(m.select("ticker", "bar_date", *BAR_VALUE_COLUMNS), BAR_VALUE_COLUMNS)
 
 
+def long_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of ``forward_fill`` with their positions, block by block, so that no task needs a whole series."""
+    m = merged_bars(spark, data_dir).select("ticker", "bar_date", *BAR_VALUE_COLUMNS)
+    return long_series.number_and_fill(m, BAR_VALUE_COLUMNS)
+
+
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.iqr_fences(series.to_series(merged_bars(spark, data_dir)))
 
 
+def large_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact fences of ``iqr_fences`` from counts of value ranges, so that no task needs all values of a ticker."""
+    return long_series.large_iqr_fences(series.to_series(merged_bars(spark, data_dir)))
+
+
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.approx_iqr_fences(series.to_series(merged_bars(spark, data_dir)))
 
