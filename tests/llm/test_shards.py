@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tickcast.llm.shards import assign_shards, write_shards
+from tickcast.llm.shards import assign_shards, document_shards, write_shards
 
 CASES = {
     "even": "select id as key, xxhash64(id) as group, 100 + id % 7 as size from range(6000)",
@@ -28,6 +28,21 @@ def test_sizes_are_near_equal_and_slots_gapless(spark, case):
     assert (small.groupby("group")["shard"].nunique() == 1).all()
 
 
+def test_small_groups_stay_whole_at_borders(spark):
+    # 250 groups of 40 rows in 5 shards: each group is a fiftieth of a shard.
+    got = assign_shards(spark.sql("select id as key, id % 250 as group, 10 as size from range(10000)"), 5)
+    assert got.groupBy("group").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    assert [r["count"] for r in got.groupBy("shard").count().collect()] == [2000] * 5
+
+
+def test_equal_documents_share_a_shard(spark, data_root):
+    got = document_shards(spark, f"{data_root}/sf0.01").toPandas()
+    equal = got.groupby(["text_crc32", "size"]).agg(size=("size", "sum"), shards=("shard", "nunique"))
+    assert (equal["shards"][equal["size"] <= got["size"].max()] == 1).all()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 24 and (sizes - sizes.mean()).abs().max() <= got["size"].max() + 0.02 * sizes.mean()
+
+
 def test_odd_rows(spark, tmp_path):
     assert assign_shards(spark.sql(CASES["even"]).limit(0), 3).count() == 0
     same = spark.createDataFrame([(None, None, None)] * 5 + [(1, 1, 0)] * 4, "group long, key long, size long")

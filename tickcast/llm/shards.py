@@ -21,6 +21,8 @@ RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 16
 #: A border is cut finer until a shard's size is off by at most this part of it.
 TOLERANCE = 0.0005
+#: Groups up to this part of a shard's size, or up to the size of the largest record, are never cut.
+WHOLE_GROUP = 0.02
 RANGE_ROWS = 1_000_000
 LOWEST = -(2**63)
 
@@ -57,11 +59,11 @@ def assign_shards(
     """``records`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     Shards are ranges of (``group``, ``key``), two integer columns, and the sums
-    of ``size`` are near equal.  Records of a group stay together unless a group
-    is larger than the precision of a border; then it is cut by ``key``.  NULL
-    counts as the lowest value, and a NULL size as 0.  Rows that are equal in
-    both columns can't be parted.  Columns named ``shard`` or ``slot`` are
-    replaced.  An empty table stays empty.
+    of ``size`` are near equal.  Records of a group stay together unless the group
+    is larger than a fiftieth of a shard and than the largest record; then it may
+    be cut by ``key``.  NULL counts as the lowest value, and a NULL size as 0.
+    Rows that are equal in both columns can't be parted.  Columns named ``shard``
+    or ``slot`` are replaced.  An empty table stays empty.
 
     The driver holds the splitters and one sum for each range: ``shards`` times
     32, or one for each million records if that is more.
@@ -77,7 +79,7 @@ def assign_shards(
             F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("size"),
         )
     )
-    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    total, largest, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
     wanted = max(shards * RANGES_PER_SHARD, n_rows // RANGE_ROWS)
     share, fill = max(total, 1) / shards, 2 * max(total, 1) / wanted
     splitters = np.zeros((0, 2), np.int64)
@@ -98,6 +100,10 @@ def assign_shards(
         below = above - ranges["size"]
         border = np.floor(above / share) > np.floor(below / share)
         alone = ranges["low"] == ranges["high"]
+        # A small group goes whole to the shard that holds its middle, so no border needs to cut it.
+        group_size = ranges["size"].where(alone, 0).groupby(ranges["low"]).transform("sum")
+        whole = alone & (group_size <= max(WHOLE_GROUP * share, largest))
+        border &= ~whole
         bad = (ranges["size"] > fill) | (border & (ranges["size"] > 2 * TOLERANCE * share))
         bad &= (ranges["rows"] > 1) & ~(alone & (ranges["low_key"] == ranges["high_key"]))
         bad &= ~pd.Series([pair in stuck for pair in zip(ranges["low"], ranges["low_key"])], index=ranges.index, dtype=bool)
@@ -127,7 +133,9 @@ def assign_shards(
         if len(splitters) == before:
             stuck.update(zip(cut["low"], cut["low_key"]))
         turn += 1
-    ranges["shard"] = np.clip(np.floor((below + ranges["size"] / 2) / share), 0, shards - 1).astype(int)
+    start = below.groupby(ranges["low"]).transform("min")
+    middle = (start + group_size / 2).where(whole, below + ranges["size"] / 2)
+    ranges["shard"] = np.clip(np.floor(middle / share), 0, shards - 1).astype(int)
     ranges["first"] = ranges.groupby("shard")["rows"].cumsum() - ranges["rows"]
     places = records.sparkSession.createDataFrame(
         [(int(r), int(s), int(f)) for r, s, f in zip(ranges["range"], ranges["shard"], ranges["first"])], "range long, shard int, first long"
