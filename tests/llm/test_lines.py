@@ -2,7 +2,7 @@
 
 import random
 
-from tickcast.llm.lines import EDIT_CHARACTERS, drop_repeated_lines, repeated_lines
+from tickcast.llm.lines import EDIT_CHARACTERS, document_lines, drop_repeated_lines, line_links, repeated_lines
 
 
 def one_edit(a, b):
@@ -46,5 +46,22 @@ def test_lines_equal_all_pairs(spark):
             assert i not in got
 
 
+def test_links_name_the_earlier_lines(spark):
+    # Made-up lines: a copy, lines one edit from the first, and two that are two edits apart.
+    first = "a line of some length"
+    texts = [first, f"{first}\n{first}!", f"{first}?\nsomething else", f"{first}!", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc, r.line, *r.earlier) for r in line_links(documents).collect()}
+    assert got == {(1, 0, 0, 0), (1, 1, 0, 0), (2, 0, 0, 0), (2, 0, 1, 1), (3, 0, 1, 1)}
+
+
+def test_every_document_has_its_links(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    got = document_lines(spark, folder).toPandas().set_index("doc_id")
+    assert len(got) == documents.count() and (got["n_links"] >= got["n_repeated"]).all()
+    assert got["n_repeated"].sum() == repeated_lines(documents).count() > 0
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

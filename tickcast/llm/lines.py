@@ -116,8 +116,13 @@ def _cut(batch: pa.RecordBatch) -> dict[str, object]:
     return {"text": kept}
 
 
-def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``line`` (from 0) of every line that repeats an earlier one, or is one edit from it.
+def line_links(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every line that repeats an earlier one, or is one edit from it, with that line.
+
+    ``doc`` and ``line`` (from 0) name the later line, ``earlier`` the same of the
+    other one.  A copy has one link, to the first line that equals it; first
+    lines have a link to each other first line that is one edit away, so no two
+    different lines lose theirs.
 
     Earlier means in a document with a smaller key, or further up in the same
     one.  All lines are judged as they are given, not by what others leave.
@@ -132,7 +137,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     lines = stored(found.select("doc", F.explode(F.arrays_zip("found.line", "found.hash", "found.halves")).alias("x")).select("doc", "x.*"))
     order = F.struct("doc", "line")
     firsts = stored(lines.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("n"), F.min("halves").alias("halves")))
-    repeats = lines.join(firsts.where("n > 1").select("hash", "first"), "hash").where(order != F.col("first")).select("doc", "line")
+    repeats = lines.join(firsts.where("n > 1").select("hash", "first"), "hash").where(order != F.col("first")).select("doc", "line", F.col("first").alias("earlier"))
 
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
@@ -148,7 +153,12 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     pairs = member.select("at", F.explode(F.filter("all", lambda x: x < F.col("at"))).alias("earlier")).distinct()
     earlier = texts.select(F.col("at").alias("earlier"), F.col("text").alias("earlier_text"))
     near = pairs.join(texts, "at").join(earlier, "earlier").where(F.levenshtein("text", "earlier_text", 1) == 1)
-    return repeats.union(near.select("at.*")).distinct()
+    return repeats.union(near.select("at.*", "earlier"))
+
+
+def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc`` and ``line`` of every line that has a link to an earlier one, once each (see ``line_links``)."""
+    return line_links(documents, key, text).select("doc", "line").distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,6 +177,13 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document that has any, the numbers of its lines that repeat an earlier line or nearly so."""
-    gone = repeated_lines(read_table(spark, data_dir, "documents"))
-    return gone.groupBy(F.col("doc").alias("doc_id")).agg(F.count("*").alias("n_repeated"), F.sort_array(F.collect_list("line")).alias("lines"))
+    """Of every document, how many lines repeat an earlier one or nearly so, their numbers, and their links.
+
+    A link gives the line's number and the document and number of the earlier line.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    link = F.struct("line", F.col("earlier.doc").alias("earlier_doc"), F.col("earlier.line").alias("earlier_line"))
+    links = line_links(documents).groupBy(F.col("doc").alias("doc_id")).agg(F.sort_array(F.collect_list(link)).alias("links"))
+    found = documents.select("doc_id").join(links, "doc_id", "left").select("doc_id", F.coalesce("links", F.array().cast(links.schema["links"].dataType)).alias("links"))
+    lines = F.array_distinct("links.line")
+    return found.select("doc_id", F.size(lines).cast("long").alias("n_repeated"), lines.alias("lines"), F.size("links").cast("long").alias("n_links"), "links")
