@@ -72,6 +72,11 @@ class ModelStore:
         given, added = read_table(self.spark, self.data_dir, "model_tensors"), self._added("model_tensors")
         return given if added is None else given.unionByName(added.drop("published"))
 
+    def pooled_scalers(self) -> DataFrame:
+        """The scalers of models that serve many tickers: model_id, ticker, data_min and data_max."""
+        added = self._added("pooled_scalers")
+        return self.spark.createDataFrame([], "model_id string, ticker string, data_min double, data_max double") if added is None else added.drop("published")
+
     def log(self) -> DataFrame:
         """All tracked parameters, metrics and inputs.
 
