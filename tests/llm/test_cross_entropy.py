@@ -5,11 +5,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickcast.llm.cross_entropy import PAIR_WEIGHT, document_scores, fit_pair_models, with_loss_difference
+from tickcast.llm import cross_entropy
+from tickcast.llm.cross_entropy import PAIR_WEIGHT, document_scores, with_loss_difference
 
 
-def test_losses_equal_a_plain_count(spark):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 20])
+def test_losses_equal_a_plain_count(spark, monkeypatch, block_bytes):
     corpus = ["a b a b c", "a B, c", None, "", "c c c", "only once", "a b " * 40]
     target = [corpus[0], corpus[1]]
     words = lambda t: re.findall("[a-z]+", (t or "").lower())
@@ -32,21 +35,25 @@ def test_losses_equal_a_plain_count(spark):
             out -= math.log(p)
         return out / max(len(own), 1)
 
-    model = fit_pair_models(table(target), table(corpus))
-    for r in with_loss_difference(table(corpus), model).collect():
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", block_bytes)
+    documents = table(corpus).withColumn("_BLOCK", F.lit("own"))
+    scored = with_loss_difference(documents, documents.where("doc_id < 2")).collect()
+    assert len(scored) == len(corpus)
+    for r in scored:
+        assert (r.text, r._BLOCK) == (corpus[r.doc_id], "own")
         assert r.loss.n_words == len(words(r.text))
         assert r.loss.target_loss == pytest.approx(loss(r.text, target))
         assert r.loss.corpus_loss == pytest.approx(loss(r.text, corpus))
-    nothing = fit_pair_models(table(corpus).limit(0), table(corpus).limit(0))
-    assert with_loss_difference(table(corpus), nothing).count() == len(corpus)
+    assert with_loss_difference(documents, documents.limit(0)).count() == len(corpus)
+    assert with_loss_difference(documents.limit(0), documents).count() == 0
 
 
 def test_rare_words_count_in_a_large_corpus(spark):
     # Made-up texts: two words that occur three times each, among 600,000 others.
     rare = ["zeta eta", "zeta eta", "zeta eta", "theta iota", "theta iota", "theta iota"]
-    corpus = spark.createDataFrame([(t,) for t in [*rare, *["a b c d e f " * 1000] * 100]], "text string")
-    target = spark.createDataFrame([(t,) for t in rare[:3]], "text string")
-    scored = with_loss_difference(corpus.limit(6), fit_pair_models(target, corpus)).collect()
+    texts = [*rare, *["a b c d e f " * 1000] * 100]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = with_loss_difference(corpus, corpus.where("doc_id < 3")).where("doc_id < 6").collect()
     loss = {r.text: r.loss.target_loss for r in scored}
     assert loss["zeta eta"] < loss["theta iota"] - 1
 

@@ -4,24 +4,26 @@ Two bigram models share one vocabulary and one way of smoothing: one of target
 texts and one of the whole corpus.  A document's score is its mean loss per word
 under the target model less that under the corpus model; the lower, the more it
 is like the target texts.
+
+Texts lie in blocks.  Each block sends its distinct words and word pairs with
+their counts to where those of the whole corpus are summed, and gets the sums
+back, so the models may grow with the corpus and no task holds all of them.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import counted, stored, with_text_results
-from tickcast.llm.passages import _has_mark, _marked
+from tickcast.llm.batches import free_name
+from tickcast.session import ship_library
 from tickcast.sources.tables import read_table
 
 #: Words and pairs are in the model if the corpus has at least so many of them.
@@ -29,7 +31,14 @@ LEAST_COUNT = 2
 PAIR_WEIGHT = 0.6
 #: Texts that are scored together, in bytes.
 BLOCK_BYTES = 16 << 20
+#: Rows that share one key are dealt to so many blocks.
+SPREAD = 16
 SCORE = StructType([StructField("n_words", LongType()), StructField("target_loss", DoubleType()), StructField("corpus_loss", DoubleType())])
+#: ``n`` hashes of one range, sorted, and what is counted of each, both packed.
+KEYS = StructType([StructField("block", LongType()), StructField("range", LongType()), StructField("n", LongType()), StructField("hashes", BinaryType()), StructField("counts", BinaryType())])
+#: ``words`` is about the words of a range and comes with one of its rows: how many distinct ones are in the
+#: model, how often these occur in target and corpus, and how often all do.
+COUNTS = StructType([*(f for f in KEYS if f.name != "hashes"), StructField("words", ArrayType(LongType()))])
 _ONE = np.uint64(1)
 
 
@@ -47,9 +56,9 @@ def _words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes | _ONE, found.offsets
 
 
-def _block_words(column: pa.Array, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of many texts; splitting needs far more memory than hashes, so it takes a slice at a time."""
-    parts = [_words(part) for part in W.slices(column.slice(texts.first, texts.rows))]
+    parts = [(np.zeros(0, np.uint64), np.zeros(1, np.int64)), *(_words(part) for part in W.slices(column))]
     starts = np.cumsum([0, *(len(words) for words, _ in parts)])
     return np.concatenate([words for words, _ in parts]), np.concatenate([*(offsets[:-1] + at for at, (_, offsets) in zip(starts, parts)), starts[-1:]])
 
@@ -60,39 +69,23 @@ def _pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return W.grams(words, 2)[starts] & ~_ONE, starts
 
 
-def _words_and_pairs(texts: W.Texts) -> np.ndarray:
-    words, offsets = _words(texts)
-    return np.concatenate([words, _pairs(words, offsets)[0]])
-
-
-def _n_words(documents: DataFrame, text: str) -> int:
-    """The number of words of all texts."""
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(numbers), codec="zstd", asbytes=True)
 
-    def count(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"n": np.concatenate([np.zeros(0, np.int64), *(np.diff(_words(t)[1]) for t in W.slices(batch.column(text)))])}
 
-    found = with_text_results(documents.select(text), "found", StructType([StructField("n", LongType())]), lambda: count, drop=(text,))
-    return found.agg(F.coalesce(F.sum("found.n"), F.lit(0))).first()[0]
+def _unpacked(data: bytes, shape: tuple[int, ...], kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * int(np.prod(shape)), codec="zstd"), kind).reshape(shape)
 
 
 @dataclass
-class PairModel:
-    """Counts of the known words and pairs in both tables of texts.
+class Losses:
+    """Chances of words and pairs by their counts in the target and the corpus.
 
-    ``counts`` (hash, target, corpus) grows with the corpus and stays in Spark.
-    ``others`` are the counts of all other words, and ``totals`` those of all
-    words, each with one more of every known word and of the others.
+    ``others`` are the counts of all words that aren't in the model, and
+    ``totals`` those of all words, with one more of every word in the model and
+    of the others.
     """
 
-    counts: DataFrame
-    others: np.ndarray
-    totals: np.ndarray
-
-
-@dataclass
-class Losses:
-    """Chances of words and pairs by their counts."""
-
     others: np.ndarray
     totals: np.ndarray
 
@@ -111,77 +104,92 @@ class Losses:
         return total / np.maximum(sizes, 1)[:, None]
 
 
-def fit_pair_models(target: DataFrame, corpus: DataFrame, text: str = "text") -> PairModel:
-    """Counts words and pairs of all texts of both tables; those that recur in the corpus are in the model.
+def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", name: str = "loss", drop: tuple[str, ...] = ()) -> DataFrame:
+    """``documents`` with a struct ``name``: the number of words and the mean loss of each text under both models.
+
+    The corpus is all ``documents``; the target texts are those whose ``key`` is
+    in the table ``target``.  NULL texts and texts without words have no words
+    and no loss.
 
     A word's chance is its share, with one more of each word.  A pair's chance
     mixes how often its first word is followed by the second with the chance of
     the second.  A word after one with which it makes no known pair has its own.
-    """
-    recurring = counted(corpus, text, _words_and_pairs).where(F.col("n") >= LEAST_COUNT).withColumnRenamed("n", "corpus")
-    in_target = counted(target, text, _words_and_pairs).withColumnRenamed("n", "target")
-    counts = stored(recurring.join(in_target, "hash", "left").select("hash", F.coalesce("target", F.lit(0)).alias("target"), "corpus"))
-    known = counts.where(F.col("hash").bitwiseAND(1) == 1).agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("corpus"), F.lit(0))).first()
-    totals = np.array([_n_words(target, text), _n_words(corpus, text)])
-    return PairModel(counts, totals - known[1:], totals + known[0] + 1)
+    Words and pairs are known if they recur in the corpus.
 
-
-def with_loss_difference(documents: DataFrame, model: PairModel, text: str = "text", name: str = "loss", drop: tuple[str, ...] = ()) -> DataFrame:
-    """``documents`` with a struct ``name``: the number of words and the mean loss of each text under both models.
-
-    NULL texts and texts without words have no words and no loss.  Texts are
-    scored in blocks: each looks up its distinct words and pairs in the model by
-    a join, so no task holds more of the model than a block needs.
+    Rows are dealt to blocks by key and by their place in ``documents``, which
+    should come from files or a checkpoint, not straight from a shuffle.
     """
-    marks = _marked(model.counts.select("hash"))
-
-    def start():
-        block = itertools.count(TaskContext.get().partitionId() << 32)
-
-        def code(batch: pa.RecordBatch) -> dict[str, object]:
-            blocks, keys, ends, codes, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for texts in W.slices(batch.column(text), BLOCK_BYTES):
-                words, offsets = _block_words(batch.column(text), texts)
-                distinct, own = np.unique(words, return_inverse=True)
-                pairs = np.unique(_pairs(words, offsets)[0])
-                # The block's words, and after them its pairs that may be in the model, go with its first row.
-                keys += [distinct, pairs[_has_mark(marks.value, pairs)]]
-                ends.append(np.full(texts.rows, sum(map(len, keys))))
-                blocks.append(np.full(texts.rows, next(block)))
-                codes.append(own.astype(np.int32))
-                sizes.append(np.diff(offsets))
-            as_lists = lambda ends, parts, view: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts).view(view)))
-            return {"block": np.concatenate(blocks), "keys": as_lists(np.concatenate(ends), keys, np.int64), "words": as_lists(np.cumsum(np.concatenate(sizes)), codes, np.int32)}
-
-        return code
-
-    fields = StructType([StructField("block", LongType()), StructField("keys", ArrayType(LongType())), StructField("words", ArrayType(IntegerType()))])
+    ship_library(documents.sparkSession)
     documents = documents.drop(*(c for c in documents.columns if c.lower() == name.lower()))
-    coded = stored(with_text_results(documents, "_coded", fields, start, drop))
-    kept = [c for c in coded.columns if c != "_coded"]
-    coded = coded.select(*kept, F.col("_coded.block").alias("_block"), F.col("_coded.keys").alias("_keys"), F.col("_coded.words").alias("_words"))
-    found = coded.select(F.col("_block").alias("block"), F.explode("_keys").alias("hash")).join(model.counts, "hash")
-    losses = Losses(model.others, model.totals)
+    kept = [c for c in documents.columns if c not in drop]
+    block = free_name(documents, "_block")
+    n_blocks = (documents.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
+    width = np.uint64(((1 << 64) - 1) // n_blocks)
+    block_of = lambda place: F.pmod(F.xxhash64(key, place), F.lit(n_blocks)).alias(block)
+    place = F.monotonically_increasing_id()
+    rows = documents.select("*", block_of(F.when(F.col(key).isNull(), place).otherwise(place % SPREAD)))
+    # A target key goes to each block that may hold rows of it.
+    places = F.explode(F.array(*(F.lit(i).cast("long") for i in range(SPREAD)))).alias(free_name(documents, "_place"))
+    chosen = target.select(F.col(key).cast(documents.schema[key].dataType).alias(key)).dropna().distinct().select(key, places)
+    chosen = chosen.select(key, block_of(F.col(chosen.columns[1])))
+
+    def keys_of(rows: pa.Table, chosen: pa.Table) -> pa.Table:
+        words, offsets = _block_words(rows[text].combine_chunks())
+        pairs, starts = _pairs(words, offsets)
+        in_target = np.repeat(pc.is_in(rows[key], chosen[key].combine_chunks()).to_numpy(), np.diff(offsets))
+        hashes, own = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        counts = np.stack([np.bincount(own[np.concatenate([in_target, in_target[starts]])], minlength=len(hashes)), np.bincount(own, minlength=len(hashes))])
+        ranges, first = np.unique(hashes // width, return_index=True)
+        parts = list(zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)]))
+        # Sorted hashes of one range lie close together, so their distances take less room.
+        columns = [
+            rows[block].to_pylist()[:1] * len(parts),
+            [i for i, _, _ in parts],
+            [b - a for _, a, b in parts],
+            [_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+            [_packed(counts[:, a:b]) for _, a, b in parts],
+        ]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()] * 2)], KEYS.names)
+
+    def total(keys: pa.Table) -> pa.Table:
+        sizes = keys["n"].to_pylist()
+        hashes = np.concatenate([np.cumsum(_unpacked(h, (n,), np.uint64), dtype=np.uint64) for h, n in zip(keys["hashes"].to_pylist(), sizes)])
+        counts = np.concatenate([_unpacked(c, (2, n)) for c, n in zip(keys["counts"].to_pylist(), sizes)], axis=1)
+        distinct, own = np.unique(hashes, return_inverse=True)
+        sums = np.stack([np.bincount(own, c, len(distinct)) for c in counts]).astype(np.int64)
+        words, known = distinct & _ONE == _ONE, sums[1] >= LEAST_COUNT
+        about = [int((words & known).sum()), *sums[:, words & known].sum(1).tolist(), *sums[:, words].sum(1).tolist()]
+        sums[:, ~known] = 0
+        ends = np.cumsum([0, *sizes])
+        found = pa.array([_packed(sums[:, own[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary())
+        about = pa.array([about, *[None] * (len(keys) - 1)], pa.list_(pa.int64()))
+        return keys.select(["block", "range", "n"]).append_column("counts", found).append_column("words", about)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        keys = rows["_keys"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        own = rows["_words"].combine_chunks()
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(own).to_numpy())]).astype(np.int64)
-        hashes = found["hash"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        counts = np.stack([found["target"].to_numpy(), found["corpus"].to_numpy()], 1)[order]
-        mean = losses.mean(keys[own.flatten().to_numpy()], offsets, hashes[order], counts)
+        words, offsets = _block_words(rows[text].combine_chunks())
+        hashes = np.unique(np.concatenate([words, _pairs(words, offsets)[0]]))
+        n_known, *sums = found["words"][0].as_py() if len(found) else [0] * 5
+        losses = Losses(np.array(sums[2:]) - sums[:2], np.array(sums[2:]) + n_known + 1)
+        found = found.take(pc.sort_indices(found["range"]))
+        parts = [_unpacked(c, (2, n)) for c, n in zip(found["counts"].to_pylist(), found["n"].to_pylist())]
+        counts = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1).T
+        known = counts[:, 1] > 0
+        mean = losses.mean(words, offsets, hashes[known], counts[known])
         columns = [pa.array(np.diff(offsets)), pa.array(mean[:, 0]), pa.array(mean[:, 1])]
         return rows.select(kept).append_column(name, pa.StructArray.from_arrays(columns, SCORE.names))
 
-    schema = StructType([*(coded.schema[c] for c in kept), StructField(name, SCORE)])
-    return coded.groupBy("_block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
+    # All uses of the blocks and of the ranges read the same two exchanges.
+    blocks = rows.groupBy(block)
+    sums = blocks.cogroup(chosen.groupBy(block)).applyInArrow(keys_of, KEYS).groupBy("range").applyInArrow(total, COUNTS)
+    words = sums.agg(F.array(*(F.sum(F.col("words")[i]) for i in range(5)))).scalar()
+    sums = sums.withColumn("words", words)
+    schema = StructType([*(documents.schema[c] for c in kept), StructField(name, SCORE)])
+    return blocks.cogroup(sums.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus (a lower score is more)."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    model = fit_pair_models(documents.join(good, "doc_id"), documents)
-    scored = with_loss_difference(documents, model, drop=("text",))
+    good = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    scored = with_loss_difference(documents, good, drop=("text",))
     return scored.select("doc_id", "loss.*", (F.col("loss.target_loss") - F.col("loss.corpus_loss")).alias("score"))
