@@ -16,13 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import free_name
+from tickcast.llm.batches import counted, free_name
 from tickcast.session import ship_library
 from tickcast.sources.tables import read_table
 
@@ -31,14 +30,10 @@ LEAST_COUNT = 2
 PAIR_WEIGHT = 0.6
 #: Texts that are scored together, in bytes.
 BLOCK_BYTES = 16 << 20
-#: Rows that share one key are dealt to so many blocks.
-SPREAD = 16
 SCORE = StructType([StructField("n_words", LongType()), StructField("target_loss", DoubleType()), StructField("corpus_loss", DoubleType())])
 #: ``n`` hashes of one range, sorted, and what is counted of each, both packed.
 KEYS = StructType([StructField("block", LongType()), StructField("range", LongType()), StructField("n", LongType()), StructField("hashes", BinaryType()), StructField("counts", BinaryType())])
-#: ``words`` is about the words of a range and comes with one of its rows: how many distinct ones are in the
-#: model, how often these occur in target and corpus, and how often all do.
-COUNTS = StructType([*(f for f in KEYS if f.name != "hashes"), StructField("words", ArrayType(LongType()))])
+COUNTS = StructType([f for f in KEYS if f.name != "hashes"])
 _ONE = np.uint64(1)
 
 
@@ -58,7 +53,7 @@ def _words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _block_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of many texts; splitting needs far more memory than hashes, so it takes a slice at a time."""
-    parts = [(np.zeros(0, np.uint64), np.zeros(1, np.int64)), *(_words(part) for part in W.slices(column))]
+    parts = [_words(part) for part in W.slices(column)]
     starts = np.cumsum([0, *(len(words) for words, _ in parts)])
     return np.concatenate([words for words, _ in parts]), np.concatenate([*(offsets[:-1] + at for at, (_, offsets) in zip(starts, parts)), starts[-1:]])
 
@@ -104,6 +99,18 @@ class Losses:
         return total / np.maximum(sizes, 1)[:, None]
 
 
+def _fit_losses(documents: DataFrame, target: DataFrame, text: str) -> Losses:
+    """Counts the words of all texts and of the target texts."""
+    words = lambda texts: _words(texts)[0]
+    corpus = counted(documents, text, words).select("hash", F.lit(0).alias("target"), F.col("n").alias("corpus"))
+    chosen = counted(target, text, words).select("hash", F.col("n").alias("target"), F.lit(0).alias("corpus"))
+    both = corpus.union(chosen).groupBy("hash").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+    rare = F.col("corpus") < LEAST_COUNT
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    n_known, *sums = both.agg(F.count_if(~rare), *(total(F.when(rare, F.col(c))) for c in ("target", "corpus")), total("target"), total("corpus")).first()
+    return Losses(np.array(sums[:2]), np.array(sums[2:]) + n_known + 1)
+
+
 def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", name: str = "loss", drop: tuple[str, ...] = ()) -> DataFrame:
     """``documents`` with a struct ``name``: the number of words and the mean loss of each text under both models.
 
@@ -116,34 +123,31 @@ def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "do
     the second.  A word after one with which it makes no known pair has its own.
     Words and pairs are known if they recur in the corpus.
 
-    Rows are dealt to blocks by key and by their place in ``documents``, which
-    should come from files or a checkpoint, not straight from a shuffle.
+    Rows are dealt to blocks by their place in ``documents``, which should
+    therefore come from files or a checkpoint, not straight from a shuffle.
     """
     ship_library(documents.sparkSession)
     documents = documents.drop(*(c for c in documents.columns if c.lower() == name.lower()))
     kept = [c for c in documents.columns if c not in drop]
-    block = free_name(documents, "_block")
+    block, chosen, own_key = (free_name(documents, n) for n in ("_block", "_chosen", "_key"))
     n_blocks = (documents.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
+    keys = target.select(F.col(key).cast(documents.schema[key].dataType).alias(own_key)).distinct()
+    dealt = documents.withColumn(block, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)))
+    rows = dealt.join(keys, F.col(key) == F.col(own_key), "left").withColumn(chosen, F.col(own_key).isNotNull()).drop(own_key)
+    losses = _fit_losses(documents, rows.where(chosen), text)
     width = np.uint64(((1 << 64) - 1) // n_blocks)
-    block_of = lambda place: F.pmod(F.xxhash64(key, place), F.lit(n_blocks)).alias(block)
-    place = F.monotonically_increasing_id()
-    rows = documents.select("*", block_of(F.when(F.col(key).isNull(), place).otherwise(place % SPREAD)))
-    # A target key goes to each block that may hold rows of it.
-    places = F.explode(F.array(*(F.lit(i).cast("long") for i in range(SPREAD)))).alias(free_name(documents, "_place"))
-    chosen = target.select(F.col(key).cast(documents.schema[key].dataType).alias(key)).dropna().distinct().select(key, places)
-    chosen = chosen.select(key, block_of(F.col(chosen.columns[1])))
-
-    def keys_of(rows: pa.Table, chosen: pa.Table) -> pa.Table:
+
+    def keys_of(rows: pa.Table) -> pa.Table:
         words, offsets = _block_words(rows[text].combine_chunks())
         pairs, starts = _pairs(words, offsets)
-        in_target = np.repeat(pc.is_in(rows[key], chosen[key].combine_chunks()).to_numpy(), np.diff(offsets))
+        in_target = np.repeat(rows[chosen].to_numpy(), np.diff(offsets))
         hashes, own = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         counts = np.stack([np.bincount(own[np.concatenate([in_target, in_target[starts]])], minlength=len(hashes)), np.bincount(own, minlength=len(hashes))])
         ranges, first = np.unique(hashes // width, return_index=True)
         parts = list(zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)]))
         # Sorted hashes of one range lie close together, so their distances take less room.
         columns = [
-            rows[block].to_pylist()[:1] * len(parts),
+            [rows[block][0].as_py()] * len(parts),
             [i for i, _, _ in parts],
             [b - a for _, a, b in parts],
             [_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for _, a, b in parts],
@@ -157,20 +161,15 @@ def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "do
         counts = np.concatenate([_unpacked(c, (2, n)) for c, n in zip(keys["counts"].to_pylist(), sizes)], axis=1)
         distinct, own = np.unique(hashes, return_inverse=True)
         sums = np.stack([np.bincount(own, c, len(distinct)) for c in counts]).astype(np.int64)
-        words, known = distinct & _ONE == _ONE, sums[1] >= LEAST_COUNT
-        about = [int((words & known).sum()), *sums[:, words & known].sum(1).tolist(), *sums[:, words].sum(1).tolist()]
-        sums[:, ~known] = 0
+        sums[:, sums[1] < LEAST_COUNT] = 0
         ends = np.cumsum([0, *sizes])
         found = pa.array([_packed(sums[:, own[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary())
-        about = pa.array([about, *[None] * (len(keys) - 1)], pa.list_(pa.int64()))
-        return keys.select(["block", "range", "n"]).append_column("counts", found).append_column("words", about)
+        return keys.select(["block", "range", "n"]).append_column("counts", found)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         words, offsets = _block_words(rows[text].combine_chunks())
         hashes = np.unique(np.concatenate([words, _pairs(words, offsets)[0]]))
-        n_known, *sums = found["words"][0].as_py() if len(found) else [0] * 5
-        losses = Losses(np.array(sums[2:]) - sums[:2], np.array(sums[2:]) + n_known + 1)
-        found = found.take(pc.sort_indices(found["range"]))
+        found = found.sort_by("range")
         parts = [_unpacked(c, (2, n)) for c, n in zip(found["counts"].to_pylist(), found["n"].to_pylist())]
         counts = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1).T
         known = counts[:, 1] > 0
@@ -178,11 +177,9 @@ def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "do
         columns = [pa.array(np.diff(offsets)), pa.array(mean[:, 0]), pa.array(mean[:, 1])]
         return rows.select(kept).append_column(name, pa.StructArray.from_arrays(columns, SCORE.names))
 
-    # All uses of the blocks and of the ranges read the same two exchanges.
+    # Both uses of the blocks read one and the same exchange.
     blocks = rows.groupBy(block)
-    sums = blocks.cogroup(chosen.groupBy(block)).applyInArrow(keys_of, KEYS).groupBy("range").applyInArrow(total, COUNTS)
-    words = sums.agg(F.array(*(F.sum(F.col("words")[i]) for i in range(5)))).scalar()
-    sums = sums.withColumn("words", words)
+    sums = blocks.applyInArrow(keys_of, KEYS).groupBy("range").applyInArrow(total, COUNTS)
     schema = StructType([*(documents.schema[c] for c in kept), StructField(name, SCORE)])
     return blocks.cogroup(sums.groupBy("block")).applyInArrow(score, schema)
 
