@@ -99,3 +99,17 @@ def test_long_series_train_like_short_ones(spark):
         fitted, _ = fit_epochs(start, x, y, 1, 256, 0.01, 0.0, _seed_of(key, 3))
         for layer, tensor, _, values in fitted.tensor_rows():
             assert np.allclose(got[key, layer, tensor], np.ravel(values), atol=1e-5)
+
+
+def test_memory_of_an_earlier_batch_is_used_again():
+    rng, net = np.random.default_rng(2), init_network(5, 2, seed=1)
+    x, other, dy = rng.random((4, 9)), rng.random((4, 9)), rng.random(4)
+    want, cache = forward(net, x, 0.3, np.random.default_rng(6), keep_cache=True)
+    grads = backward(net, cache, dy)
+    _, spare = forward(net, other, 0.3, rng, keep_cache=True)
+    backward(net, spare, dy)
+    got, cache = forward(net, x, 0.3, np.random.default_rng(6), keep_cache=True, spare=spare)
+    assert np.shares_memory(cache[0][1][1], spare[0][1][1]) and np.array_equal(got, want)
+    assert all(np.array_equal(a, b) for a, b in zip(backward(net, cache, dy), grads))
+    # a last, smaller batch gets memory of its own
+    assert np.allclose(forward(net, x[:3], keep_cache=True, spare=cache)[0], forward(net, x[:3]))
