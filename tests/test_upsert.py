@@ -27,3 +27,19 @@ def test_upsert_rewrites_only_touched_tickers(spark):
     got = sorted((r["ticker"], r["bar_date"], r["open"], r["run_id"]) for r in table.collect())
     assert got == [("A", D, 5.0, 3), ("A", D + dt.timedelta(days=1), 6.0, 3), ("B", D, 2.0, 2)]
     assert {f: os.path.getmtime(f) for f in glob.glob(f"{path}/ticker=B/*.parquet")} == b_files
+
+
+def test_each_ticker_is_written_as_one_file(spark):
+    days = [D + dt.timedelta(days=i) for i in range(28)]
+    runs = spark.createDataFrame([(i, "training", t, D, D + dt.timedelta(days=28), dt.datetime(2024, 2, 1), "success") for i, t in enumerate("AB")], RUNS)
+    bars = spark.createDataFrame([(i, t, d, 1.0, 1.0, 1.0, 1.0, 1.0, 1) for i, t in enumerate("AB") for d in days], BARS)
+    path = run_dir(spark, "merged-test") + "/bars"
+    # small tables would otherwise end up in one task
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = bar_source.upsert_merged_bars(spark, bars, runs, path)
+        assert table.count() == 40 and len(glob.glob(f"{path}/ticker=*/*.parquet")) == 2
+        bar_source.upsert_merged_bars(spark, bars, runs, path, existing=table)
+        assert len(glob.glob(f"{path}/ticker=*/*.parquet")) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
