@@ -186,3 +186,18 @@ def test_gate(spark):
     from tickcast.plans.evaluation import gate
     df = spark.createDataFrame([(2.0, 1.0), (2.0, 2.0), (2.0, 3.0), (None, 5.0)], "p double, c double")
     assert [r[0] for r in df.select(gate(F.col("p"), F.col("c"))).collect()] == [True, False, False, True]
+
+
+def test_scores_are_worked_out_once_for_the_curve(spark):
+    from tickcast.plans.evaluation import roc_auc
+
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def score(batches):
+        for b in batches:
+            n_scored.add(len(b))
+            yield b.assign(score=b["id"] / 10, label=b["id"] > 4)
+
+    scored = spark.range(10).mapInPandas(score, "id long, score double, label boolean").withColumn("model_id", F.lit("a"))
+    row = roc_auc(scored, ["model_id"]).first()
+    assert (row["auc"], row["n_positive"], row["n_negative"]) == (1.0, 5, 5) and n_scored.value == 10
