@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tickcast.operators.alignment import NEAR, best_alignments
+from tickcast.operators.alignment import NEAR, best_alignments, possible_places
 from tickcast.plans.bar_jobs import to_series
 from tickcast.plans.file_jobs import scan_scoring_input
 from tickcast.plans.scoring import identify_uploads
@@ -70,3 +70,22 @@ def test_ties_gaps_and_short_runs(spark):
     want = best_of_all_places(values, series)
     assert len(got) == len(want) > 20 and {tuple(r) for r in got} == want
     assert best_alignments(spark.createDataFrame([], VALUES), spark.createDataFrame(series, SERIES)).count() == 0
+
+
+def test_long_runs_of_common_prices(spark):
+    rng = np.random.default_rng(8)
+    # Made-up prices: every series has the same few, in another order.
+    prices = {f"T{i}": [float(p) for p in rng.integers(100, 130, 80) / 10] for i in range(12)}
+    series = [(t, dt.date(2024, 1, 1) + dt.timedelta(i), p) for t, row in prices.items() for i, p in enumerate(row)]
+    values = []
+    for request in range(24):
+        start, size = int(rng.integers(0, 40)), int(rng.integers(17, 40))
+        known = [p for p in range(size) if request % 3 or p != size // 2]
+        missed = set(known[1::2]) if request % 2 else set(known[:len(known) // 2])
+        values += [(request, p, 900.0 if p in missed else prices[f"T{request % 12}"][start + p] + float(rng.integers(-5, 6)) / 1000) for p in known]
+    runs, bars = spark.createDataFrame(values, VALUES), spark.createDataFrame(series, SERIES)
+    want = best_of_all_places(values, series)
+    assert len(want) == 24 and {tuple(r) for r in best_alignments(runs, bars).collect()} == want
+    # single prices would leave hundreds of places to compare
+    numbered = bars.selectExpr("ticker", "datediff(bar_date, date'2024-01-01') pos", "value")
+    assert 24 <= possible_places(runs, numbered).count() < 100

@@ -1,14 +1,15 @@
 """Finding where a run of values comes from: the series and the place that it fits best.
 
-Values are looked up by price among all series.  Common prices would find many
-bars each, so only the rarer values of a run are looked up first: as a fit must
-match half of all values, it matches some of any larger part.  The places found
-so are then compared value by value.
+A single price is found in many series, and in the more the more series there
+are.  So pairs of values at most two places apart are looked up: a fit matches
+half of all values, which can't all lie further apart.  Only in runs that are
+very short or lack many values they can; there, single values are looked up, the
+rarer ones first.  The places found so are then compared value by value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.operators.series import row_position
@@ -24,8 +25,42 @@ def _cell(value):
     return F.rint(value / F.lit(NEAR * 1.2))
 
 
+def _pairs(df: DataFrame, key: str, cells) -> DataFrame:
+    """A row with a ``number`` for every two known values at most two places apart; ``cells`` gives those of one value."""
+    order = Window.partitionBy(key).orderBy("pos")
+    later = (F.struct((F.lead("pos", n).over(order) - F.col("pos")).cast("bigint").alias("apart"), F.lead("value", n).over(order).alias("next_value")) for n in (1, 2))
+    pairs = df.withColumn("later", F.array(*later)).withColumn("later", F.explode("later")).select(*df.columns, "later.*").where("apart <= 2")
+    pairs = pairs.withColumn("cell", F.explode(cells(F.col("value")))).withColumn("next_cell", F.explode(cells(F.col("next_value"))))
+    return pairs.withColumn("number", F.xxhash64("apart", "cell", "next_cell"))
+
+
+def places_of_pairs(values: DataFrame, series: DataFrame) -> DataFrame:
+    """Places (request_id, ticker, place) where at least ``least`` pairs of a run's values match."""
+    cell = lambda value: F.floor(value / F.lit(NEAR * 4))
+    # a little more than NEAR, so that rounding loses nothing
+    around = lambda value: F.array_distinct(F.array(cell(value - F.lit(NEAR * 1.01)), cell(value + F.lit(NEAR * 1.01))))
+    bars = _pairs(series.select("ticker", "pos", "value"), "ticker", lambda value: F.array(cell(value))).select(
+        "ticker", F.col("pos").alias("bar"), F.col("value").alias("price"), F.col("next_value").alias("next_price"), "number")
+    near = (F.abs(F.col("value") - F.col("price")) < NEAR) & (F.abs(F.col("next_value") - F.col("next_price")) < NEAR)
+    met = _pairs(values, "request_id", around).select("request_id", "pos", "value", "next_value", "least", "number").join(bars, "number").where(near)
+    places = met.groupBy("request_id", "ticker", (F.col("bar") - F.col("pos")).alias("place"))
+    return places.agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select("request_id", "ticker", "place")
+
+
 def possible_places(values: DataFrame, series: DataFrame) -> DataFrame:
-    """Places (request_id, ticker, place) that may match half of a run's values; all that do are among them."""
+    """Places (request_id, ticker, place) that may match half of a run's values; all that do are among them.
+
+    Of n values, m match, at least half.  At most (n - m) / 2 of the m - 1 steps from one match to the next are longer
+    than two values, and each unknown value makes at most one more step too long.  The rest are pairs that match.
+    """
+    n = F.count("*")
+    unknown = F.max("pos") - F.min("pos") + 1 - n
+    sized = values.join(values.groupBy("request_id").agg(F.ceil(1.5 * F.ceil(n / 2) - n / 2 - 1 - unknown).alias("least")), "request_id")
+    return places_of_pairs(sized.where("least >= 1"), series).unionByName(places_of_values(sized.where("least < 1").drop("least"), series))
+
+
+def places_of_values(values: DataFrame, series: DataFrame) -> DataFrame:
+    """Places (request_id, ticker, place) that may match half of a run's values, found by its rarer values."""
     values = values.withColumn("cell", _cell(F.col("value")))
     bars = series.select("ticker", F.col("pos").alias("bar"), F.col("value").alias("price"), _cell(F.col("value")).alias("cell"))
     common = bars.groupBy("cell").agg(F.count("*").alias("n_bars"))
