@@ -71,6 +71,14 @@ def test_spark_scoring_matches_local_forward(spark):
     assert max(abs(got[i] - want[i]) for i in range(len(x))) < 1e-9
 
 
+def test_mean_errors_need_no_double_precision(spark):
+    net, (x, y) = init_network(40, 3, seed=2), _sine_windows(300)
+    w = spark.createDataFrame([(i, "m", [float(v) for v in row]) for i, row in enumerate(x)], "pos long, model_id string, x array<double>")
+    exact, quick = (dict(apply_models(w, _tensor_frame(spark, "m", net), ["pos"], single=s).select("pos", "z").collect()) for s in (False, True))
+    errors = [np.mean([(found[i] - y[i]) ** 2 for i in range(len(y))]) for found in (exact, quick)]
+    assert exact != quick and abs(errors[0] - errors[1]) < 1e-6 * errors[0]
+
+
 def test_spark_training_is_partition_independent(spark):
     x, y = _sine_windows(300)
     w = spark.createDataFrame([("k", i, [float(v) for v in row], float(t)) for i, (row, t) in enumerate(zip(x, y))],
