@@ -58,6 +58,20 @@ def test_rare_words_count_in_a_large_corpus(spark):
     assert loss["zeta eta"] < loss["theta iota"] - 1
 
 
+def test_texts_are_shuffled_once(spark):
+    corpus = spark.createDataFrame([(1, "a b"), (1, "a c"), (None, "a b"), (None, None), (2, "b a")], "doc_id long, text string")
+    target = spark.createDataFrame([(1,), (1,), (None,), (7,)], "doc_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = with_loss_difference(corpus, target)
+        assert sorted(r.loss.n_words for r in scored.collect()) == [0, 2, 2, 2, 2]
+        plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" not in plan and "ReusedExchange" in plan
+
+
 def test_good_documents_score_lower(spark, data_root):
     scores = document_scores(spark, f"{data_root}/sf0.01").toPandas().set_index("doc_id")["score"]
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").toPandas().set_index("doc_id")

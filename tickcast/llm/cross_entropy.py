@@ -5,9 +5,10 @@ texts and one of the whole corpus.  A document's score is its mean loss per word
 under the target model less that under the corpus model; the lower, the more it
 is like the target texts.
 
-Texts lie in blocks.  Each block sends its distinct words and word pairs with
-their counts to where those of the whole corpus are summed, and gets the sums
-back, so the models may grow with the corpus and no task holds all of them.
+Texts lie in blocks, and the keys of target texts go to the blocks.  Each block
+sends its distinct words and word pairs with their counts to where those of the
+whole corpus are summed, and gets the sums back, so the models may grow with the
+corpus and no task holds all of them.  Texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from tickcast.llm import words as W
-from tickcast.llm.batches import counted, free_name
+from tickcast.llm.batches import free_name
 from tickcast.session import ship_library
 from tickcast.sources.tables import read_table
 
@@ -33,7 +35,8 @@ BLOCK_BYTES = 16 << 20
 SCORE = StructType([StructField("n_words", LongType()), StructField("target_loss", DoubleType()), StructField("corpus_loss", DoubleType())])
 #: ``n`` hashes of one range, sorted, and what is counted of each, both packed.
 KEYS = StructType([StructField("block", LongType()), StructField("range", LongType()), StructField("n", LongType()), StructField("hashes", BinaryType()), StructField("counts", BinaryType())])
-COUNTS = StructType([f for f in KEYS if f.name != "hashes"])
+#: ``totals`` are those of all words of the range, see ``_totals``.
+COUNTS = StructType([*(f for f in KEYS if f.name != "hashes"), StructField("totals", BinaryType())])
 _ONE = np.uint64(1)
 
 
@@ -51,11 +54,9 @@ def _words(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes | _ONE, found.offsets
 
 
-def _block_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of many texts; splitting needs far more memory than hashes, so it takes a slice at a time."""
-    parts = [_words(part) for part in W.slices(column)]
-    starts = np.cumsum([0, *(len(words) for words, _ in parts)])
-    return np.concatenate([words for words, _ in parts]), np.concatenate([*(offsets[:-1] + at for at, (_, offsets) in zip(starts, parts)), starts[-1:]])
+def _parts(column: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The words of many texts, a slice of them at a time, as splitting needs far more memory than hashes."""
+    return [_words(part) for part in W.slices(column.combine_chunks())]
 
 
 def _pairs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,10 @@ class Losses:
 
     def mean(self, words: np.ndarray, offsets: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The mean losses of each text: of known pairs by the pair, of other words by the word alone."""
-        single = np.concatenate([counts, [self.others]])[_look_up(known, words)] + 1.0
+        at = _look_up(known, words)
+        there = at < len(known)
+        single = np.tile(self.others + 1.0, (len(words), 1))
+        single[there] = counts[at[there]] + 1.0
         chance = single / self.totals
         pairs, starts = _pairs(words, offsets)
         at = _look_up(known, pairs)
@@ -99,16 +103,11 @@ class Losses:
         return total / np.maximum(sizes, 1)[:, None]
 
 
-def _fit_losses(documents: DataFrame, target: DataFrame, text: str) -> Losses:
-    """Counts the words of all texts and of the target texts."""
-    words = lambda texts: _words(texts)[0]
-    corpus = counted(documents, text, words).select("hash", F.lit(0).alias("target"), F.col("n").alias("corpus"))
-    chosen = counted(target, text, words).select("hash", F.col("n").alias("target"), F.lit(0).alias("corpus"))
-    both = corpus.union(chosen).groupBy("hash").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
-    rare = F.col("corpus") < LEAST_COUNT
-    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
-    n_known, *sums = both.agg(F.count_if(~rare), *(total(F.when(rare, F.col(c))) for c in ("target", "corpus")), total("target"), total("corpus")).first()
-    return Losses(np.array(sums[:2]), np.array(sums[2:]) + n_known + 1)
+def _totals(hashes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """How many words are in the model, and the counts in target and corpus of the other words and of all words."""
+    words = sums[:, (hashes & _ONE).astype(bool)]
+    rare = words[1] < LEAST_COUNT
+    return np.array([np.count_nonzero(~rare), *words[:, rare].sum(1), *words.sum(1)], np.int64)
 
 
 def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text", name: str = "loss", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -123,26 +122,34 @@ def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "do
     the second.  A word after one with which it makes no known pair has its own.
     Words and pairs are known if they recur in the corpus.
 
-    Rows are dealt to blocks by their place in ``documents``, which should
-    therefore come from files or a checkpoint, not straight from a shuffle.
+    Rows are dealt to blocks by ``key``, so those that share one are scored together.
     """
     ship_library(documents.sparkSession)
     documents = documents.drop(*(c for c in documents.columns if c.lower() == name.lower()))
     kept = [c for c in documents.columns if c not in drop]
-    block, chosen, own_key = (free_name(documents, n) for n in ("_block", "_chosen", "_key"))
+    block, own_key = (free_name(documents, n) for n in ("_block", "_key"))
     n_blocks = (documents.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
-    keys = target.select(F.col(key).cast(documents.schema[key].dataType).alias(own_key)).distinct()
-    dealt = documents.withColumn(block, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)))
-    rows = dealt.join(keys, F.col(key) == F.col(own_key), "left").withColumn(chosen, F.col(own_key).isNotNull()).drop(own_key)
-    losses = _fit_losses(documents, rows.where(chosen), text)
+    dealt_by = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).alias(block)
+    # a NULL doesn't change the hash, so texts with a key are dealt by it alone and those without one are spread
+    rows = documents.select("*", dealt_by(key, F.when(F.col(key).isNull(), F.col(text))))
+    keys = target.select(F.col(key).cast(documents.schema[key].dataType).alias(own_key)).dropna().distinct().select(own_key, dealt_by(own_key))
     width = np.uint64(((1 << 64) - 1) // n_blocks)
 
-    def keys_of(rows: pa.Table) -> pa.Table:
-        words, offsets = _block_words(rows[text].combine_chunks())
-        pairs, starts = _pairs(words, offsets)
-        in_target = np.repeat(rows[chosen].to_numpy(), np.diff(offsets))
-        hashes, own = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        counts = np.stack([np.bincount(own[np.concatenate([in_target, in_target[starts]])], minlength=len(hashes)), np.bincount(own, minlength=len(hashes))])
+    def keys_of(rows: pa.Table, keys: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table([pa.array([], k) for k in [pa.int64()] * 3 + [pa.binary()] * 2], KEYS.names)
+        chosen = pc.is_in(rows[key], keys[own_key].combine_chunks(), skip_nulls=True).to_numpy()
+        everywhere, in_target, first = [], [], 0
+        for words, offsets in _parts(rows[text]):
+            pairs, starts = _pairs(words, offsets)
+            there = np.repeat(chosen[first : first + len(offsets) - 1], np.diff(offsets))
+            everywhere += [words, pairs]
+            in_target += [words[there], pairs[there[starts]]]
+            first += len(offsets) - 1
+        hashes, in_corpus = np.unique(np.concatenate(everywhere), return_counts=True)
+        found, n_found = np.unique(np.concatenate(in_target), return_counts=True)
+        counts = np.stack([np.zeros_like(in_corpus), in_corpus])
+        counts[0, np.searchsorted(hashes, found)] = n_found
         ranges, first = np.unique(hashes // width, return_index=True)
         parts = list(zip(ranges.tolist(), first.tolist(), [*first[1:].tolist(), len(hashes)]))
         # Sorted hashes of one range lie close together, so their distances take less room.
@@ -161,25 +168,33 @@ def with_loss_difference(documents: DataFrame, target: DataFrame, key: str = "do
         counts = np.concatenate([_unpacked(c, (2, n)) for c, n in zip(keys["counts"].to_pylist(), sizes)], axis=1)
         distinct, own = np.unique(hashes, return_inverse=True)
         sums = np.stack([np.bincount(own, c, len(distinct)) for c in counts]).astype(np.int64)
+        totals = _totals(distinct, sums).tobytes()
         sums[:, sums[1] < LEAST_COUNT] = 0
         ends = np.cumsum([0, *sizes])
-        found = pa.array([_packed(sums[:, own[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary())
-        return keys.select(["block", "range", "n"]).append_column("counts", found)
+        # Every block needs the totals, also one that has no word in this range.
+        blocks = keys["block"].to_pylist()
+        others = sorted(set(range(n_blocks)).difference(blocks))
+        found = [_packed(sums[:, own[a:b]]) for a, b in zip(ends, ends[1:])] + [_packed(sums[:, :0])] * len(others)
+        columns = [blocks + others, [keys["range"][0].as_py()] * len(found), sizes + [0] * len(others), found, [totals] * len(found)]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()] * 2)], COUNTS.names)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        words, offsets = _block_words(rows[text].combine_chunks())
-        hashes = np.unique(np.concatenate([words, _pairs(words, offsets)[0]]))
+        parts = _parts(rows[text])
+        hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for words, offsets in parts for h in (words, _pairs(words, offsets)[0]))]))
         found = found.sort_by("range")
-        parts = [_unpacked(c, (2, n)) for c, n in zip(found["counts"].to_pylist(), found["n"].to_pylist())]
-        counts = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1).T
+        n_known, *sums = np.frombuffer(b"".join(found["totals"].to_pylist()), np.int64).reshape(-1, 5).sum(0)
+        losses = Losses(np.array(sums[:2]), np.array(sums[2:]) + n_known + 1)
+        pieces = [_unpacked(c, (2, n)) for c, n in zip(found["counts"].to_pylist(), found["n"].to_pylist())]
+        counts = np.concatenate([np.zeros((2, 0), np.int64), *pieces], axis=1).T
         known = counts[:, 1] > 0
-        mean = losses.mean(words, offsets, hashes[known], counts[known])
-        columns = [pa.array(np.diff(offsets)), pa.array(mean[:, 0]), pa.array(mean[:, 1])]
-        return rows.select(kept).append_column(name, pa.StructArray.from_arrays(columns, SCORE.names))
+        hashes, counts = hashes[known], counts[known]
+        mean = np.concatenate([np.zeros((0, 2)), *(losses.mean(words, offsets, hashes, counts) for words, offsets in parts)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(offsets) for _, offsets in parts)])
+        return rows.select(kept).append_column(name, pa.StructArray.from_arrays([pa.array(c) for c in (sizes, mean[:, 0], mean[:, 1])], SCORE.names))
 
     # Both uses of the blocks read one and the same exchange.
     blocks = rows.groupBy(block)
-    sums = blocks.applyInArrow(keys_of, KEYS).groupBy("range").applyInArrow(total, COUNTS)
+    sums = blocks.cogroup(keys.groupBy(block)).applyInArrow(keys_of, KEYS).groupBy("range").applyInArrow(total, COUNTS)
     schema = StructType([*(documents.schema[c] for c in kept), StructField(name, SCORE)])
     return blocks.cogroup(sums.groupBy("block")).applyInArrow(score, schema)
 
