@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tickcast.models import lstm
 from tickcast.models.lstm import Network, fit_epochs, forward, backward, init_network
 from tickcast.models.spark_models import _seed_of, apply_models, train_models
 
@@ -52,6 +53,24 @@ def test_same_seed_same_weights():
     assert all(np.array_equal(p, q) for p, q in zip(a.arrays(), b.arrays()))
 
 
+def test_batches_are_filled_up_without_effect(monkeypatch):
+    x, y = _sine_windows(90)
+    widths, start = [], init_network(4, 2, 7)
+
+    def recorded(net, windows, *args, **options):
+        widths.append(len(windows))
+        return forward(net, windows, *args, **options)
+
+    monkeypatch.setattr(lstm, "forward", recorded)
+    fitted, _ = fit_epochs(start, x, y, 1, 25, 0.01, 0.0, 9)
+    assert widths == [32, 16]
+    net, optimizer, order = start.astype(np.float32), lstm.Adam(0.01), np.random.default_rng(9).permutation(40)
+    for idx in (order[:25], order[25:]):
+        pred, cache = forward(net, x[idx], keep_cache=True)
+        optimizer.step(net.arrays(), backward(net, cache, (2 * (pred - y[idx]) / len(idx)).astype(np.float32)))
+    assert all(np.allclose(a, b, atol=1e-5) for a, b in zip(fitted.arrays(), net.arrays()))
+
+
 def _tensor_frame(spark, model_id, net):
     rows = [(model_id, layer, tensor, shape, [float(v) for v in np.asarray(values).ravel()])
             for layer, tensor, shape, values in net.tensor_rows()]
