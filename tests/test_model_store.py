@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from service import FAR, NEAR, model_row, price_forecast, tensor_rows, upload, write_service
+from service import FAR, NEAR, model_row, price_forecast, tensor_rows, upload, weekdays, write_service
 
 from tickcast.plans import model_jobs, scoring
 from tickcast.session import run_dir
@@ -113,3 +113,22 @@ def test_backtest_uses_the_newest_model_of_each_day(spark):
         r = got[model]
         assert (r.ticker, r.first_date, r.last_date, r.n_days) == ("AAA", rows[0][0], rows[-1][0], len(rows))
         assert (r.rmse, r.last_value_rmse) == pytest.approx([(sum(x[k] for x in rows) / len(rows)) ** 0.5 for k in (1, 2)])
+
+
+def test_retraining_takes_up_the_weights_of_parents_only(spark, monkeypatch):
+    folder, at = run_dir(spark, "service"), dt.datetime(2025, 7, 1)
+    models = [model_row(m, t, i, 1, "Production", at, (40.0, 60.0)) for i, (m, t) in enumerate([("parent", "AAA"), ("idle", "BBB")], 1)]
+    # A made-up file of 120 days for one of the two tickers.
+    rows = [f"{d},{50 + i % 5}.0,1,1,1,1,7" for i, d in enumerate(weekdays(dt.date(2025, 1, 1), 120))]
+    lines = [("landing/retrain/AAA/20250617_1.csv", at, n, line) for n, line in enumerate(["Date,Open,High,Low,Close,Adj Close,Volume", *rows], 1)]
+    write_service(spark, folder, models=models, weights={"parent": NEAR, "idle": FAR}, landing=lines)
+    taken, train = set(), model_jobs.train_models
+
+    def recorded(windows, configs, tensors):
+        taken.update(r.model_id for r in tensors.collect())
+        return train(windows, configs, tensors)
+
+    monkeypatch.setattr(model_jobs, "train_models", recorded)
+    child, = model_jobs.retrain(spark, folder).collect()
+    assert taken == {"parent"} and (child.ticker, child.parent_id, child.n_windows) == ("AAA", "parent", 70)
+    assert child.mse_before > 0 and child.mse_after > 0
